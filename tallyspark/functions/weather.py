@@ -83,7 +83,7 @@ def parse_timestamp(record) -> Column:
 def parse_day(record) -> Column:
     """Characters 15-23 (``yyyyMMdd``) as a DATE, NULL unless a real date."""
     day = slice_field(_col(record), 15, 23)
-    return F.when(digits(day, 8), F.try_to_date(day, F.lit("yyyyMMdd")))
+    return F.when(digits(day, 8), F.try_to_date(day, "yyyyMMdd"))
 
 
 def parse_signed_int(text, require_sign: bool = False) -> Column:
