@@ -16,5 +16,9 @@ from importlib import resources
 
 
 def reference_sql(area: str, job: str) -> str:
-    """The SQL text that states what ``job`` of ``area`` (text, weather, visits) returns."""
-    return resources.files(f"tallyspark.plans.{area}").joinpath(f"{job}.sql").read_text()
+    """The SQL text that states what ``job`` of ``area`` returns.
+
+    ``area`` is text, weather or visits (batch jobs) or streaming.
+    """
+    package = "tallyspark.streaming" if area == "streaming" else f"tallyspark.plans.{area}"
+    return resources.files(package).joinpath(f"{job}.sql").read_text()
