@@ -18,14 +18,21 @@ KLL_K = 2000
 TOP_K_CAPACITY = 8192
 
 
+def _sketch_input(col: str) -> Column:
+    # The HLL sketch skips empty strings, yet '' is a value like any other here.
+    # Prefixing every string with one fixed character maps values one-to-one and
+    # leaves none empty; NULL stays NULL and is not counted.
+    return F.concat(F.lit("v"), F.col(col).cast("string"))
+
+
 def approx_distinct(col: str, lg_k: int = HLL_LG_K) -> Column:
     """Estimated number of distinct non-NULL values (HLL sketch, duplicates ignored)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
+    return F.hll_sketch_estimate(distinct_sketch(col, lg_k)).cast("double")
 
 
 def distinct_sketch(col: str, lg_k: int = HLL_LG_K) -> Column:
     """The HLL sketch itself, to store and merge later with ``hll_union_agg``."""
-    return F.hll_sketch_agg(F.col(col), lg_k)
+    return F.hll_sketch_agg(_sketch_input(col), lg_k)
 
 
 def approx_quantile(col: str, q: float, k: int = KLL_K) -> Column:
@@ -35,5 +42,9 @@ def approx_quantile(col: str, q: float, k: int = KLL_K) -> Column:
 
 
 def approx_top_items(col: str, k: int, capacity: int = TOP_K_CAPACITY) -> Column:
-    """Array of (item, count) for the ``k`` most frequent values, from a frequent-items sketch."""
+    """Array of (item, count) for the ``k`` most frequent values, from a frequent-items sketch.
+
+    NULL is tracked as an item like any other, so filter NULLs out first when they
+    must not count. The empty string is kept.
+    """
     return F.expr(f"approx_top_k(`{col}`, {int(k)}, {int(capacity)})")
