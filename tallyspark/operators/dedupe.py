@@ -62,3 +62,22 @@ def keep_first_per_key(df: DataFrame, key: str, order: list) -> DataFrame:
                        *[F.col(c).alias(c) for c in rest])
     return (df.groupBy(key).agg(F.min(ordered).alias("_best"))
               .select(key, *[F.col(f"_best.{c}").alias(c) for c in rest]))
+
+
+def count_distinct_text(df: DataFrame, group: str, text: str, name: str = "distinct") -> DataFrame:
+    """(group, name): exact number of distinct ``text`` values per group.
+
+    A (group, hash) pair seen once is one distinct text without looking at the
+    text; only pairs seen more than once have their texts compared exactly.
+    """
+    hashed = _with_hash(df, text).select(group, text, _HASH)
+    per_hash = hashed.groupBy(group, _HASH).agg(F.count(F.lit(1)).alias("_n"))
+    singles = (per_hash.where(F.col("_n") == 1).groupBy(group)
+                       .agg(F.count(F.lit(1)).alias("_singles")))
+    repeated = per_hash.where(F.col("_n") > 1).select(group, _HASH)
+    exact = (hashed.join(repeated, [group, _HASH], "left_semi")
+                   .select(group, text).distinct()
+                   .groupBy(group).agg(F.count(F.lit(1)).alias("_repeated")))
+    both = singles.join(exact, group, "full_outer")
+    return both.select(group, (F.coalesce("_singles", F.lit(0)) + F.coalesce("_repeated", F.lit(0)))
+                       .cast("bigint").alias(name))

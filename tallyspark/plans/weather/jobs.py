@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.weather import parse_day, parse_month, record_text, scale_tenths, slice_field
 from tallyspark.operators.aggregate import argmax_by_key, distinct_rows, mean_by_key, mean_truncated
-from tallyspark.operators.dedupe import keep_first_per_text, repeated_groups
+from tallyspark.operators.dedupe import count_distinct_text, keep_first_per_text, repeated_groups
 from tallyspark.operators.filters import readings_profile
 from tallyspark.operators.sort import sort_by_schema, sort_secondary, top_k_per_group
 from tallyspark.operators.sketches import approx_quantile
@@ -98,7 +98,9 @@ def load_weather_readings(spark: SparkSession, tables_dir: str, output: str | No
     parsed = readings(spark, tables_dir, keep=("line",))
     valid = parsed.where(F.col("status") == "valid").select(
         "record_id", "station_id", "observed_at", "year", "tenths", "quality")
-    valid.write.mode("overwrite").partitionBy("year").parquet(f"{out}/readings")
+    # Rebalancing on year lets adaptive execution cut the output into evenly sized
+    # files per year (splitting a hot year) instead of one file per year per task.
+    valid.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(f"{out}/readings")
     rejected = parsed.where(F.col("status") != "valid").select(
         "record_id", "line", F.col("status").alias("reason"))
     rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -268,15 +270,23 @@ def approx_yearly_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per source file: rows, distinct record texts, valid rows and arrival span."""
+    """Per source file: rows, distinct record texts, valid rows and arrival span.
+
+    Distinct texts are counted by hash first (see ``count_distinct_text``), so
+    only records that may repeat within a file have their text shuffled.
+    """
     parsed = readings(spark, tables_dir, keep=("source_file", "received_at"))
-    return parsed.groupBy("source_file").agg(
+    stats = parsed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("record").alias("distinct_records"),
         F.sum(F.when(F.col("status") == "valid", 1).otherwise(0)).cast("bigint").alias("valid"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     )
+    texts = records(spark, tables_dir).select("source_file", record_text("line").alias("record"))
+    distinct = count_distinct_text(texts, "source_file", "record", "distinct_records")
+    return stats.join(distinct, "source_file", "left").select(
+        "source_file", "rows", F.coalesce("distinct_records", F.lit(0)).cast("bigint").alias("distinct_records"),
+        "valid", "first_received_at", "last_received_at")
 
 
 def station_daily_max(spark: SparkSession, tables_dir: str) -> DataFrame:
