@@ -15,7 +15,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(area: str, job: str) -> str:
+def job_sql(area: str, job: str) -> str:
     """The SQL text that states what ``job`` of ``area`` returns.
 
     ``area`` is text, weather or visits (batch jobs) or streaming.
