@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions.urls import canonical_page
 from tallyspark.functions.users import parse_age
 from tallyspark.operators.aggregate import count_by_key
 from tallyspark.operators.dedupe import keep_first_per_key
@@ -209,3 +210,16 @@ def approx_top_pages(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> Da
     top = logged.agg(approx_top_items("page", k).alias("top"))
     return top.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("page"), F.col("t.count").cast("bigint").alias("est_cnt"))
+
+
+def canonical_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(page, views, variants): views per canonical page and how many logged spellings fold into it.
+
+    Pages logged with an upper-case scheme or host, http instead of https, a missing
+    or extra trailing slash, or tracking parameters are counted as one page.
+    """
+    logged = visits(spark, tables_dir).where(F.col("page").isNotNull())
+    folded = logged.select(canonical_page("page").alias("canonical"), "page")
+    return folded.groupBy("canonical").agg(F.count(F.lit(1)).alias("views"),
+                                           F.count_distinct("page").alias("variants")
+                                           ).withColumnRenamed("canonical", "page")

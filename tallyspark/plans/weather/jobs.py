@@ -300,3 +300,17 @@ def station_daily_max(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _read_means(spark: SparkSession, path: str) -> DataFrame:
     return text.read_key_value(spark, path, "year", "mean_temp", "double").select(
         F.col("year").cast("int"), "mean_temp")
+
+
+def station_year_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(station_id, year, readings, days, first_at, last_at) over valid readings.
+
+    Days counts distinct observation dates with a valid reading; a station whose
+    days fall from one year to the next has stopped reporting for part of it.
+    """
+    valid = readings_profile(readings(spark, tables_dir), "valid").withColumn("day", parse_day("record"))
+    return valid.groupBy("station_id", "year").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_distinct("day").alias("days"),
+        F.min("observed_at").alias("first_at"),
+        F.max("observed_at").alias("last_at"))

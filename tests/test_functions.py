@@ -77,3 +77,21 @@ def test_trailing_cr_and_fields(spark):
 def test_parse_age(spark, text, age):
     df = spark.createDataFrame([(text,)], "age string")
     assert df.select(parse_age("age").alias("a")).first().a == age
+
+
+@pytest.mark.parametrize("url,canonical", [
+    ("https://www.a.example/", "https://www.a.example/"),
+    ("https://www.a.example", "https://www.a.example/"),
+    ("HTTPS://WWW.A.example/Path/", "https://www.a.example/Path"),
+    ("http://www.a.example/x", "https://www.a.example/x"),
+    ("https://www.a.example/x?utm_source=mail&q=1", "https://www.a.example/x?q=1"),
+    ("https://www.a.example/x?q=1&utm_source=mail&utm_medium=m", "https://www.a.example/x?q=1"),
+    ("https://www.a.example/x?utm_source=mail#top", "https://www.a.example/x"),
+    ("ftp://files.a.example/", "ftp://files.a.example/"),
+    ("", ""),
+    ("not a url", "not a url"),
+])
+def test_canonical_page(spark, url, canonical):
+    from tallyspark.functions.urls import canonical_page
+    df = spark.createDataFrame([(url,)], "page string")
+    assert df.select(canonical_page("page").alias("c")).first().c == canonical
