@@ -33,6 +33,15 @@ def record_text(line) -> Column:
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
+def has_length(record, n: int) -> Column:
+    """True if the record has at least ``n`` characters.
+
+    Looks only as far as character ``n``, where ``length`` would walk the whole
+    record (some carry thousands of characters of additional data).
+    """
+    return _col(record).substr(n, 1) != ""
+
+
 def slice_field(record, start: int, end: int, trim: bool = False) -> Column:
     """Characters ``[start, end)`` of the record, optionally trimmed of spaces."""
     field = _col(record).substr(start + 1, end - start)
@@ -47,7 +56,7 @@ def station_key(usaf, wban) -> Column:
 def station_id(record) -> Column:
     """Station id, or NULL when the record is too short to hold both codes."""
     record = _col(record)
-    return F.when(F.length(record) >= 15,
+    return F.when(has_length(record, 15),
                   station_key(slice_field(record, 4, 10), slice_field(record, 10, 15)))
 
 
@@ -96,7 +105,7 @@ def parse_signed_int(text, require_sign: bool = False) -> Column:
 def parse_tenths(record) -> Column:
     """Temperature field 87-92, trimmed of spaces, as an integer; NULL if short or unreadable."""
     record = _col(record)
-    return F.when(F.length(record) >= MIN_TEMPERATURE_LEN,
+    return F.when(has_length(record, MIN_TEMPERATURE_LEN),
                   parse_signed_int(slice_field(record, 87, 92, trim=True)))
 
 
@@ -108,13 +117,13 @@ def has_sign(record) -> Column:
 def quality_code(record) -> Column:
     """Character 92, or NULL when the record is shorter than 93 characters."""
     record = _col(record)
-    return F.when(F.length(record) >= MIN_QUALITY_LEN, slice_field(record, 92, 93))
+    return F.when(has_length(record, MIN_QUALITY_LEN), slice_field(record, 92, 93))
 
 
 def reading_status(record) -> Column:
     """The first of 'malformed', 'missing', 'bad_quality', 'valid' that applies."""
     record = _col(record)
-    malformed = ((F.length(record) < MIN_QUALITY_LEN)
+    malformed = (~has_length(record, MIN_QUALITY_LEN)
                  | ~slice_field(record, 87, 88).isin("+", "-")
                  | ~digits(slice_field(record, 88, 92), 4))
     missing = slice_field(record, 87, 92) == MISSING_FIELD

@@ -63,10 +63,12 @@ def classify_readings(df: DataFrame) -> DataFrame:
 
 def readings_profile(df: DataFrame, profile: str) -> DataFrame:
     """Narrow parsed readings to the records a profile counts."""
+    # A readable temperature implies a record of at least 92 characters, so the
+    # length rule needs no test of its own here.
     if profile == "raw":
-        return filter_parseable(filter_record_length(df))
+        return filter_parseable(df)
     if profile == "present":
-        return filter_missing(filter_parseable(filter_record_length(df)))
+        return filter_missing(filter_parseable(df))
     if profile == "valid":
         return filter_valid(df).where(F.col("year").isNotNull())
     if profile == "valid_any_year":
