@@ -15,10 +15,18 @@ def _zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone")
 
 
-def event_time(spark: SparkSession, wall_clock) -> Column:
-    """The instant whose UTC reading equals the wall-clock value."""
+# Days from 0001-01-01 to 1970-01-01. A watermark starts at the epoch, so event
+# times before 1970 would count as late from the first batch on; moving the whole
+# axis forward by whole days keeps every real date after the epoch and leaves day
+# and hour window boundaries where they were.
+EPOCH_SHIFT_DAYS = 719162
+
+
+def event_time(spark: SparkSession, wall_clock, shift_days: int = 0) -> Column:
+    """The instant whose UTC reading equals the wall-clock value, ``shift_days`` later."""
     col = F.col(wall_clock) if isinstance(wall_clock, str) else wall_clock
-    return F.to_utc_timestamp(col.cast("timestamp"), _zone(spark))
+    instant = F.to_utc_timestamp(col.cast("timestamp"), _zone(spark))
+    return instant + F.expr(f"INTERVAL '{int(shift_days)}' DAY") if shift_days else instant
 
 
 def wall_clock(spark: SparkSession, instant) -> Column:

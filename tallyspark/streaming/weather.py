@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyspark.functions.time import event_time
+from tallyspark.functions.time import EPOCH_SHIFT_DAYS, event_time
 from tallyspark.functions.weather import parse_day, scale_tenths
 from tallyspark.operators.filters import readings_profile
 from tallyspark.session import scratch_path
@@ -117,11 +117,15 @@ def weather_stream_load(spark: SparkSession, tables_dir: str, output: str | None
 def start_daily_max_stream(spark, tables_dir, output, delay: str = "7 days", available_now=True,
                            max_files_per_trigger=None):
     """Per station and observation day, the highest valid reading, emitted once the
-    event-time watermark (latest observation time minus ``delay``) passes the day."""
+    event-time watermark (latest observation time minus ``delay``) passes the day.
+
+    Observations go back to the start of the last century, so event time is taken on
+    an axis moved forward by ``EPOCH_SHIFT_DAYS``; see ``functions.time``.
+    """
     valid = readings_profile(_readings(spark, tables_dir, max_files_per_trigger), "valid_any_year")
     timed = (valid.withColumn("day", parse_day("record"))
                   .where(F.col("day").isNotNull() & F.col("observed_at").isNotNull())
-                  .withColumn("event_at", event_time(spark, "observed_at"))
+                  .withColumn("event_at", event_time(spark, "observed_at", EPOCH_SHIFT_DAYS))
                   .withWatermark("event_at", delay))
     daily = timed.groupBy("station_id", "day", F.window("event_at", "1 day")).agg(
         F.max("tenths").alias("max_tenths"), F.count(F.lit(1)).alias("n"))

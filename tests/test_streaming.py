@@ -140,3 +140,34 @@ def test_watermarked_streams_run(spark, name):
     module = weather_stream if name.startswith("weather") else visit_stream
     df = getattr(module, name)(spark, f"{data_dir()}/sf0.001")
     assert df.count() > 0
+
+
+def test_daily_max_stream_equals_closed_days(spark, scratch):
+    """One batch holding every record: the days closed by the final watermark, exactly."""
+    tables = f"{data_dir()}/odd"
+    got = weather_stream.weather_stream_daily_max(spark, tables, output=f"{scratch}/out", delay="7 days")
+    from tallyspark.functions.weather import parse_day
+    from tallyspark.operators.filters import readings_profile
+    valid = readings_profile(weather_jobs.readings(spark, tables), "valid_any_year")
+    timed = valid.withColumn("day", parse_day("record")).where(F.col("day").isNotNull() & F.col("observed_at").isNotNull())
+    watermark = timed.agg(F.max("observed_at")).first()[0] - __import__("datetime").timedelta(days=7)
+    closed = timed.where(F.date_add("day", 1).cast("timestamp_ntz") <= F.lit(watermark))
+    expected = closed.groupBy("station_id", "day").agg(F.max("tenths").alias("max_tenths"), F.count(F.lit(1)).alias("n"))
+    assert_same_rows(*_rows(got), *_rows(expected))
+
+
+def test_windowed_top_pages_equals_closed_hours(spark, scratch):
+    """One batch holding every visit: top pages of the hours closed by the final watermark."""
+    import datetime as dt
+    tables = f"{data_dir()}/odd"
+    got = visit_stream.visits_stream_windowed_top_pages(spark, tables, output=f"{scratch}/out", k=5, delay="1 hour")
+    v = read_table(spark, tables, "page_visits").where(F.col("page").isNotNull()).dropDuplicates(["visit_id"])
+    watermark = v.agg(F.max("visited_at")).first()[0] - dt.timedelta(hours=1)
+    hours = v.withColumn("window_start", F.date_trunc("hour", "visited_at").cast("timestamp_ntz"))
+    hours = hours.withColumn("window_end", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).cast("timestamp_ntz"))
+    closed = hours.where(F.col("window_end") <= F.lit(watermark))
+    counts = closed.groupBy("window_start", "window_end", "page").agg(F.count(F.lit(1)).alias("views"))
+    from tallyspark.operators.sort import top_k_per_group
+    expected = top_k_per_group(counts, ["window_start"], [F.col("views").desc(), F.col("page").asc()], 5)
+    expected = expected.select("window_start", "window_end", "rnk", "page", "views")
+    assert_same_rows(*_rows(got), *_rows(expected))
