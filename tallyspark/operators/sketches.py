@@ -7,7 +7,7 @@ per group is bounded whatever the data size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # HLL precision (log2 of buckets): 2^14 buckets give about 0.8% relative error.
@@ -16,6 +16,8 @@ HLL_LG_K = 14
 KLL_K = 2000
 # Frequent-items sketch capacity: errors stay within about 3.5 / capacity of the total.
 TOP_K_CAPACITY = 8192
+# Item-hash groups whose sketches are merged in parallel before the final merge.
+TOP_K_GROUPS = 64
 
 
 def _sketch_input(col: str) -> Column:
@@ -48,3 +50,21 @@ def approx_top_items(col: str, k: int, capacity: int = TOP_K_CAPACITY) -> Column
     must not count. The empty string is kept.
     """
     return F.expr(f"approx_top_k(`{col}`, {int(k)}, {int(capacity)})")
+
+
+def approx_top_items_table(df: DataFrame, col: str, k: int, item: str = "item", count: str = "est_cnt",
+                           capacity: int = TOP_K_CAPACITY, groups: int = TOP_K_GROUPS) -> DataFrame:
+    """(item, est_cnt) for the ``k`` most frequent non-NULL values of ``col``.
+
+    Sketches are built per task and per item-hash group, merged per group in
+    parallel (each item's occurrences stay in one group), and the ``groups``
+    merged sketches are combined once, so no single task merges one sketch per
+    input split. Memory per sketch is bounded by ``capacity``.
+    """
+    c = F.col(col)
+    grouped = (df.where(c.isNotNull())
+                 .groupBy(F.pmod(F.xxhash64(c), F.lit(groups)).alias("_group"))
+                 .agg(F.expr(f"approx_top_k_accumulate(`{col}`, {int(capacity)})").alias("_sketch")))
+    merged = grouped.agg(F.expr(f"approx_top_k_combine(_sketch, {int(capacity)})").alias("_sketch"))
+    top = merged.select(F.explode(F.expr(f"approx_top_k_estimate(_sketch, {int(k)})")).alias("_t"))
+    return top.select(F.col("_t.item").alias(item), F.col("_t.count").cast("bigint").alias(count))

@@ -11,7 +11,7 @@ from tallyspark.functions.text import (ASCII_WHITESPACE_RUN, WORD_RUN, clean_whi
                                        is_blank, letters_only_line, tokenize_punct, tokenize_split,
                                        tokenize_words)
 from tallyspark.operators.aggregate import count_by_key, count_distinct, count_having
-from tallyspark.operators.sketches import approx_distinct, approx_top_items
+from tallyspark.operators.sketches import approx_distinct, approx_top_items_table
 from tallyspark.operators.sort import top_k
 from tallyspark.operators.tokens import explode_tokens
 from tallyspark.session import scratch_path
@@ -211,6 +211,4 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """(word, est_cnt): the most frequent lower-cased words from a bounded frequent-items sketch."""
     words = explode_tokens(prose(spark, tables_dir), tokenize_words(fold_case("line")))
-    top = words.agg(approx_top_items("word", k).alias("top"))
-    return top.select(F.explode("top").alias("t")).select(
-        F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("est_cnt"))
+    return approx_top_items_table(words, "word", k, item="word")

@@ -20,7 +20,7 @@ from tallyspark.operators.aggregate import count_by_key
 from tallyspark.operators.dedupe import keep_first_per_key
 from tallyspark.operators.filters import filter_range
 from tallyspark.operators.join import join_inner
-from tallyspark.operators.sketches import approx_distinct, approx_top_items
+from tallyspark.operators.sketches import approx_distinct, approx_top_items_table
 from tallyspark.operators.sort import top_k, top_k_per_group
 from tallyspark.session import scratch_path
 from tallyspark.sources import text
@@ -206,10 +206,7 @@ def approx_distinct_visitors_per_page(spark: SparkSession, tables_dir: str) -> D
 
 def approx_top_pages(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
     """(page, est_cnt): the most viewed pages from a bounded frequent-items sketch."""
-    logged = visits(spark, tables_dir).where(F.col("page").isNotNull())
-    top = logged.agg(approx_top_items("page", k).alias("top"))
-    return top.select(F.explode("top").alias("t")).select(
-        F.col("t.item").alias("page"), F.col("t.count").cast("bigint").alias("est_cnt"))
+    return approx_top_items_table(visits(spark, tables_dir), "page", k, item="page")
 
 
 def canonical_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
