@@ -38,3 +38,15 @@ def test_avro_pairs_round_trip_and_json(spark, scratch):
     assert sorted(tuple(r) for r in back.collect()) == [("", 2), ("a", 1)]
     rendered = sorted(r.json for r in avro_to_json(spark, f"{scratch}/pairs").collect())
     assert rendered == ['{"key":"","value":2}', '{"key":"a","value":1}']
+
+
+def test_cli_finds_jobs_by_name():
+    from tallyspark.cli import find_job
+    from tallyspark.plans.weather.jobs import yearly_mean
+    assert find_job("yearly_mean") is yearly_mean
+    try:
+        find_job("readings")
+    except SystemExit:
+        pass
+    else:
+        raise AssertionError("helpers that are not jobs must not be runnable")
