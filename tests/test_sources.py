@@ -44,9 +44,9 @@ def test_cli_finds_jobs_by_name():
     from tallyspark.cli import find_job
     from tallyspark.plans.weather.jobs import yearly_mean
     assert find_job("yearly_mean") is yearly_mean
-    try:
-        find_job("readings")
-    except SystemExit:
-        pass
-    else:
-        raise AssertionError("helpers that are not jobs must not be runnable")
+    for name in ("word_counts", "no_such_job"):  # a transform of DataFrames, and an unknown name
+        try:
+            find_job(name)
+        except SystemExit:
+            continue
+        raise AssertionError(f"{name} must not be runnable")
