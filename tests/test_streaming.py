@@ -171,3 +171,30 @@ def test_windowed_top_pages_equals_closed_hours(spark, scratch):
     expected = top_k_per_group(counts, ["window_start"], [F.col("views").desc(), F.col("page").asc()], 5)
     expected = expected.select("window_start", "window_end", "rnk", "page", "views")
     assert_same_rows(*_rows(got), *_rows(expected))
+
+
+def test_compaction_between_restarts(spark, scratch):
+    """Counts read from a snapshot plus later batches equal counts read from every batch."""
+    from tallyspark.streaming import changelog
+    tables = f"{scratch}/tables"
+    parts = _split(spark, "prose_lines", scratch)
+    out = f"{scratch}/out"
+    _publish(parts, "prose_lines", tables, 2)
+    text_stream.start_word_count_stream(spark, tables, out, True, 1).awaitTermination()
+    through = changelog.compact(spark, f"{out}/counts", ["word"], text_stream.COUNTS_SCHEMA)
+    assert through == 1
+    _publish(parts, "prose_lines", tables, 3)
+    text_stream.start_word_count_stream(spark, tables, out, True, 1).awaitTermination()
+    expected = text_jobs.word_counts(read_table(spark, tables, "prose_lines"))
+    assert_same_rows(*_rows(text_stream.word_count_result(spark, out)), *_rows(expected))
+    changelog.compact(spark, f"{out}/counts", ["word"], text_stream.COUNTS_SCHEMA)
+    assert_same_rows(*_rows(text_stream.word_count_result(spark, out)), *_rows(expected))
+
+
+def test_compaction_of_summed_deltas(spark, scratch):
+    from tallyspark.streaming import changelog
+    tables, out = _run_twice(spark, scratch, "page_visits", visit_stream.start_hourly_count_streams)
+    before = _rows(visit_stream.hourly_counts_result(spark, out))
+    for name in ("views", "visitors"):
+        changelog.compact(spark, f"{out}/{name}", ["window_start"], visit_stream.HOUR_DELTA_SCHEMA, values=["n"])
+    assert_same_rows(*_rows(visit_stream.hourly_counts_result(spark, out)), *before)
