@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyspark.functions.urls import canonical_page
 from tallyspark.functions.users import parse_age
@@ -24,6 +25,7 @@ from tallyspark.operators.sketches import approx_distinct, approx_top_items_tabl
 from tallyspark.operators.sort import top_k, top_k_per_group
 from tallyspark.session import scratch_path
 from tallyspark.sources import text
+from tallyspark.sources.delimited import scan_delimited
 from tallyspark.sources.tables import read_table
 
 AGE_LO, AGE_HI, TOP_K = 18, 25, 5
@@ -220,3 +222,30 @@ def canonical_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return folded.groupBy("canonical").agg(F.count(F.lit(1)).alias("views"),
                                            F.count_distinct("page").alias("variants")
                                            ).withColumnRenamed("canonical", "page")
+
+
+# Declared schemas of headerless user and visit files.
+USER_FILE_SCHEMA = T.StructType([T.StructField("user_name", T.StringType()), T.StructField("age", T.IntegerType())])
+VISIT_FILE_SCHEMA = T.StructType([T.StructField("user_name", T.StringType()), T.StructField("page", T.StringType())])
+
+
+def top_pages_by_age_from_files(spark: SparkSession, users_path: str, visits_path: str,
+                                lo: int = AGE_LO, hi: int = AGE_HI, k: int = TOP_K,
+                                users_sep: str = ",", visits_sep: str = "\t",
+                                output: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """The age-band page ranking from headerless delimited files instead of tables.
+
+    Users are ``name<users_sep>age`` lines read under a declared integer age: a field
+    that is not an integer, or is absent, is NULL. Visits are ``name<visits_sep>page``
+    lines. Fields are not quoted, so they must not contain their separator; an empty
+    field reads as NULL. Written as ``page,cnt`` lines in rank order.
+    """
+    out = output or scratch_path(spark, "top_pages_by_age_from_files")
+    site_users = scan_delimited(spark, users_path, USER_FILE_SCHEMA, users_sep)
+    listed = (site_users.where(F.col("user_name").isNotNull()).transform(lambda u: filter_range(u, "age", lo, hi))
+                        .groupBy("user_name").agg(F.count(F.lit(1)).alias("listings")))
+    page_visits = scan_delimited(spark, visits_path, VISIT_FILE_SCHEMA, visits_sep)
+    ranked = ranked_pages(page_visits_by_listing(page_visits, listed), k)
+    text.sink_delimited(ranked.orderBy("rnk"), ["page", "cnt"], out, ",", mode)
+    written = text.read_key_value(spark, out, "page", "cnt", "bigint", sep=",")
+    return top_k(written, [F.col("cnt").desc(), F.col("page").asc()], k).select("rnk", "page", "cnt")
