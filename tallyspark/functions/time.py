@@ -33,3 +33,9 @@ def wall_clock(spark: SparkSession, instant) -> Column:
     """Inverse of ``event_time``: the UTC reading of an instant as TIMESTAMP_NTZ."""
     col = F.col(instant) if isinstance(instant, str) else instant
     return F.from_utc_timestamp(col, _zone(spark)).cast("timestamp_ntz")
+
+
+def hour_start(wall_clock) -> Column:
+    """The wall-clock value truncated to its hour, as TIMESTAMP_NTZ, without any time zone."""
+    col = F.col(wall_clock) if isinstance(wall_clock, str) else wall_clock
+    return F.make_timestamp_ntz(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.lit(0), F.lit(0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.time import event_time, wall_clock
+from tallyspark.functions.time import event_time, hour_start, wall_clock
 from tallyspark.operators.sort import top_k
 from tallyspark.plans.visits.jobs import AGE_LO, AGE_HI, TOP_K, listings, page_visits_by_listing, users
 from tallyspark.session import scratch_path
@@ -72,7 +72,7 @@ def visits_stream_top_pages_by_age(spark: SparkSession, tables_dir: str, output:
 
 
 def _hour(col: str = "visited_at"):
-    return F.date_trunc("hour", F.col(col)).cast("timestamp_ntz").alias("window_start")
+    return hour_start(col).alias("window_start")
 
 
 def _count_per_hour(df: DataFrame) -> DataFrame:
