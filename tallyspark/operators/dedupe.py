@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.session import scratch_root
+
 _HASH = "_text_hash"
 
 
@@ -25,6 +27,17 @@ def _repeated_hashes(hashed: DataFrame) -> DataFrame:
                   .where(F.col("_n") > 1).select(_HASH))
 
 
+def _computed_once(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and keep it in the session's checkpoint folder.
+
+    Used for the hash aggregates that feed two joins: Spark would otherwise scan
+    and hash the texts once per join. The checkpoint also cuts the lineage, so a
+    lost executor does not recompute it.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def repeated_groups(df: DataFrame, text: str, *aggs) -> DataFrame:
     """One row per ``text`` value held by two or more rows: ``text``, ``copies`` and ``aggs``."""
     hashed = _with_hash(df, text)
@@ -41,7 +54,7 @@ def keep_first_per_text(df: DataFrame, text: str, order: str, columns: list[str]
     hash is unique pass straight through; only candidate duplicates are grouped.
     """
     hashed = _with_hash(df, text)
-    repeated = _repeated_hashes(hashed)
+    repeated = _computed_once(_repeated_hashes(hashed))
     singles = hashed.join(repeated, _HASH, "left_anti").select(*columns)
     others = [c for c in columns if c not in (text, order)]
     best = F.min(F.struct(F.col(order).alias(order), *[F.col(c).alias(c) for c in others]))
@@ -71,7 +84,7 @@ def count_distinct_text(df: DataFrame, group: str, text: str, name: str = "disti
     text; only pairs seen more than once have their texts compared exactly.
     """
     hashed = _with_hash(df, text).select(group, text, _HASH)
-    per_hash = hashed.groupBy(group, _HASH).agg(F.count(F.lit(1)).alias("_n"))
+    per_hash = _computed_once(hashed.groupBy(group, _HASH).agg(F.count(F.lit(1)).alias("_n")))
     singles = (per_hash.where(F.col("_n") == 1).groupBy(group)
                        .agg(F.count(F.lit(1)).alias("_singles")))
     repeated = per_hash.where(F.col("_n") > 1).select(group, _HASH)
