@@ -1,7 +1,7 @@
 """Finding and removing repeated records without shuffling every record's text.
 
 Exact duplicates must be compared on the full text, but most records are
-unique. Both operators first shuffle only a 64-bit hash per row (with a
+unique. These operators first shuffle only a 64-bit hash per row (with a
 map-side partial count), keep the hashes seen more than once, and compare full
 texts only for rows carrying one of those hashes. A hash collision only makes a
 unique row a candidate; the exact comparison then keeps it apart, so results
@@ -15,19 +15,20 @@ from pyspark.sql import functions as F
 
 from tallyspark.session import scratch_root
 
-_HASH = "_text_hash"
+TEXT_HASH = "_text_hash"
 
 
-def _with_hash(df: DataFrame, text: str) -> DataFrame:
-    return df.withColumn(_HASH, F.xxhash64(F.col(text)))
+def with_text_hash(df: DataFrame, text: str) -> DataFrame:
+    """``df`` plus a 64-bit hash of ``text`` in column ``TEXT_HASH``."""
+    return df.withColumn(TEXT_HASH, F.xxhash64(F.col(text)))
 
 
 def _repeated_hashes(hashed: DataFrame) -> DataFrame:
-    return (hashed.groupBy(_HASH).agg(F.count(F.lit(1)).alias("_n"))
-                  .where(F.col("_n") > 1).select(_HASH))
+    return (hashed.groupBy(TEXT_HASH).agg(F.count(F.lit(1)).alias("_n"))
+                  .where(F.col("_n") > 1).select(TEXT_HASH))
 
 
-def _computed_once(df: DataFrame) -> DataFrame:
+def computed_once(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep it in the session's checkpoint folder.
 
     Used for the hash aggregates that feed two joins: Spark would otherwise scan
@@ -40,8 +41,8 @@ def _computed_once(df: DataFrame) -> DataFrame:
 
 def repeated_groups(df: DataFrame, text: str, *aggs) -> DataFrame:
     """One row per ``text`` value held by two or more rows: ``text``, ``copies`` and ``aggs``."""
-    hashed = _with_hash(df, text)
-    candidates = hashed.join(_repeated_hashes(hashed), _HASH, "left_semi")
+    hashed = with_text_hash(df, text)
+    candidates = hashed.join(_repeated_hashes(hashed), TEXT_HASH, "left_semi")
     return (candidates.groupBy(text)
                       .agg(F.count(F.lit(1)).alias("copies"), *aggs)
                       .where(F.col("copies") >= 2))
@@ -53,12 +54,12 @@ def keep_first_per_text(df: DataFrame, text: str, order: str, columns: list[str]
     Returns ``columns`` (which must include ``text`` and ``order``). Rows whose
     hash is unique pass straight through; only candidate duplicates are grouped.
     """
-    hashed = _with_hash(df, text)
-    repeated = _computed_once(_repeated_hashes(hashed))
-    singles = hashed.join(repeated, _HASH, "left_anti").select(*columns)
+    hashed = with_text_hash(df, text)
+    repeated = computed_once(_repeated_hashes(hashed))
+    singles = hashed.join(repeated, TEXT_HASH, "left_anti").select(*columns)
     others = [c for c in columns if c not in (text, order)]
     best = F.min(F.struct(F.col(order).alias(order), *[F.col(c).alias(c) for c in others]))
-    kept = (hashed.join(repeated, _HASH, "left_semi")
+    kept = (hashed.join(repeated, TEXT_HASH, "left_semi")
                   .groupBy(text).agg(best.alias("_best"))
                   .select(F.col(text), *[F.col(f"_best.{c}").alias(c) for c in [order] + others]))
     return singles.unionByName(kept.select(*columns))
@@ -83,12 +84,12 @@ def count_distinct_text(df: DataFrame, group: str, text: str, name: str = "disti
     A (group, hash) pair seen once is one distinct text without looking at the
     text; only pairs seen more than once have their texts compared exactly.
     """
-    hashed = _with_hash(df, text).select(group, text, _HASH)
-    per_hash = _computed_once(hashed.groupBy(group, _HASH).agg(F.count(F.lit(1)).alias("_n")))
+    hashed = with_text_hash(df, text).select(group, text, TEXT_HASH)
+    per_hash = computed_once(hashed.groupBy(group, TEXT_HASH).agg(F.count(F.lit(1)).alias("_n")))
     singles = (per_hash.where(F.col("_n") == 1).groupBy(group)
                        .agg(F.count(F.lit(1)).alias("_singles")))
-    repeated = per_hash.where(F.col("_n") > 1).select(group, _HASH)
-    exact = (hashed.join(repeated, [group, _HASH], "left_semi")
+    repeated = per_hash.where(F.col("_n") > 1).select(group, TEXT_HASH)
+    exact = (hashed.join(repeated, [group, TEXT_HASH], "left_semi")
                    .select(group, text).distinct()
                    .groupBy(group).agg(F.count(F.lit(1)).alias("_repeated")))
     both = singles.join(exact, group, "full_outer")

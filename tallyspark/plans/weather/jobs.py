@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.weather import parse_day, parse_month, record_text, scale_tenths, slice_field
 from tallyspark.operators.aggregate import argmax_by_key, distinct_rows, mean_by_key, mean_truncated
-from tallyspark.operators.dedupe import count_distinct_text, keep_first_per_text, repeated_groups
+from tallyspark.operators.dedupe import (TEXT_HASH, computed_once, keep_first_per_text, repeated_groups,
+                                         with_text_hash)
 from tallyspark.operators.filters import readings_profile
 from tallyspark.operators.sort import sort_by_schema, sort_secondary, top_k_per_group
 from tallyspark.operators.sketches import approx_quantile
@@ -272,20 +273,31 @@ def approx_yearly_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source file: rows, distinct record texts, valid rows and arrival span.
 
-    Distinct texts are counted by hash first (see ``count_distinct_text``), so
-    only records that may repeat within a file have their text shuffled.
+    One aggregate per (file, text hash), computed once, carries every figure: a
+    hash seen once in a file is one distinct text, and only hashes seen more
+    than once have their texts compared exactly, so record texts are shuffled
+    only for possible repeats.
     """
-    parsed = readings(spark, tables_dir, keep=("source_file", "received_at"))
-    stats = parsed.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(F.col("status") == "valid", 1).otherwise(0)).cast("bigint").alias("valid"),
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
-    )
-    texts = records(spark, tables_dir).select("source_file", record_text("line").alias("record"))
-    distinct = count_distinct_text(texts, "source_file", "record", "distinct_records")
-    return stats.join(distinct, "source_file", "left").select(
-        "source_file", "rows", F.coalesce("distinct_records", F.lit(0)).cast("bigint").alias("distinct_records"),
+    parsed = with_text_hash(readings(spark, tables_dir, keep=("source_file", "received_at")), "record")
+    per_hash = computed_once(parsed.groupBy("source_file", TEXT_HASH).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.when(F.col("status") == "valid", 1).otherwise(0)).alias("_valid"),
+        F.min("received_at").alias("_first"),
+        F.max("received_at").alias("_last")))
+    stats = per_hash.groupBy("source_file").agg(
+        F.sum("_n").cast("bigint").alias("rows"),
+        F.sum(F.when(F.col("_n") == 1, 1).otherwise(0)).cast("bigint").alias("_singles"),
+        F.sum("_valid").cast("bigint").alias("valid"),
+        F.min("_first").alias("first_received_at"),
+        F.max("_last").alias("last_received_at"))
+    repeated = per_hash.where(F.col("_n") > 1).select("source_file", TEXT_HASH)
+    repeated_texts = (parsed.join(repeated, ["source_file", TEXT_HASH], "left_semi")
+                            .select("source_file", "record").distinct()
+                            .groupBy("source_file").agg(F.count(F.lit(1)).alias("_repeated")))
+    profile = stats.join(repeated_texts, "source_file", "left")
+    return profile.select(
+        "source_file", "rows",
+        (F.col("_singles") + F.coalesce("_repeated", F.lit(0))).cast("bigint").alias("distinct_records"),
         "valid", "first_received_at", "last_received_at")
 
 

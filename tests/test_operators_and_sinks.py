@@ -160,3 +160,11 @@ def test_scan_parses_every_row(spark):
     parsed = scan_weather(table(spark, "weather_records", weather_rows(lines)))
     assert parsed.count() == 4
     assert parsed.where(F.col("status") == "malformed").count() == 3
+
+
+def test_count_distinct_text_per_group(spark):
+    from tallyspark.operators.dedupe import count_distinct_text
+    rows = [("f1", "a"), ("f1", "a"), ("f1", "b"), ("f2", "a"), ("f2", ""), ("f2", ""), ("f3", "x")]
+    df = spark.createDataFrame(rows, "file string, text string")
+    got = {r.file: r.n for r in count_distinct_text(df, "file", "text", "n").collect()}
+    assert got == {"f1": 2, "f2": 2, "f3": 1}
