@@ -40,17 +40,18 @@ def build_session(master: str | None = None, app_name: str = "tallyspark",
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to storage every executor can reach. Only a
-    local-mode session without the setting gets a fresh folder of its own, which
-    also becomes the session's checkpoint folder.
+    On a cluster this must be set to storage every executor can reach; it also
+    becomes the folder ``DataFrame.checkpoint`` writes to. Only a local-mode
+    session without the setting gets a fresh folder of its own.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tallyspark-"))
-        root = sc.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="tallyspark-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

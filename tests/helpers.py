@@ -1,4 +1,4 @@
-"""Building small tables of made-up rows for tests."""
+"""Building small tables for tests. Every row built here is made up for the tests."""
 
 from __future__ import annotations
 
