@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m tallyspark.cli yearly_mean /data/tables --output /data/out/yearly_mean
-    spark-submit --master yarn tallyspark/cli.py word_count /data/tables --output /data/out/wc
+    PYTHONPATH=. spark-submit --master yarn tallyspark/cli.py word_count /data/tables --output /data/out/wc
 
 The job's result is written where the job writes it (``--output``) and, with
 ``--show N``, its first N rows are printed.
