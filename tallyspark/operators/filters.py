@@ -18,6 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions import weather as W
 from tallyspark.functions.weather import GOOD_QUALITY, MIN_TEMPERATURE_LEN, MISSING_TENTHS
 
 
@@ -62,17 +63,28 @@ def classify_readings(df: DataFrame) -> DataFrame:
 
 
 def readings_profile(df: DataFrame, profile: str) -> DataFrame:
-    """Narrow parsed readings to the records a profile counts."""
-    # A readable temperature implies a record of at least 92 characters, so the
-    # length rule needs no test of its own here.
-    if profile == "raw":
-        return filter_parseable(df)
-    if profile == "present":
-        return filter_missing(filter_parseable(df))
-    if profile == "valid":
-        return filter_valid(df).where(F.col("year").isNotNull())
-    if profile == "valid_any_year":
-        return filter_valid(df)
+    """Narrow parsed readings to the records a profile counts.
+
+    The profile's conditions are tested once on the record text, and the kept
+    rows take year and tenths by a plain cast of their (already checked) fields.
+    Spark pushes filters below projections by copying expressions, so filtering on
+    the guarded ``year``/``tenths`` columns would run their checks again.
+    """
+    record = F.col("record")
+    year_text = W.slice_field(record, 15, 19)
+    if profile in ("raw", "present"):
+        tenths_text = W.slice_field(record, 87, 92, trim=True)
+        kept = df.where(W.has_length(record, MIN_TEMPERATURE_LEN)
+                        & tenths_text.rlike("^[+-]?[0-9]+$") & W.digits(year_text, 4))
+        kept = kept.withColumn("tenths", tenths_text.try_cast("int")).withColumn("year", year_text.try_cast("int"))
+        # A field of more digits than an int holds fails the cast and is dropped, as before.
+        kept = kept.where(F.col("tenths").isNotNull())
+        return filter_missing(kept) if profile == "present" else kept
+    if profile in ("valid", "valid_any_year"):
+        kept = filter_valid(df).withColumn("tenths", W.signed_tenths(record))
+        if profile == "valid":
+            kept = kept.where(W.digits(year_text, 4)).withColumn("year", year_text.try_cast("int"))
+        return kept
     raise ValueError(f"unknown profile {profile!r}")
 
 
