@@ -9,6 +9,7 @@ Weather jobs disagree on which records count, so a parsed reading table (see
 * ``present``: ``raw`` without the missing marker 9999.
 * ``valid``: status 'valid' (signed four-digit temperature, not '+9999', good
   quality code) and a four-digit year.
+* ``valid_any_year``: status 'valid' whatever the year field holds.
 """
 
 from __future__ import annotations

@@ -11,6 +11,7 @@ from tallyspark.functions.text import (ASCII_WHITESPACE_RUN, WORD_RUN, clean_whi
                                        is_blank, letters_only_line, tokenize_punct, tokenize_split,
                                        tokenize_words)
 from tallyspark.operators.aggregate import count_by_key, count_distinct, count_having
+from tallyspark.operators.filters import filter_keywords
 from tallyspark.operators.sketches import approx_distinct, approx_top_items_table
 from tallyspark.operators.sort import top_k
 from tallyspark.operators.tokens import explode_tokens
@@ -40,7 +41,7 @@ def keyword_counts(lines: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS,
     """(by..., word, cnt): tokens equal to a keyword once non-letters are deleted and case folded."""
     tokens = F.split(fold_case(letters_only_line("line")), ASCII_WHITESPACE_RUN)
     words = explode_tokens(lines, tokens, keep=tuple(by))
-    matched = words.where(F.col("word").isin([k.lower() for k in keywords]))
+    matched = filter_keywords(words, "word", [k.lower() for k in keywords])
     return count_by_key(matched, [*by, "word"])
 
 
