@@ -168,3 +168,26 @@ def test_count_distinct_text_per_group(spark):
     df = spark.createDataFrame(rows, "file string, text string")
     got = {r.file: r.n for r in count_distinct_text(df, "file", "text", "n").collect()}
     assert got == {"f1": 2, "f2": 2, "f3": 1}
+
+
+def test_small_operators(spark):
+    from tallyspark.functions.weather import narrow_to_int
+    from tallyspark.operators.filters import classify_readings, filter_record_length, filter_valid
+    from tallyspark.operators.join import project_columns
+    from tallyspark.operators.sort import sort_by_key, sort_numeric_desc
+
+    years = spark.createDataFrame([("1901",), ("2020",), ("1950",), ("x",)], "year string")
+    assert [r.year for r in sort_numeric_desc(years, "year").collect()] == ["2020", "1950", "1901", "x"]
+    words = spark.createDataFrame([("b",), ("B",), ("a",), ("",)], "w string")
+    assert [r.w for r in sort_by_key(words, "w").collect()] == ["", "B", "a", "b"]
+    renamed = project_columns(words.withColumnRenamed("w", "page"), target="page")
+    assert renamed.columns == ["target"]
+    floats = spark.createDataFrame([(-5.6,), (5.6,), (0.0,)], "t float")
+    assert [r.t for r in floats.select(narrow_to_int("t").alias("t")).collect()] == [-5, 5, 0]
+
+    lines = [weather_line("+0217", "2"), weather_line("+0217", "1"), weather_line(length=60)]
+    parsed = scan_weather(table(spark, "weather_records", weather_rows(lines)))
+    assert filter_record_length(parsed).count() == 2
+    assert filter_valid(parsed).count() == 1
+    assert filter_valid(parsed, codes=["1", "2"]).count() == 2
+    assert sorted(r.status for r in classify_readings(parsed).collect()) == ["bad_quality", "malformed", "valid"]
