@@ -78,10 +78,12 @@ def sink_range_shards(df: DataFrame, bucket: str, order: list[Column], line: Col
                       mode: str = "errorifexists") -> None:
     """One ``bucket=N`` folder per non-empty bucket, lines in ``order`` within it.
 
-    Rows are sorted by (bucket, order) inside each task, so the writer's own
-    grouping by bucket is already satisfied and the order survives.
+    Rows are range-partitioned on (bucket, order), so a large bucket spans several
+    tasks whose part files, in part-number order, continue one another. Each task
+    sorts by (bucket, order), which already satisfies the writer's grouping by
+    bucket, so the order survives.
     """
-    (df.repartition(F.col(bucket)).sortWithinPartitions(F.col(bucket), *order)
+    (df.repartitionByRange(F.col(bucket), *order).sortWithinPartitions(F.col(bucket), *order)
        .select(F.col(bucket), line.alias("value"))
        .write.mode(mode).partitionBy(bucket).text(path))
 

@@ -77,7 +77,9 @@ def test_era_buckets(spark, scratch):
     tables = write_tables(spark, f"{scratch}/t", weather_records=weather_rows(lines))
     got = weather_jobs.yearly_mean_by_era(spark, tables, output=f"{scratch}/two").collect()
     assert sorted((r.bucket, r.year) for r in got) == [(0, 1929), (1, 1930), (1, 1950)]
-    by_folder = {os.path.basename(os.path.dirname(f)): ls for f, ls in _part_lines(f"{scratch}/two")}
+    by_folder = {}
+    for f, ls in _part_lines(f"{scratch}/two"):
+        by_folder.setdefault(os.path.basename(os.path.dirname(f)), []).extend(ls)
     assert by_folder["bucket=1"] == ["1950\t3.0", "1930\t2.0"]
     one = weather_jobs.yearly_mean_by_era(spark, tables, n=1, output=f"{scratch}/one").collect()
     assert {r.bucket for r in one} == {0}
