@@ -21,6 +21,7 @@ MISSING_FIELD = "+9999"          # the missing-value marker, as written
 GOOD_QUALITY = ("0", "1", "4", "5", "9")   # quality codes of a usable reading
 MIN_TEMPERATURE_LEN = 92         # a record must reach the end of the temperature field
 MIN_QUALITY_LEN = 93             # ...and one more character for the quality code
+MONTH_PATTERN = "^(0[1-9]|1[0-2])$"   # a month 01-12
 
 
 def _col(c) -> Column:
@@ -74,7 +75,7 @@ def parse_year(record) -> Column:
 def parse_month(record) -> Column:
     """Characters 19-21 as an integer when they are a month 01-12."""
     month = slice_field(_col(record), 19, 21)
-    return F.when(month.rlike("^(0[1-9]|1[0-2])$"), month.try_cast("int"))
+    return F.when(month.rlike(MONTH_PATTERN), month.try_cast("int"))
 
 
 def parse_timestamp(record) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.weather import parse_day, parse_month, record_text, scale_tenths, slice_field
+from tallyspark.functions.weather import MONTH_PATTERN, parse_day, record_text, scale_tenths, slice_field
 from tallyspark.operators.aggregate import argmax_by_key, distinct_rows, mean_by_key, mean_truncated
 from tallyspark.operators.dedupe import (TEXT_HASH, computed_once, keep_first_per_text, repeated_groups,
                                          with_text_hash)
@@ -97,7 +97,7 @@ def load_weather_readings(spark: SparkSession, tables_dir: str, output: str | No
     """
     out = output or scratch_path(spark, "load_weather_readings")
     parsed = readings(spark, tables_dir, keep=("line",))
-    valid = parsed.where(F.col("status") == "valid").select(
+    valid = readings_profile(parsed, "valid_any_year").select(
         "record_id", "station_id", "observed_at", "year", "tenths", "quality")
     # Rebalancing on year lets adaptive execution cut the output into evenly sized
     # files per year (splitting a hot year) instead of one file per year per task.
@@ -214,7 +214,11 @@ def station_yearly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(year, month, mean_temp, n) over present readings with a valid month."""
     present = readings_profile(readings(spark, tables_dir), "present")
-    with_month = present.withColumn("month", parse_month("record")).where(F.col("month").isNotNull())
+    month_text = slice_field("record", 19, 21)
+    # Test the month text once, then cast it: filtering on a guarded month column
+    # would run the guard twice, since the filter is pushed below the projection.
+    with_month = (present.where(month_text.rlike(MONTH_PATTERN))
+                         .withColumn("month", month_text.try_cast("int")))
     return mean_by_key(with_month, ["year", "month"], count_name="n")
 
 
