@@ -68,3 +68,18 @@ def approx_top_items_table(df: DataFrame, col: str, k: int, item: str = "item",
     merged = grouped.agg(F.expr(f"approx_top_k_combine(_sketch, {int(capacity)})").alias("_sketch"))
     top = merged.select(F.explode(F.expr(f"approx_top_k_estimate(_sketch, {int(k)})")).alias("_t"))
     return top.select(F.col("_t.item").alias(item), F.col("_t.count").cast("bigint").alias(count))
+
+
+def approx_distinct_total(df: DataFrame, col: str, name: str = "approx_cnt", lg_k: int = HLL_LG_K,
+                          groups: int = TOP_K_GROUPS) -> DataFrame:
+    """One row: the estimated number of distinct non-NULL values of ``col`` over ``df``.
+
+    Values are split into ``groups`` disjoint groups by hash; each group's sketch
+    is merged by its own task and the group estimates are added, so no single task
+    merges one sketch per input split. Independent group errors partly cancel.
+    """
+    c = F.col(col)
+    per_group = (df.where(c.isNotNull())
+                   .groupBy(F.pmod(F.xxhash64(c), F.lit(groups)).alias("_group"))
+                   .agg(approx_distinct(col, lg_k).alias("_estimate")))
+    return per_group.agg(F.coalesce(F.sum("_estimate"), F.lit(0.0)).cast("double").alias(name))

@@ -12,7 +12,7 @@ from tallyspark.functions.text import (ASCII_WHITESPACE_RUN, WORD_RUN, clean_whi
                                        tokenize_words)
 from tallyspark.operators.aggregate import count_by_key, count_distinct, count_having
 from tallyspark.operators.filters import filter_keywords
-from tallyspark.operators.sketches import approx_distinct, approx_top_items_table
+from tallyspark.operators.sketches import approx_distinct_total, approx_top_items_table
 from tallyspark.operators.sort import top_k
 from tallyspark.operators.tokens import explode_tokens
 from tallyspark.session import scratch_path
@@ -204,9 +204,9 @@ def text_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(approx_cnt): estimated vocabulary size from an HLL sketch, one pass."""
+    """(approx_cnt): estimated vocabulary size from HLL sketches, one pass."""
     words = explode_tokens(prose(spark, tables_dir), tokenize_split("line"))
-    return words.agg(approx_distinct("word").alias("approx_cnt"))
+    return approx_distinct_total(words, "word", "approx_cnt")
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

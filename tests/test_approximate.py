@@ -101,3 +101,10 @@ def test_approx_top_items_keep_empty_strings(spark):
     df = spark.createDataFrame([("",)] * 5 + [("a",)] * 3 + [(None,)] * 9, "page string")
     top = df.where("page IS NOT NULL").agg(approx_top_items("page", 2).alias("t")).first().t
     assert [(r.item, r["count"]) for r in top] == [("", 5), ("a", 3)]
+
+
+def test_approx_distinct_total_small_and_empty(spark):
+    from tallyspark.operators.sketches import approx_distinct_total
+    df = spark.createDataFrame([("",), ("a",), ("a",), ("b",), (None,)], "w string")
+    assert approx_distinct_total(df, "w").first().approx_cnt == 3.0
+    assert approx_distinct_total(df.where("false"), "w").first().approx_cnt == 0.0
