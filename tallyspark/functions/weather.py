@@ -90,6 +90,11 @@ def parse_timestamp(record) -> Column:
                                            part(8, 10), part(10, 12), F.lit(0)))
 
 
+def day_text(record) -> Column:
+    """Characters 15-23, the observation date as ``yyyyMMdd`` text."""
+    return slice_field(_col(record), 15, 23)
+
+
 def parse_day(record) -> Column:
     """Characters 15-23 (``yyyyMMdd``) as a DATE, NULL unless a real date."""
     day = slice_field(_col(record), 15, 23)

@@ -89,6 +89,17 @@ def readings_profile(df: DataFrame, profile: str) -> DataFrame:
     raise ValueError(f"unknown profile {profile!r}")
 
 
+def with_observation_day(df: DataFrame, name: str = "day") -> DataFrame:
+    """Rows whose characters 15-23 are a real date, with that date as ``name``.
+
+    The digit test runs once as a filter; only the date conversion is repeated where
+    Spark copies the projection into the pushed-down filter.
+    """
+    text = W.day_text("record")
+    return (df.where(W.digits(text, 8)).withColumn(name, F.try_to_date(text, "yyyyMMdd"))
+              .where(F.col(name).isNotNull()))
+
+
 def not_null(*cols: str) -> Column:
     cond = F.lit(True)
     for c in cols:

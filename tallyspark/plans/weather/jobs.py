@@ -15,7 +15,7 @@ from tallyspark.functions.weather import MONTH_PATTERN, parse_day, record_text,
 from tallyspark.operators.aggregate import argmax_by_key, distinct_rows, mean_by_key, mean_truncated
 from tallyspark.operators.dedupe import (TEXT_HASH, computed_once, keep_first_per_text, repeated_groups,
                                          with_text_hash)
-from tallyspark.operators.filters import readings_profile
+from tallyspark.operators.filters import readings_profile, with_observation_day
 from tallyspark.operators.sort import sort_by_schema, sort_secondary, top_k_per_group
 from tallyspark.operators.sketches import approx_quantile
 from tallyspark.session import scratch_path
@@ -308,7 +308,7 @@ def source_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_daily_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(station_id, day, max_tenths, n) over valid readings with a real date."""
     valid = readings_profile(readings(spark, tables_dir), "valid_any_year")
-    daily = valid.withColumn("day", parse_day("record")).where(F.col("day").isNotNull())
+    daily = with_observation_day(valid)
     return daily.groupBy("station_id", "day").agg(F.max("tenths").alias("max_tenths"),
                                                   F.count(F.lit(1)).alias("n"))
 

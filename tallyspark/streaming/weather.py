@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.functions.time import EPOCH_SHIFT_DAYS, event_time
-from tallyspark.functions.weather import parse_day, scale_tenths
-from tallyspark.operators.filters import readings_profile
+from tallyspark.functions.weather import scale_tenths
+from tallyspark.operators.filters import readings_profile, with_observation_day
 from tallyspark.session import scratch_path
 from tallyspark.sources.tables import read_table_stream
 from tallyspark.sources.weather import scan_weather
@@ -123,8 +123,8 @@ def start_daily_max_stream(spark, tables_dir, output, delay: str = "7 days", ava
     an axis moved forward by ``EPOCH_SHIFT_DAYS``; see ``functions.time``.
     """
     valid = readings_profile(_readings(spark, tables_dir, max_files_per_trigger), "valid_any_year")
-    timed = (valid.withColumn("day", parse_day("record"))
-                  .where(F.col("day").isNotNull() & F.col("observed_at").isNotNull())
+    timed = (with_observation_day(valid)
+                  .where(F.col("observed_at").isNotNull())
                   .withColumn("event_at", event_time(spark, "observed_at", EPOCH_SHIFT_DAYS))
                   .withWatermark("event_at", delay))
     daily = timed.groupBy("station_id", "day", F.window("event_at", "1 day")).agg(
