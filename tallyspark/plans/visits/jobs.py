@@ -3,8 +3,8 @@ visit_id, user_name, page, visited_at).
 
 Joins of visits to users are plain equi-joins with no strategy forced: adaptive
 execution broadcasts the user side when its measured size is small and splits
-skewed user keys otherwise, and the filtered user side feeds a runtime filter
-into the visit scan. Users are first reduced to one row per name (with how many
+skewed user keys otherwise; a shuffled join can also get a runtime Bloom filter
+from the filtered users applied to the visit scan. Users are first reduced to one row per name (with how many
 times it is listed), so a join never multiplies visit rows and each visit is
 weighted by its listing count instead.
 """
