@@ -98,10 +98,3 @@ def with_observation_day(df: DataFrame, name: str = "day") -> DataFrame:
     text = W.day_text("record")
     return (df.where(W.digits(text, 8)).withColumn(name, F.try_to_date(text, "yyyyMMdd"))
               .where(F.col(name).isNotNull()))
-
-
-def not_null(*cols: str) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond

@@ -95,3 +95,10 @@ def test_canonical_page(spark, url, canonical):
     from tallyspark.functions.urls import canonical_page
     df = spark.createDataFrame([(url,)], "page string")
     assert df.select(canonical_page("page").alias("c")).first().c == canonical
+
+
+def test_parse_month(spark):
+    from tallyspark.functions.weather import parse_month
+    lines = [weather_line(stamp=stamp) for stamp in ("190101011200", "190112011200", "190113011200", "190100011200")]
+    parsed = scan_weather(table(spark, "weather_records", weather_rows(lines)))
+    assert [r.m for r in parsed.select(parse_month("record").alias("m")).collect()] == [1, 12, None, None]

@@ -190,6 +190,8 @@ def test_small_operators(spark):
     lines = [weather_line("+0217", "2"), weather_line("+0217", "1"), weather_line(length=60)]
     parsed = scan_weather(table(spark, "weather_records", weather_rows(lines)))
     assert filter_record_length(parsed).count() == 2
+    from tallyspark.operators.filters import filter_parseable
+    assert filter_parseable(parsed).count() == 2
     assert filter_valid(parsed).count() == 1
     assert filter_valid(parsed, codes=["1", "2"]).count() == 2
     assert sorted(r.status for r in classify_readings(parsed).collect()) == ["bad_quality", "malformed", "valid"]
