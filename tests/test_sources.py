@@ -50,3 +50,15 @@ def test_cli_finds_jobs_by_name():
         except SystemExit:
             continue
         raise AssertionError(f"{name} must not be runnable")
+
+
+def test_cli_runs_a_job(spark, scratch):
+    import glob
+
+    from tallyspark.cli import main
+    from .conftest import data_dir
+    out = f"{scratch}/yearly_mean"
+    main(["yearly_mean", f"{data_dir()}/sf0.001", "--output", out, "--mode", "overwrite"])
+    lines = [line for f in sorted(glob.glob(f"{out}/part-*")) for line in open(f)]
+    years = [int(line.split("\t")[0]) for line in lines]
+    assert years and years == sorted(years)
