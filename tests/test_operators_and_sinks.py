@@ -195,3 +195,34 @@ def test_small_operators(spark):
     assert filter_valid(parsed).count() == 1
     assert filter_valid(parsed, codes=["1", "2"]).count() == 2
     assert sorted(r.status for r in classify_readings(parsed).collect()) == ["bad_quality", "malformed", "valid"]
+
+
+def test_load_replaces_output_and_splits_every_row(spark, scratch):
+    from .conftest import data_dir
+    tables = f"{data_dir()}/odd"
+    out = f"{scratch}/load"
+    first = weather_jobs.load_weather_readings(spark, tables, output=out).count()
+    again = weather_jobs.load_weather_readings(spark, tables, output=out).count()
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    total = weather_jobs.records(spark, tables).count()
+    assert first == again and again + quarantine.count() == total
+    assert {r.reason for r in quarantine.select("reason").distinct().collect()} <= {"malformed", "missing", "bad_quality"}
+
+
+def test_user_quarantine_holds_the_rows_that_are_not_ok(spark, scratch):
+    from .conftest import data_dir
+    checked = visit_jobs.validate_site_users(spark, f"{data_dir()}/odd", output=f"{scratch}/users")
+    quarantine = spark.read.parquet(f"{scratch}/users/quarantine")
+    assert quarantine.count() == checked.where("status <> 'ok'").count() > 0
+    assert {r.status for r in quarantine.select("status").distinct().collect()} <= {"missing_name", "bad_age"}
+
+
+def test_dedupes_are_idempotent(spark, scratch):
+    from .conftest import data_dir
+    tables = f"{data_dir()}/odd"
+    once = weather_jobs.dedupe_weather_records(spark, tables, output=f"{scratch}/w1")
+    write_tables(spark, f"{scratch}/t2", weather_records=[tuple(r) for r in once.collect()])
+    twice = weather_jobs.dedupe_weather_records(spark, f"{scratch}/t2", output=f"{scratch}/w2")
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    visits_once = visit_jobs.distinct_page_visits(spark, tables, output=f"{scratch}/v1")
+    assert sorted(map(tuple, visit_jobs.unique_visits(visits_once).collect())) == sorted(map(tuple, visits_once.collect()))
