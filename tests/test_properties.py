@@ -136,3 +136,14 @@ def test_weather_laws(spark):
     once = sorted(map(tuple, weather_jobs.yearly_means(parsed).collect()))
     spread = weather_jobs.yearly_means(weather_jobs.readings(spark, tables).repartition(7)).collect()
     assert once == sorted(map(tuple, spread))
+
+
+def test_text_ranking_laws(spark):
+    lines = text_jobs.prose(spark, f"{data_dir()}/odd")
+    counts = sorted(map(tuple, text_jobs.word_counts(lines).collect()))
+    assert counts == sorted(map(tuple, text_jobs.word_counts(lines.repartition(5).orderBy(F.rand(7))).collect()))
+    top = text_jobs.top_word_ranking(lines, 20).orderBy("rnk").collect()
+    assert [r.rnk for r in top] == list(range(1, len(top) + 1))
+    returned = {r.word for r in top}
+    others = text_jobs.lower_word_counts(lines).where(~F.col("word").isin(list(returned)))
+    assert others.agg(F.max("cnt")).first()[0] <= top[-1].cnt
