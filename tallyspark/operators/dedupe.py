@@ -92,7 +92,8 @@ def count_distinct_text(df: DataFrame, group: str, text: str, name: str = "disti
     per_hash = computed_once(hashed.groupBy(group, TEXT_HASH).agg(F.count(F.lit(1)).alias("_n")))
     singles = (per_hash.where(F.col("_n") == 1).groupBy(group)
                        .agg(F.count(F.lit(1)).alias("_singles")))
-    repeated = per_hash.where(F.col("_n") > 1).select(group, TEXT_HASH)
+    # Written on its own so the join sees the size of the repeats, not of every pair.
+    repeated = computed_once(per_hash.where(F.col("_n") > 1).select(group, TEXT_HASH))
     exact = (hashed.join(repeated, [group, TEXT_HASH], "left_semi")
                    .select(group, text).distinct()
                    .groupBy(group).agg(F.count(F.lit(1)).alias("_repeated")))

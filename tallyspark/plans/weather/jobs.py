@@ -294,7 +294,8 @@ def source_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("_valid").cast("bigint").alias("valid"),
         F.min("_first").alias("first_received_at"),
         F.max("_last").alias("last_received_at"))
-    repeated = per_hash.where(F.col("_n") > 1).select("source_file", TEXT_HASH)
+    # Written on its own so the join sees the size of the repeats, not of every pair.
+    repeated = computed_once(per_hash.where(F.col("_n") > 1).select("source_file", TEXT_HASH))
     repeated_texts = (parsed.join(repeated, ["source_file", TEXT_HASH], "left_semi")
                             .select("source_file", "record").distinct()
                             .groupBy("source_file").agg(F.count(F.lit(1)).alias("_repeated")))
