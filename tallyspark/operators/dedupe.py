@@ -46,7 +46,7 @@ def computed_once(df: DataFrame) -> DataFrame:
 def repeated_groups(df: DataFrame, text: str, *aggs) -> DataFrame:
     """One row per ``text`` value held by two or more rows: ``text``, ``copies`` and ``aggs``."""
     hashed = with_text_hash(df, text)
-    candidates = hashed.join(_repeated_hashes(hashed), TEXT_HASH, "left_semi")
+    candidates = hashed.join(computed_once(_repeated_hashes(hashed)), TEXT_HASH, "left_semi")
     return (candidates.groupBy(text)
                       .agg(F.count(F.lit(1)).alias("copies"), *aggs)
                       .where(F.col("copies") >= 2))
