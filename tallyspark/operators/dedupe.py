@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.session import scratch_path
+from tallyspark.operators.materialize import written
 
 TEXT_HASH = "_text_hash"
 
@@ -29,18 +29,8 @@ def _repeated_hashes(hashed: DataFrame) -> DataFrame:
 
 
 def computed_once(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now as a table in the shared scratch folder and read it back.
-
-    Used for the hash aggregates that feed two joins: Spark would otherwise scan
-    and hash the texts once per join. The written table cuts the lineage, so a
-    lost executor does not recompute it, and unlike a checkpoint it carries its
-    real file size, so the planner broadcasts it when it is small and shuffles
-    both join sides only when it is not.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, "hash-aggregate")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    """The hash aggregate as a written table (see ``operators.materialize.written``)."""
+    return written(df, "hash-aggregate")
 
 
 def repeated_groups(df: DataFrame, text: str, *aggs) -> DataFrame:

@@ -1,12 +1,13 @@
 """Page-visit jobs (tables ``site_users``: user_name, age text; ``page_visits``:
 visit_id, user_name, page, visited_at).
 
-Joins of visits to users are plain equi-joins with no strategy forced: adaptive
-execution broadcasts the user side when its measured size is small and splits
-skewed user keys otherwise; a shuffled join can also get a runtime Bloom filter
-from the filtered users applied to the visit scan. Users are first reduced to one row per name (with how many
-times it is listed), so a join never multiplies visit rows and each visit is
-weighted by its listing count instead.
+Joins of visits to users are plain equi-joins with no strategy forced. Users are
+first reduced to one row per name (with how many times it is listed), so a join
+never multiplies visit rows and each visit is weighted by its listing count. The
+batch jobs write those listings as a small table before joining, so Spark's own
+size check sees their real size: they are broadcast when small; otherwise adaptive
+execution splits skewed user keys, and a runtime Bloom filter from the listings can
+prune the visit scan.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from tallyspark.operators.aggregate import count_by_key
 from tallyspark.operators.dedupe import keep_first_per_key
 from tallyspark.operators.filters import filter_range
 from tallyspark.operators.join import join_inner
+from tallyspark.operators.materialize import written
 from tallyspark.operators.sketches import approx_distinct, approx_top_items_table
 from tallyspark.operators.sort import top_k, top_k_per_group
 from tallyspark.session import scratch_path
@@ -83,10 +85,11 @@ def top_pages_by_age(spark: SparkSession, tables_dir: str, lo: int = AGE_LO, hi:
     Written as ``page,cnt`` lines in rank order.
     """
     out = output or scratch_path(spark, "top_pages_by_age")
-    ranked = top_pages_in_age_range(users(spark, tables_dir), visits(spark, tables_dir), lo, hi, k)
+    listed = written(listings(users(spark, tables_dir), lo, hi), "user-listings")
+    ranked = ranked_pages(page_visits_by_listing(visits(spark, tables_dir), listed), k)
     text.sink_delimited(ranked.orderBy("rnk"), ["page", "cnt"], out, ",", mode)
-    written = text.read_key_value(spark, out, "page", "cnt", "bigint", sep=",")
-    return top_k(written, [F.col("cnt").desc(), F.col("page").asc()], k).select("rnk", "page", "cnt")
+    read_back = text.read_key_value(spark, out, "page", "cnt", "bigint", sep=",")
+    return top_k(read_back, [F.col("cnt").desc(), F.col("page").asc()], k).select("rnk", "page", "cnt")
 
 
 def load_site_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +130,8 @@ def page_visit_counts(spark: SparkSession, tables_dir: str, output: str | None =
 
 def top_pages_per_age(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
     """(age, rnk, page, cnt): for every age, its users' ``k`` most visited pages."""
-    weighted = page_visits_by_listing(visits(spark, tables_dir), listings(users(spark, tables_dir), by_age=True))
+    listed = written(listings(users(spark, tables_dir), by_age=True), "user-listings")
+    weighted = page_visits_by_listing(visits(spark, tables_dir), listed)
     counts = (weighted.where(F.col("page").isNotNull())
                       .groupBy("age", "page").agg(F.sum("listings").cast("bigint").alias("cnt")))
     ranked = top_k_per_group(counts, ["age"], [F.col("cnt").desc(), F.col("page").asc()], k)
@@ -136,7 +140,8 @@ def top_pages_per_age(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> D
 
 def visits_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(age, visits, visitors, pages) over visits joined to users with a readable age."""
-    weighted = page_visits_by_listing(visits(spark, tables_dir), listings(users(spark, tables_dir), by_age=True))
+    listed = written(listings(users(spark, tables_dir), by_age=True), "user-listings")
+    weighted = page_visits_by_listing(visits(spark, tables_dir), listed)
     return weighted.groupBy("age").agg(F.sum("listings").cast("bigint").alias("visits"),
                                        F.count_distinct("user_name").alias("visitors"),
                                        F.count_distinct("page").alias("pages"))
@@ -244,8 +249,9 @@ def top_pages_by_age_from_files(spark: SparkSession, users_path: str, visits_pat
     site_users = scan_delimited(spark, users_path, USER_FILE_SCHEMA, users_sep)
     listed = (site_users.where(F.col("user_name").isNotNull()).transform(lambda u: filter_range(u, "age", lo, hi))
                         .groupBy("user_name").agg(F.count(F.lit(1)).alias("listings")))
+    listed = written(listed, "user-listings")
     page_visits = scan_delimited(spark, visits_path, VISIT_FILE_SCHEMA, visits_sep)
     ranked = ranked_pages(page_visits_by_listing(page_visits, listed), k)
     text.sink_delimited(ranked.orderBy("rnk"), ["page", "cnt"], out, ",", mode)
-    written = text.read_key_value(spark, out, "page", "cnt", "bigint", sep=",")
-    return top_k(written, [F.col("cnt").desc(), F.col("page").asc()], k).select("rnk", "page", "cnt")
+    read_back = text.read_key_value(spark, out, "page", "cnt", "bigint", sep=",")
+    return top_k(read_back, [F.col("cnt").desc(), F.col("page").asc()], k).select("rnk", "page", "cnt")
