@@ -59,3 +59,15 @@ def test_top_k_per_group_limits_before_the_shuffle(spark):
     df = weather_jobs.hottest_readings_per_year(spark, _tables())
     assert "WindowGroupLimit" in df._jdf.queryExecution().optimizedPlan().toString() or \
         "WindowGroupLimit" in _plan(df)
+
+
+def test_small_repeated_hash_sets_are_broadcast(spark):
+    from tallyspark.functions.weather import record_text
+    from tallyspark.operators.dedupe import keep_first_per_text, repeated_groups
+    rows = weather_jobs.records(spark, _tables()).select(
+        "record_id", "source_file", record_text("line").alias("line"), "received_at")
+    kept = keep_first_per_text(rows, "line", "record_id", ["record_id", "source_file", "line", "received_at"])
+    plan = _plan(kept)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    groups = repeated_groups(rows.select("line", "record_id"), "line")
+    assert "SortMergeJoin" not in _plan(groups)
