@@ -226,3 +226,35 @@ def test_dedupes_are_idempotent(spark, scratch):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     visits_once = visit_jobs.distinct_page_visits(spark, tables, output=f"{scratch}/v1")
     assert sorted(map(tuple, visit_jobs.unique_visits(visits_once).collect())) == sorted(map(tuple, visits_once.collect()))
+
+
+def test_hot_user_and_hot_page_against_brute_force(spark, scratch):
+    import collections
+    import random
+    rng = random.Random(7)
+    users = [(f"u{i}", str(16 + i % 15)) for i in range(40)] + [("hot", "20"), ("hot", "21"), (None, "20")]
+    visits = []
+    for i in range(3000):
+        if i % 3 == 0:
+            name, page = "hot", "https://hot.example/"          # a third of all rows on one user and page
+        else:
+            name = rng.choice([f"u{j}" for j in range(45)] + [None])
+            page = rng.choice([f"https://p{j}.example/" for j in range(30)] + [None, ""])
+        visits.append((i, name, page, T0))
+    tables = write_tables(spark, f"{scratch}/t", site_users=users, page_visits=visits)
+
+    listings = collections.Counter(n for n, a in users if n is not None and 18 <= int(a) <= 25)
+    expected = collections.Counter()
+    for _, name, page, _ in visits:
+        if page is not None and name in listings:
+            expected[page] += listings[name]
+    top = sorted(expected.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
+    got = visit_jobs.top_pages_by_age(spark, tables, output=f"{scratch}/o").orderBy("rnk").collect()
+    assert [(r.page, r.cnt) for r in got] == top
+
+    per_page = {r.page: (r.visits, r.visitors) for r in visit_jobs.distinct_visitors_per_page(spark, tables).collect()}
+    hot = [v for v in visits if v[2] == "https://hot.example/"]
+    assert per_page["https://hot.example/"] == (len(hot), 1)
+    unmatched = {r.user_name: r.visits for r in visit_jobs.visits_without_user(spark, tables).collect()}
+    names = {n for n, _ in users if n is not None}
+    assert unmatched == dict(collections.Counter(v[1] for v in visits if v[1] not in names))
