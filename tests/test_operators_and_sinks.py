@@ -258,3 +258,32 @@ def test_hot_user_and_hot_page_against_brute_force(spark, scratch):
     unmatched = {r.user_name: r.visits for r in visit_jobs.visits_without_user(spark, tables).collect()}
     names = {n for n, _ in users if n is not None}
     assert unmatched == dict(collections.Counter(v[1] for v in visits if v[1] not in names))
+
+
+def test_hot_station_against_brute_force(spark, scratch):
+    import random
+    rng = random.Random(11)
+    lines = []
+    for i in range(2400):
+        station = "009457" if i % 3 == 0 else f"{rng.randrange(20):06d}"  # a third of all records on one station
+        year = rng.choice(["1901", "1902", "1950"])
+        t = rng.randrange(-300, 400)
+        temp = ("+" if t >= 0 else "-") + f"{abs(t):04d}"
+        lines.append(weather_line(temp, rng.choice("01459"), station=station, stamp=year + "01011200"))
+    tables = write_tables(spark, f"{scratch}/t", weather_records=weather_rows(lines))
+
+    by_year = {}
+    for rid, line in enumerate(lines, start=1):
+        by_year.setdefault(int(line[15:19]), []).append((int(line[87:92]), line[4:10] + "-" + line[10:15], rid))
+    best = {y: min((-t, s) for t, s, _ in v) for y, v in by_year.items()}
+    got = {r.year: (r.maxTemp, r.stationId) for r in weather_jobs.yearly_extreme_station(weather_jobs.readings(spark, tables)).collect()}
+    assert got == {y: (pytest.approx(-b[0] / 10), b[1]) for y, b in best.items()}
+
+    hottest = weather_jobs.hottest_readings_per_year(spark, tables, k=10).collect()
+    for y, v in by_year.items():
+        expected = [rid for _, _, rid in sorted(v, key=lambda x: (-x[0], x[1], x[2]))[:10]]
+        assert [r.record_id for r in sorted((r for r in hottest if r.year == y), key=lambda r: r.rnk)] == expected
+
+    means = {(r.station_id, r.year): r.mean_temp for r in weather_jobs.station_yearly_mean(spark, tables).collect()}
+    hot = [t for y, v in by_year.items() for t, s, _ in v if s == "009457-99999" and y == 1901]
+    assert means[("009457-99999", 1901)] == pytest.approx(sum(hot) / (10 * len(hot)))
