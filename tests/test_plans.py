@@ -71,3 +71,10 @@ def test_small_repeated_hash_sets_are_broadcast(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     groups = repeated_groups(rows.select("line", "record_id"), "line")
     assert "SortMergeJoin" not in _plan(groups)
+
+
+def test_profile_checks_each_field_once(spark):
+    df = weather_jobs.yearly_means(weather_jobs.readings(spark, _tables()))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and all(line.count("RLIKE") <= 2 for line in filters)
