@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyspark.llm import bpe
+from tallyspark.llm import bpe, line_dedup, sharding, url_filter
 from tallyspark.llm.tables import read_corpus
 
 
@@ -18,3 +19,21 @@ def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None =
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return bpe.round_trip_digests(read_corpus(spark, folder, "documents"), bpe.read_ranks(path))
+
+
+def cleaned_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines found on over a tenth of its source's pages."""
+    return line_dedup.drop_boilerplate(read_corpus(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's URL judged by rule, or by its host's links where no rule fits."""
+    return url_filter.judge_urls(read_corpus(spark, folder, "pages"),
+                                 block=["net/", "example.com/de/"], allow=["example.net/en/", "org/fr/"])
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents dealt into 24 shards of near equal bytes."""
+    shards = sharding.shard_documents(read_corpus(spark, folder, "documents"), 24)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                         "slot", F.lit(None).cast("int").alias("grown_shard"))
