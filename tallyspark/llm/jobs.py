@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bpe, line_dedup, sharding, url_filter
+from tallyspark.llm import bpe, line_dedup, packing, sharding, substring_dedup, url_filter
 from tallyspark.llm.tables import read_corpus
 
 
@@ -37,3 +37,16 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     shards = sharding.shard_documents(read_corpus(spark, folder, "documents"), 24)
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts and a digest of every document after removing passages of earlier ones."""
+    documents = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    kept = substring_dedup.remove_repeated(documents, window=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """All documents as tokens, packed into sequences of 1024."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.pack_documents(read_corpus(spark, folder, "documents"), bpe.read_ranks(path))

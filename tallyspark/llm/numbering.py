@@ -10,7 +10,8 @@ from tallyspark.operators.materialize import written
 _ROWS_PER_PART = 500_000
 
 
-def numbered(rows: DataFrame, group: str, order: str, name: str, n_rows: int) -> DataFrame:
+def numbered(rows: DataFrame, group: str, order: str, name: str, n_rows: int,
+             least_parts: int = 64) -> DataFrame:
     """Add ``name``: 0, 1, 2 ... within each value of ``group``.
 
     Every group is spread over parts by a hash of ``order``; a row's number is its place
@@ -18,7 +19,7 @@ def numbered(rows: DataFrame, group: str, order: str, name: str, n_rows: int) ->
     numbered by many tasks. ``n_rows`` (any estimate) sets the number of parts. ``rows``
     must give the same rows each time it is read.
     """
-    parts = max(64, n_rows // _ROWS_PER_PART)
+    parts = max(least_parts, n_rows // _ROWS_PER_PART)
     rows = rows.withColumn("_part", F.pmod(F.xxhash64(order), F.lit(parts)).cast("int"))
     sizes = written(rows.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_n")), "part-sizes")
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
