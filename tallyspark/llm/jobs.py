@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bpe, line_dedup, packing, sharding, substring_dedup, url_filter
+from tallyspark.llm import bpe, imatch, jaccard_join, line_dedup, packing, sharding, substring_dedup, url_filter
 from tallyspark.llm.tables import read_corpus
 
 
@@ -50,3 +50,13 @@ def packed_sequences(spark: SparkSession, folder: str, vocabulary: str | None =
     """All documents as tokens, packed into sequences of 1024."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.pack_documents(read_corpus(spark, folder, "documents"), bpe.read_ranks(path))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near duplicates it belongs to."""
+    return jaccard_join.link_near_duplicates(read_corpus(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document, compared with an edited version and with the next document."""
+    return imatch.compare_with_edits(read_corpus(spark, folder, "documents"))
