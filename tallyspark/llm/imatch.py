@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SUBSETS = 32
+SUBSETS = 64
 # A hash takes four hexadecimal digits of the fingerprint; a subset without terms gives "----".
 _EMPTY = "----"
 

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bpe, imatch, jaccard_join, line_dedup, packing, sharding, substring_dedup, url_filter
+from tallyspark.llm import bpe, imatch, jaccard_join, language, line_dedup, nearest, packing, sharding
+from tallyspark.llm import substring_dedup, url_filter
 from tallyspark.llm.tables import read_corpus
 
 
@@ -60,3 +61,17 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document, compared with an edited version and with the next document."""
     return imatch.compare_with_edits(read_corpus(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; a quarter of them is never trained on."""
+    documents = read_corpus(spark, folder, "documents")
+    found = language.identify(documents.select("doc_id", "text"), language.fit(documents))
+    return found.select("doc_id", F.coalesce(language.is_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
+                        "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = read_corpus(spark, folder, "embeddings")
+    return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
