@@ -116,7 +116,7 @@ class Encoder:
 
     def __init__(self, encode: Callable[[str], bytes]):
         self.encode = encode
-        self.first = Remembered(encode, REMEMBERED_PIECES // 2)
+        self.first = Remembered(encode, REMEMBERED_PIECES // 20)
         self.spaced = Remembered(encode, REMEMBERED_PIECES // 2, " ")
 
     def packed(self, text: str | None) -> bytes:
@@ -145,7 +145,7 @@ class Codec(Encoder):
         return self.vocabulary.decode(np.frombuffer(packed, "<u4").tolist())
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _codec(vocabulary, pattern: str) -> Codec:
     return Codec(vocabulary.value, pattern)
 

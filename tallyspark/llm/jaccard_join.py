@@ -37,13 +37,13 @@ _PIVOTS_PER_ROUND = 256
 _SMALL_CELL = 16
 
 
-def shingle_sets(texts: list, words: int) -> Iterator[np.ndarray]:
+def shingle_sets(texts: list | pa.Array, words: int) -> Iterator[np.ndarray]:
     """Sorted distinct hashes of each text's ``words``-word runs, A-Z folded.
 
     A text with fewer words is one run of its own; without words its set is empty.
     """
-    for low, high in text_slices(texts):
-        hashes, counts = word_hashes(texts[low:high], lower=True)
+    for part in text_slices(texts):
+        hashes, counts = word_hashes(part, lower=True)
         runs, at = window_hashes(hashes, words), 0
         for n in counts.tolist():
             if n >= words:
@@ -57,7 +57,7 @@ def _described(words: int):
     """Per document: set size, a hash of the whole set, band keys and sample bits."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column("text").to_pylist(), words))
+            sets = list(shingle_sets(batch.column("text"), words))
             sizes = np.array([len(s) for s in sets], np.int64)
             filled = np.flatnonzero(sizes)
             bands = np.zeros((len(sets), BANDS), np.uint64)

@@ -14,7 +14,7 @@ from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 _FEATURES = 1 << 16
 # Longest chain of words; a longer line is labelled in pieces.
 _CHAIN = 256
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 250_000
 
 
 @dataclass
@@ -160,7 +160,7 @@ class _Labeller:
         return totals
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _labeller(shared) -> _Labeller:
     return _Labeller(shared.value)
 
@@ -173,17 +173,17 @@ def identify(documents: DataFrame, model: Model, text: str = "text") -> DataFram
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def judged(texts: pd.Series) -> pd.DataFrame:
-        labeller, values = _labeller(shared), texts.tolist()
-        labels = np.array([*labeller.model.labels, UNDETERMINED], object)
-        totals = [labeller.shares(values[low:high]) for low, high in text_slices(values)]
-        totals = np.concatenate(totals) if totals else np.zeros((0, len(labels) - 1))
+    @F.arrow_udf("lang_pred string, score double")
+    def judged(texts: pa.Array) -> pa.Array:
+        labeller = _labeller(shared)
+        labels = [*labeller.model.labels, UNDETERMINED]
+        totals = np.concatenate([np.zeros((0, len(labels) - 1)), *map(labeller.shares, text_slices(texts))])
         totals = np.column_stack([totals, np.zeros(len(totals))])
         words = totals.sum(axis=1)
         best = np.where(words > 0, totals.argmax(axis=1), len(labels) - 1)
         score = np.minimum(1.0, totals.max(axis=1) / np.maximum(words, 1e-9))
-        return pd.DataFrame({"lang_pred": labels[best], "score": score})
+        return pa.StructArray.from_arrays([pa.array([labels[i] for i in best], pa.string()), pa.array(score)],
+                                          names=["lang_pred", "score"])
 
     kept = [F.col(f"`{c}`") for c in documents.columns if c not in ("lang_pred", "score")]
     return documents.select(*kept, judged(F.col(text)).alias("_judged")).select(*kept, "_judged.*")

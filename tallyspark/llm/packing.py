@@ -23,7 +23,7 @@ from tallyspark.llm.numbering import numbered
 from tallyspark.operators.materialize import written
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _encoder(shared) -> Encoder:
     tokens = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
     return Encoder(lambda text: np.array(tokens.encode_ordinary(text), "<u4").tobytes())

@@ -25,15 +25,16 @@ MINIMISER_WORDS = 8
 _STRETCHES_PER_BUCKET = 20_000
 
 
-def _stretches(texts: list, window: int) -> Iterator[tuple]:
+def _stretches(texts: pa.Array, window: int) -> Iterator[tuple]:
     """(text number, first windows, window counts, minimisers, contents, window hashes) per text."""
     competing = min(MINIMISER_WORDS, window)
-    for low, high in text_slices(texts):
-        words, counts = word_hashes(texts[low:high])
+    done = 0
+    for part in text_slices(texts):
+        words, counts = word_hashes(part)
         windows = window_hashes(words, window)
         smallest = sliding_min(window_hashes(words, competing), window - competing + 1)
         at = 0
-        for i, n in enumerate(counts.tolist(), low):
+        for i, n in enumerate(counts.tolist(), done):
             hashes, own = windows[at:at + max(0, n - window + 1)], smallest[at:at + max(0, n - window + 1)]
             at += n
             if not len(hashes):
@@ -49,12 +50,13 @@ def _stretches(texts: list, window: int) -> Iterator[tuple]:
             contents = mixed(hashes[starts] + mixed(hashes[starts + sizes - 1]) * np.uint64(3)
                              + sizes.astype(np.uint64))
             yield i, starts, sizes, own[starts], contents, hashes
+        done += len(part)
 
 
 def _index(window: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(_stretches(batch.column("text").to_pylist(), window))
+            found = [f[:5] for f in _stretches(batch.column("text"), window)]
             lists = [pa.array([f[k].astype(kind) for f in found], pa.list_(pa.from_numpy_dtype(kind)))
                      for k, kind in ((1, "i4"), (2, "i4"), (3, "i8"), (4, "i8"))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_key"), *lists],
@@ -68,7 +70,7 @@ def _packed(window: int):
             ids, keys = batch.column("id").to_pylist(), batch.column("text_key").to_pylist()
             wanted, parts = batch.column("contents").to_pylist(), batch.column("parts").to_pylist()
             out: list[tuple] = []
-            for i, starts, sizes, minimisers, contents, hashes in _stretches(batch.column("text").to_pylist(), window):
+            for i, starts, sizes, minimisers, contents, hashes in _stretches(batch.column("text"), window):
                 spread = dict(zip(wanted[i], parts[i]))
                 for start, size, minimiser, content in zip(starts.tolist(), sizes.tolist(),
                                                            minimisers.astype("i8").tolist(),

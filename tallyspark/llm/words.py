@@ -9,9 +9,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Text bytes hashed at a time; a longer text is hashed by itself.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _BYTE_VALUES = np.random.default_rng(20_240_501).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _IS_SPACE = np.zeros(256, bool)
@@ -46,16 +48,20 @@ def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mixed((total[ends] - total[starts]) * _power(_INVERSE, len(values) + 1)[starts])
 
 
-def text_slices(texts: Sequence[str | None]) -> Iterator[tuple[int, int]]:
-    """Ranges of ``texts`` of about SLICE_BYTES characters, at least one text each."""
+def text_slices(texts: Sequence[str | None] | pa.Array) -> Iterator[list[str | None]]:
+    """The texts in lists of about SLICE_BYTES, at least one text each.
+
+    Of an Arrow column, only one list at a time exists as Python strings.
+    """
+    is_column = isinstance(texts, pa.Array)
+    sizes = (pc.fill_null(pc.binary_length(texts), 0).to_pylist() if is_column else [len(t or "") for t in texts])
     start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= SLICE_BYTES:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+    for end, more in enumerate(sizes, 1):
+        size += more
+        if size >= SLICE_BYTES or end == len(sizes):
+            part = texts[start:end]
+            yield part.to_pylist() if is_column else list(part)
+            start, size = end, 0
 
 
 def word_hashes(texts: Sequence[str | None], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
