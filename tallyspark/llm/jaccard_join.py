@@ -53,27 +53,44 @@ def shingle_sets(texts: list | pa.Array, words: int) -> Iterator[np.ndarray]:
             at += n
 
 
+def _gathered(sets: Iterator[np.ndarray], limit: int = 500_000) -> Iterator[list[np.ndarray]]:
+    """The sets in lists of about ``limit`` shingles (one empty list for no sets)."""
+    some, size = [], 0
+    for one in sets:
+        some.append(one)
+        size += len(one)
+        if size >= limit:
+            yield some
+            some, size = [], 0
+    yield some
+
+
+def _sampled(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per set: its size, a hash of the whole, its band keys and the bits of its samples."""
+    sizes = np.array([len(s) for s in sets], np.int64)
+    some = np.flatnonzero(sizes)
+    node, bands = np.zeros(len(sets), np.uint64), np.zeros((len(sets), BANDS), np.uint64)
+    bits = np.zeros((len(sets), 256), bool)
+    if len(some):
+        values = np.concatenate([sets[i] for i in some])
+        starts = np.cumsum(sizes[some]) - sizes[some]
+        node[some] = mixed(np.add.reduceat(mixed(values), starts))
+        for j, factor in enumerate(_FACTORS):
+            least = np.minimum.reduceat(values * factor, starts)
+            bits[some, j] = (least >> np.uint64(40)) & np.uint64(1)
+            bands[some, j // SAMPLES_PER_BAND] = mixed(bands[some, j // SAMPLES_PER_BAND] + least + np.uint64(j))
+    return sizes, node, bands, np.packbits(bits, axis=1).view("i8")
+
+
 def _described(words: int):
     """Per document: set size, a hash of the whole set, band keys and sample bits."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column("text"), words))
-            sizes = np.array([len(s) for s in sets], np.int64)
-            filled = np.flatnonzero(sizes)
-            bands = np.zeros((len(sets), BANDS), np.uint64)
-            bits = np.zeros((len(sets), 256), bool)
-            node = np.zeros(len(sets), np.uint64)
-            for some in np.array_split(filled, max(1, int(sizes.sum()) // 500_000)):
-                if not len(some):
-                    continue
-                values = np.concatenate([sets[i] for i in some])
-                starts = np.concatenate([[0], np.cumsum(sizes[some])[:-1]])
-                node[some] = mixed(np.add.reduceat(mixed(values), starts))
-                for j, factor in enumerate(_FACTORS):
-                    least = np.minimum.reduceat(values * factor, starts)
-                    bits[some, j] = (least >> np.uint64(40)) & np.uint64(1)
-                    bands[some, j // SAMPLES_PER_BAND] = mixed(bands[some, j // SAMPLES_PER_BAND] + least + np.uint64(j))
-            packed = np.packbits(bits, axis=1).view("i8")
+            rows_of = [[], [], [], []]
+            for some in _gathered(shingle_sets(batch.column("text"), words)):
+                for collected, values in zip(rows_of, _sampled(some)):
+                    collected.append(values)
+            sizes, node, bands, packed = map(np.concatenate, rows_of)
             keys = [b if n else None for b, n in zip(bands.view("i8"), sizes)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("text_key"), pa.array(sizes), pa.array(node.view("i8")),

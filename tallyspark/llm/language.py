@@ -9,8 +9,8 @@ one with the largest share of its words.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -160,11 +160,6 @@ class _Labeller:
         return totals
 
 
-@lru_cache(maxsize=1)
-def _labeller(shared) -> _Labeller:
-    return _Labeller(shared.value)
-
-
 def identify(documents: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """Add lang_pred (string) and score (double, 0 to 1) to every document.
 
@@ -174,8 +169,12 @@ def identify(documents: DataFrame, model: Model, text: str = "text") -> DataFram
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")
-    def judged(texts: pa.Array) -> pa.Array:
-        labeller = _labeller(shared)
+    def judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        labeller = _Labeller(shared.value)
+        for texts in batches:
+            yield judge(labeller, texts)
+
+    def judge(labeller: _Labeller, texts: pa.Array) -> pa.Array:
         labels = [*labeller.model.labels, UNDETERMINED]
         totals = np.concatenate([np.zeros((0, len(labels) - 1)), *map(labeller.shares, text_slices(texts))])
         totals = np.column_stack([totals, np.zeros(len(totals))])

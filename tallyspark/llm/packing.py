@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +22,8 @@ from tallyspark.llm.numbering import numbered
 from tallyspark.operators.materialize import written
 
 
-@lru_cache(maxsize=1)
-def _encoder(shared) -> Encoder:
-    tokens = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
+def _encoder(ranks: dict[bytes, int]) -> Encoder:
+    tokens = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return Encoder(lambda text: np.array(tokens.encode_ordinary(text), "<u4").tobytes())
 
 
@@ -116,7 +114,8 @@ def _tokenised(shared, window: int, end_id: int, with_ids: bool):
     end = np.array([end_id], "<u4").tobytes()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared)
+        # One encoder a task: what it remembers is freed with the task.
+        encoder = _encoder(shared.value)
         for batch in batches:
             totals, digests, pieces = [], [], []
             for text in batch.column(1):
