@@ -38,7 +38,8 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one tallyspark job.")
     parser.add_argument("job")
     parser.add_argument("tables_dir", help="folder holding <table>.parquet inputs")
-    parser.add_argument("--output", help="where the job writes its output, if it has one")
+    parser.add_argument("--output", help="where the job writes its output; a job without files of its own "
+                                         "writes its result as Parquet")
     parser.add_argument("--mode", choices=("overwrite", "errorifexists"), help="write mode of text and Avro sinks")
     parser.add_argument("--master", help="Spark master, when not given by spark-submit")
     parser.add_argument("--show", type=int, default=0, help="print the first N result rows")
@@ -55,8 +56,11 @@ def main(argv: list[str] | None = None) -> None:
     result = job(spark, args.tables_dir, **kwargs)
     if args.show:
         result.show(args.show, truncate=False)
-    elif "output" not in params:
-        result.write.format("noop").mode("overwrite").save()
+    if "output" not in params:
+        if args.output:
+            result.write.mode(args.mode or "errorifexists").parquet(args.output)
+        elif not args.show:
+            result.write.format("noop").mode("overwrite").save()
 
 
 if __name__ == "__main__":

@@ -1,40 +1,11 @@
-"""Conversions between wall-clock TIMESTAMP_NTZ values and event-time instants.
-
-Streaming watermarks and time windows need TIMESTAMP (an instant). A wall-clock
-value is mapped to the instant with the same UTC reading, so hourly and daily
-windows fall on wall-clock boundaries whatever the session time zone.
-"""
+"""Wall-clock arithmetic on TIMESTAMP_NTZ values, free of any time zone."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _zone(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone")
-
-
-# Days from 0001-01-01 to 1970-01-01. A watermark starts at the epoch, so event
-# times before 1970 would count as late from the first batch on; moving the whole
-# axis forward by whole days keeps every real date after the epoch and leaves day
-# and hour window boundaries where they were.
-EPOCH_SHIFT_DAYS = 719162
-
-
-def event_time(spark: SparkSession, wall_clock, shift_days: int = 0) -> Column:
-    """The instant whose UTC reading equals the wall-clock value, ``shift_days`` later."""
-    col = F.col(wall_clock) if isinstance(wall_clock, str) else wall_clock
-    instant = F.to_utc_timestamp(col.cast("timestamp"), _zone(spark))
-    return instant + F.expr(f"INTERVAL '{int(shift_days)}' DAY") if shift_days else instant
-
-
-def wall_clock(spark: SparkSession, instant) -> Column:
-    """Inverse of ``event_time``: the UTC reading of an instant as TIMESTAMP_NTZ."""
-    col = F.col(instant) if isinstance(instant, str) else instant
-    return F.from_utc_timestamp(col, _zone(spark)).cast("timestamp_ntz")
-
-
 def hour_start(wall_clock) -> Column:
     """The wall-clock value truncated to its hour, as TIMESTAMP_NTZ, without any time zone."""
     col = F.col(wall_clock) if isinstance(wall_clock, str) else wall_clock

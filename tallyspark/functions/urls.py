@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # scheme://authority path ?query #fragment
 URL = r"^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$"
 # Query parameters that only track a campaign or click and never change the page.
-TRACKING_PARAMS = r"(^|&)(utm_[^=&]*|fbclid|gclid)(=[^&]*)?"
+TRACKING_PARAMS = r"(^|&)(utm_[^=&]*|fbclid|gclid)(=[^&]*)?(?=&|\z)"
 
 
 def canonical_page(page) -> Column:
@@ -21,7 +21,7 @@ def canonical_page(page) -> Column:
     host = F.lower(F.regexp_extract(page, URL, 2))
     path = F.regexp_replace(F.regexp_extract(page, URL, 3), "/+$", "")
     path = F.when(path == "", F.lit("/")).otherwise(path)
-    params = F.regexp_replace(F.regexp_extract(page, URL, 4).substr(F.lit(2), F.lit(1 << 30)), TRACKING_PARAMS, "")
+    params = F.regexp_replace(F.regexp_replace(F.regexp_extract(page, URL, 4), r"^\?", ""), TRACKING_PARAMS, "")
     params = F.regexp_replace(params, "^&", "")
     query = F.when(params == "", F.lit("")).otherwise(F.concat(F.lit("?"), params))
     return F.when(page.rlike(URL), F.concat(scheme, F.lit("://"), host, path, query)).otherwise(page)

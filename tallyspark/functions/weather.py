@@ -103,7 +103,7 @@ def parse_day(record) -> Column:
 
 def parse_signed_int(text, require_sign: bool = False) -> Column:
     """An integer from an optional (or, with ``require_sign``, mandatory) sign and ASCII digits."""
-    pattern = "^[+-][0-9]+$" if require_sign else "^[+-]?[0-9]+$"
+    pattern = r"^[+-][0-9]+\z" if require_sign else r"^[+-]?[0-9]+\z"
     text = _col(text)
     return F.when(text.rlike(pattern), text.try_cast("int"))
 

@@ -76,7 +76,7 @@ def readings_profile(df: DataFrame, profile: str) -> DataFrame:
     if profile in ("raw", "present"):
         tenths_text = W.slice_field(record, 87, 92, trim=True)
         kept = df.where(W.has_length(record, MIN_TEMPERATURE_LEN)
-                        & tenths_text.rlike("^[+-]?[0-9]+$") & W.digits(year_text, 4))
+                        & tenths_text.rlike(r"^[+-]?[0-9]+\z") & W.digits(year_text, 4))
         kept = kept.withColumn("tenths", tenths_text.try_cast("int")).withColumn("year", year_text.try_cast("int"))
         # A field of more digits than an int holds fails the cast and is dropped, as before.
         kept = kept.where(F.col("tenths").isNotNull())

@@ -66,6 +66,8 @@ def approx_top_items_table(df: DataFrame, col: str, k: int, item: str = "item",
                  .groupBy(F.pmod(F.xxhash64(c), F.lit(groups)).alias("_group"))
                  .agg(F.expr(f"approx_top_k_accumulate(`{col}`, {int(capacity)})").alias("_sketch")))
     merged = grouped.agg(F.expr(f"approx_top_k_combine(_sketch, {int(capacity)})").alias("_sketch"))
+    # Over no rows there is no sketch to estimate from.
+    merged = merged.where(F.col("_sketch").isNotNull())
     top = merged.select(F.explode(F.expr(f"approx_top_k_estimate(_sketch, {int(k)})")).alias("_t"))
     return top.select(F.col("_t.item").alias(item), F.col("_t.count").cast("bigint").alias(count))
 

@@ -15,6 +15,7 @@ from tallyspark.operators.filters import filter_keywords
 from tallyspark.operators.sketches import approx_distinct_total, approx_top_items_table
 from tallyspark.operators.sort import top_k
 from tallyspark.operators.tokens import explode_tokens
+from tallyspark.operators.materialize import written
 from tallyspark.session import scratch_path
 from tallyspark.sources import avro, text
 from tallyspark.sources.tables import read_table
@@ -105,17 +106,18 @@ def word_count(spark: SparkSession, tables_dir: str, output: str | None = None,
     replaces existing output, the default fails if ``output`` exists.
     """
     out = output or scratch_path(spark, "word_count")
-    text.sink_key_value(word_counts(prose(spark, tables_dir)), "word", "cnt", out, mode)
-    return text.read_key_value(spark, out, "word", "cnt", "bigint")
+    counts = written(word_counts(prose(spark, tables_dir)), "word-counts")
+    text.sink_key_value(counts, "word", "cnt", out, mode)
+    return counts
 
 
 def word_count_sharded(spark: SparkSession, tables_dir: str, n: int = 2,
                        output: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """The word counts written as ``n`` files chosen by hash of the word, each sorted."""
     out = output or scratch_path(spark, "word_count_sharded")
-    counts = word_counts(prose(spark, tables_dir))
+    counts = written(word_counts(prose(spark, tables_dir)), "word-counts")
     text.sink_hash_shards(counts, "word", text.render("word", "cnt", sep="\t"), out, n, mode)
-    return text.read_key_value(spark, out, "word", "cnt", "bigint")
+    return counts
 
 
 def keyword_count(spark: SparkSession, tables_dir: str,
@@ -123,27 +125,27 @@ def keyword_count(spark: SparkSession, tables_dir: str,
                   mode: str = "errorifexists") -> DataFrame:
     """Occurrences of each keyword, ignoring case and non-letters inside words."""
     out = output or scratch_path(spark, "keyword_count")
-    counts = keyword_counts(prose(spark, tables_dir), keywords)
+    counts = written(keyword_counts(prose(spark, tables_dir), keywords), "word-counts")
     text.sink_hash_shards(counts, "word", text.render("word", "cnt", sep="\t"), out, 2, mode)
-    return text.read_key_value(spark, out, "word", "cnt", "bigint")
+    return counts
 
 
 def frequent_words(spark: SparkSession, tables_dir: str, min_count: int = 25,
                    output: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Lower-cased words seen at least ``min_count`` times."""
     out = output or scratch_path(spark, "frequent_words")
-    counts = frequent_word_counts(prose(spark, tables_dir), min_count)
+    counts = written(frequent_word_counts(prose(spark, tables_dir), min_count), "word-counts")
     text.sink_hash_shards(counts, "word", text.render("word", "cnt", sep="\t"), out, 2, mode)
-    return text.read_key_value(spark, out, "word", "cnt", "bigint")
+    return counts
 
 
 def distinct_word_count(spark: SparkSession, tables_dir: str, output: str | None = None,
                         mode: str = "errorifexists") -> DataFrame:
     """The vocabulary size as one ``label<TAB>cnt`` line."""
     out = output or scratch_path(spark, "distinct_word_count")
-    total = distinct_word_total(prose(spark, tables_dir))
+    total = written(distinct_word_total(prose(spark, tables_dir)), "word-total")
     text.write_lines(total, text.render("label", "cnt", sep="\t"), out, mode)
-    return text.read_key_value(spark, out, "label", "cnt", "bigint")
+    return total
 
 
 def word_count_avro(spark: SparkSession, tables_dir: str, output: str | None = None,
@@ -159,9 +161,9 @@ def word_count_punct(spark: SparkSession, tables_dir: str, output: str | None =
                      mode: str = "errorifexists") -> DataFrame:
     """Words split at spaces and punctuation, written as sorted ``word,cnt`` lines."""
     out = output or scratch_path(spark, "word_count_punct")
-    counts = punct_word_counts(prose(spark, tables_dir)).orderBy("word")
-    text.sink_delimited(counts, ["word", "cnt"], out, ",", mode)
-    return text.read_key_value(spark, out, "word", "cnt", "bigint", sep=",")
+    counts = written(punct_word_counts(prose(spark, tables_dir)), "word-counts")
+    text.sink_delimited(counts.orderBy("word"), ["word", "cnt"], out, ",", mode)
+    return counts
 
 
 def load_text_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,9 @@ WITH p AS (
          lower(regexp_extract(page, '^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$', 2)) AS host,
          regexp_replace(regexp_extract(page, '^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$', 3),
                         '/+$', '') AS path,
-         regexp_replace(regexp_replace(
+         array_to_string(list_filter(string_split(
              substring(regexp_extract(page, '^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$', 4), 2),
-             '(^|&)(utm_[^=&]*|fbclid|gclid)(=[^&]*)?', '', 'g'), '^&', '') AS params
+             '&'), lambda p: NOT regexp_full_match(p, '(utm_[^=]*|fbclid|gclid)(=.*)?')), '&') AS params
   FROM page_visits WHERE page IS NOT NULL
 ), c AS (
   SELECT page AS raw,

@@ -87,9 +87,9 @@ def top_pages_by_age(spark: SparkSession, tables_dir: str, lo: int = AGE_LO, hi:
     out = output or scratch_path(spark, "top_pages_by_age")
     listed = written(listings(users(spark, tables_dir), lo, hi), "user-listings")
     ranked = ranked_pages(page_visits_by_listing(visits(spark, tables_dir), listed), k)
+    ranked = written(ranked.select("rnk", "page", "cnt"), "ranked-pages")
     text.sink_delimited(ranked.orderBy("rnk"), ["page", "cnt"], out, ",", mode)
-    read_back = text.read_key_value(spark, out, "page", "cnt", "bigint", sep=",")
-    return top_k(read_back, [F.col("cnt").desc(), F.col("page").asc()], k).select("rnk", "page", "cnt")
+    return ranked
 
 
 def load_site_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,9 +123,9 @@ def page_visit_counts(spark: SparkSession, tables_dir: str, output: str | None =
                       mode: str = "errorifexists") -> DataFrame:
     """Logged views of every non-NULL page, written as ``page,cnt`` lines."""
     out = output or scratch_path(spark, "page_visit_counts")
-    counts = count_by_key(visits(spark, tables_dir), "page")
+    counts = written(count_by_key(visits(spark, tables_dir), "page"), "page-counts")
     text.sink_delimited(counts, ["page", "cnt"], out, ",", mode)
-    return text.read_key_value(spark, out, "page", "cnt", "bigint", sep=",")
+    return counts
 
 
 def top_pages_per_age(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
@@ -252,6 +252,6 @@ def top_pages_by_age_from_files(spark: SparkSession, users_path: str, visits_pat
     listed = written(listed, "user-listings")
     page_visits = scan_delimited(spark, visits_path, VISIT_FILE_SCHEMA, visits_sep)
     ranked = ranked_pages(page_visits_by_listing(page_visits, listed), k)
+    ranked = written(ranked.select("rnk", "page", "cnt"), "ranked-pages")
     text.sink_delimited(ranked.orderBy("rnk"), ["page", "cnt"], out, ",", mode)
-    read_back = text.read_key_value(spark, out, "page", "cnt", "bigint", sep=",")
-    return top_k(read_back, [F.col("cnt").desc(), F.col("page").asc()], k).select("rnk", "page", "cnt")
+    return ranked

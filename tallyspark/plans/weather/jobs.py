@@ -19,9 +19,10 @@ from tallyspark.operators.filters import readings_profile, with_observation_day
 from tallyspark.operators.sort import sort_by_schema, sort_secondary, top_k_per_group
 from tallyspark.operators.sketches import approx_quantile
 from tallyspark.session import scratch_path
+from tallyspark.operators.materialize import written
 from tallyspark.sources import avro, text
 from tallyspark.sources.tables import read_table
-from tallyspark.sources.weather import PARSED_COLUMNS, scan_weather
+from tallyspark.sources.weather import PARSED_COLUMNS, READING_SCHEMA, scan_weather
 
 # Avro record schema of distinct readings: field order and per-field sort order.
 WEATHER_RECORD_SCHEMA = {
@@ -105,7 +106,7 @@ def load_weather_readings(spark: SparkSession, tables_dir: str, output: str | No
     rejected = parsed.where(F.col("status") != "valid").select(
         "record_id", "line", F.col("status").alias("reason"))
     rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
-    written = spark.read.parquet(f"{out}/readings")
+    written = spark.read.schema(READING_SCHEMA).parquet(f"{out}/readings")
     return written.select("record_id", "station_id", "observed_at", F.col("year").cast("int"),
                           "tenths", "quality")
 
@@ -145,12 +146,10 @@ def yearly_mean_by_era(spark: SparkSession, tables_dir: str, bound: int = ERA_BO
     """Yearly means in ``bucket=N`` folders (0 before ``bound``, else ``1 % n``), latest first."""
     out = output or scratch_path(spark, "yearly_mean_by_era")
     means = yearly_means(readings(spark, tables_dir)).withColumn("bucket", text.range_bucket("year", bound, n))
+    means = written(means.select(F.col("bucket").cast("int"), "year", "mean_temp"), "yearly-means")
     text.sink_range_shards(means, "bucket", [F.col("year").desc()],
                            text.render("year", "mean_temp", sep="\t"), out, mode)
-    lines = spark.read.text(out)
-    head, tail = text.split_last("value", "\t")
-    return lines.select(F.col("bucket").cast("int"), head.cast("int").alias("year"),
-                        tail.cast("double").alias("mean_temp"))
+    return means
 
 
 def distinct_readings_avro(spark: SparkSession, tables_dir: str, output: str | None = None,

@@ -10,6 +10,9 @@ from tallyspark.functions import weather as W
 PARSED_COLUMNS = ("record_id", "station_id", "observed_at", "year", "tenths",
                   "quality", "has_sign", "line_len")
 
+# The table of valid readings, as written by the load jobs (partitioned by year).
+READING_SCHEMA = "record_id long, station_id string, observed_at timestamp_ntz, tenths int, quality string, year int"
+
 
 def scan_weather(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse every record of ``records`` (columns ``record_id``, ``line``).

@@ -46,7 +46,9 @@ def _newest_snapshot(spark: SparkSession, path: str, schema: str | None):
         if schema:
             reader = reader.schema(f"{schema}, {SNAPSHOT_COLUMN} BIGINT")
         snapshots = reader.parquet(snapshot_path(path))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None, -1
     newest = snapshots.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
     if newest is None:

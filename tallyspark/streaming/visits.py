@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.time import event_time, hour_start, wall_clock
+from tallyspark.functions.time import hour_start
 from tallyspark.operators.sort import top_k
 from tallyspark.plans.visits.jobs import AGE_LO, AGE_HI, TOP_K, listings, page_visits_by_listing, users
 from tallyspark.session import scratch_path
@@ -14,7 +14,7 @@ from tallyspark.streaming import changelog, runner
 
 PAGE_COUNTS_SCHEMA = "page STRING, cnt BIGINT"
 HOUR_DELTA_SCHEMA = "window_start TIMESTAMP_NTZ, n BIGINT"
-WINDOW_TOP_SCHEMA = "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, rnk INT, page STRING, views BIGINT"
+PAGE_HOURS_SCHEMA = "window_start TIMESTAMP_NTZ, page STRING, views BIGINT, latest TIMESTAMP_NTZ"
 VISIT_COLUMNS = ("visit_id", "user_name", "page", "visited_at")
 
 
@@ -115,34 +115,35 @@ def visits_stream_hourly_counts(spark: SparkSession, tables_dir: str, output: st
     return hourly_counts_result(spark, out)
 
 
-def _top_pages_per_window(k: int):
-    def rank(df: DataFrame) -> DataFrame:
-        return changelog.ranked(df, ["window_start"], [F.col("views").desc(), F.col("page").asc()], k)
-    return rank
-
-
-def start_windowed_top_pages_stream(spark, tables_dir, output, k=TOP_K, delay: str = "1 hour",
-                                    available_now=True, max_files_per_trigger=None):
-    """Views per (hour window, page), each window emitted once the watermark on
-    visit time (latest visit minus ``delay``) passes its end; copies of a visit
-    within the watermark count once."""
-    source = (_visits(spark, tables_dir, max_files_per_trigger)
-              .where(F.col("page").isNotNull())
-              .withColumn("event_at", event_time(spark, "visited_at"))
-              .withWatermark("event_at", delay)
-              .dropDuplicatesWithinWatermark(["visit_id"]))
-    counts = source.groupBy(F.window("event_at", "1 hour"), "page").agg(F.count(F.lit(1)).alias("views"))
-    rows = counts.select(wall_clock(spark, "window.start").alias("window_start"),
-                         wall_clock(spark, "window.end").alias("window_end"), "page", "views")
-    return runner.start(rows, f"{output}/checkpoint", "append",
-                        foreach_batch=changelog.batch_writer(f"{output}/top", _top_pages_per_window(k)),
+def _pages_per_hour(df: DataFrame) -> DataFrame:
+    return df.groupBy("window_start", "page").agg(F.count(F.lit(1)).alias("views"),
+                                                  F.max("visited_at").alias("latest"))
+
+
+def start_windowed_top_pages_stream(spark, tables_dir, output, available_now=True, max_files_per_trigger=None):
+    """Write each batch's views per (hour, page), copies of a visit counted once; no visit is ever too late."""
+    source = (_visits(spark, tables_dir, max_files_per_trigger).where(F.col("page").isNotNull())
+              .dropDuplicates(["visit_id"]).select(_hour(), "page", "visited_at"))
+    return runner.start(source, f"{output}/checkpoint", "append",
+                        foreach_batch=changelog.batch_writer(f"{output}/views", _pages_per_hour),
                         available_now=available_now)
 
 
+def windowed_top_pages_result(spark: SparkSession, output: str, k: int = TOP_K, delay: str = "1 hour") -> DataFrame:
+    """Top pages of closed hours: those over for ``delay`` at the latest visit seen."""
+    parts = changelog.all_rows(spark, f"{output}/views", PAGE_HOURS_SCHEMA)
+    seen = parts.agg((F.max("latest") - F.expr(f"INTERVAL '{delay}'")).alias("watermark"))
+    end = (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).cast("timestamp_ntz")
+    hours = parts.groupBy("window_start", "page").agg(F.sum("views").alias("views")).withColumn("window_end", end)
+    closed = hours.join(F.broadcast(seen), F.col("window_end") <= F.col("watermark"))
+    return (changelog.ranked(closed, ["window_start"], [F.col("views").desc(), F.col("page").asc()], k)
+            .select("window_start", "window_end", "rnk", "page", "views"))
+
+
 def visits_stream_windowed_top_pages(spark: SparkSession, tables_dir: str, output: str | None = None,
                                      k: int = TOP_K, delay: str = "1 hour",
                                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """(window_start, window_end, rnk, page, views): top pages of every closed hourly window."""
+    """(window_start, window_end, rnk, page, views): top pages of every closed hour. A late visit corrects its hour."""
     out = output or scratch_path(spark, "visits_stream_windowed_top_pages")
-    _run(start_windowed_top_pages_stream(spark, tables_dir, out, k, delay, True, max_files_per_trigger))
-    return changelog.all_rows(spark, f"{out}/top", WINDOW_TOP_SCHEMA)
+    _run(start_windowed_top_pages_stream(spark, tables_dir, out, True, max_files_per_trigger))
+    return windowed_top_pages_result(spark, out, k, delay)

@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyspark.functions.time import EPOCH_SHIFT_DAYS, event_time
 from tallyspark.functions.weather import scale_tenths
 from tallyspark.operators.filters import readings_profile, with_observation_day
 from tallyspark.session import scratch_path
 from tallyspark.sources.tables import read_table_stream
-from tallyspark.sources.weather import scan_weather
+from tallyspark.sources.weather import READING_SCHEMA, scan_weather
 from tallyspark.streaming import changelog, runner
 
 SUMS_SCHEMA = "year INT, total BIGINT, n BIGINT"
 BEST_SCHEMA = "year INT, neg_tenths INT, station_id STRING"
 STATUS_SCHEMA = "status STRING, n BIGINT"
-DAILY_MAX_SCHEMA = "station_id STRING, day DATE, max_tenths INT, n BIGINT"
+DAILY_PARTS_SCHEMA = "station_id STRING, day DATE, max_tenths INT, n BIGINT, latest TIMESTAMP_NTZ"
 READING_COLUMNS = ("record_id", "station_id", "observed_at", "year", "tenths", "quality")
 
 
@@ -110,34 +109,43 @@ def weather_stream_load(spark: SparkSession, tables_dir: str, output: str | None
     """Ingest arriving lines into the reading table and the quarantine; return the readings."""
     out = output or scratch_path(spark, "weather_stream_load")
     _run(out, *start_load_streams(spark, tables_dir, out, True, max_files_per_trigger))
-    written = spark.read.parquet(f"{out}/readings")
+    written = spark.read.schema(READING_SCHEMA).parquet(f"{out}/readings")
     return written.select("record_id", "station_id", "observed_at", F.col("year").cast("int"), "tenths", "quality")
 
 
-def start_daily_max_stream(spark, tables_dir, output, delay: str = "7 days", available_now=True,
-                           max_files_per_trigger=None):
-    """Per station and observation day, the highest valid reading, emitted once the
-    event-time watermark (latest observation time minus ``delay``) passes the day.
+def _daily_parts(df: DataFrame) -> DataFrame:
+    """Per station and day of one batch: highest reading, readings, and the latest time seen.
 
-    Observations go back to the start of the last century, so event time is taken on
-    an axis moved forward by ``EPOCH_SHIFT_DAYS``; see ``functions.time``.
+    A time after the line's arrival cannot be right and moves nothing: it counts as the arrival.
     """
-    valid = readings_profile(_readings(spark, tables_dir, max_files_per_trigger), "valid_any_year")
-    timed = (with_observation_day(valid)
-                  .where(F.col("observed_at").isNotNull())
-                  .withColumn("event_at", event_time(spark, "observed_at", EPOCH_SHIFT_DAYS))
-                  .withWatermark("event_at", delay))
-    daily = timed.groupBy("station_id", "day", F.window("event_at", "1 day")).agg(
-        F.max("tenths").alias("max_tenths"), F.count(F.lit(1)).alias("n"))
-    rows = daily.select("station_id", "day", "max_tenths", "n")
-    return runner.start(rows, f"{output}/checkpoint", "append",
-                        foreach_batch=changelog.batch_writer(f"{output}/days"), available_now=available_now)
+    return df.groupBy("station_id", "day").agg(
+        F.max("tenths").alias("max_tenths"), F.count(F.lit(1)).alias("n"),
+        F.max(F.least("observed_at", "received_at")).alias("latest"))
+
+
+def start_daily_max_stream(spark, tables_dir, output, available_now=True, max_files_per_trigger=None):
+    """Write each batch's part of every station-day it touches; no reading is ever too late."""
+    valid = readings_profile(_readings(spark, tables_dir, max_files_per_trigger, keep=("received_at",)),
+                             "valid_any_year")
+    timed = with_observation_day(valid).where(F.col("observed_at").isNotNull())
+    return runner.start(timed.select("station_id", "day", "tenths", "observed_at", "received_at"),
+                        f"{output}/checkpoint", "append",
+                        foreach_batch=changelog.batch_writer(f"{output}/days", _daily_parts),
+                        available_now=available_now)
+
+
+def daily_max_result(spark: SparkSession, output: str, delay: str = "7 days") -> DataFrame:
+    """(station_id, day, max_tenths, n) of closed days: those over for ``delay`` at the latest time seen."""
+    parts = changelog.all_rows(spark, f"{output}/days", DAILY_PARTS_SCHEMA)
+    seen = parts.agg((F.max("latest") - F.expr(f"INTERVAL '{delay}'")).alias("watermark"))
+    days = parts.groupBy("station_id", "day").agg(F.max("max_tenths").alias("max_tenths"), F.sum("n").alias("n"))
+    return (days.join(F.broadcast(seen), F.date_add("day", 1).cast("timestamp_ntz") <= F.col("watermark"))
+            .drop("watermark"))
 
 
 def weather_stream_daily_max(spark: SparkSession, tables_dir: str, output: str | None = None,
                              delay: str = "7 days", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Closed station-days: (station_id, day, max_tenths, n). Readings arriving after
-    their day was closed by the watermark are not counted."""
+    """Closed station-days: (station_id, day, max_tenths, n). A late reading corrects its day."""
     out = output or scratch_path(spark, "weather_stream_daily_max")
-    _run(out, start_daily_max_stream(spark, tables_dir, out, delay, True, max_files_per_trigger))
-    return changelog.all_rows(spark, f"{out}/days", DAILY_MAX_SCHEMA)
+    _run(out, start_daily_max_stream(spark, tables_dir, out, True, max_files_per_trigger))
+    return daily_max_result(spark, out, delay)
