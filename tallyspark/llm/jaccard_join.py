@@ -217,6 +217,7 @@ def _links_of_large_regions(members: DataFrame, words: int, percent: int) -> Dat
     Pivots meet every other document of their region, which is spread over many tasks.
     Documents already linked into the region's largest component need no turn as a pivot.
     """
+    columns = ("region", "part", "node", "text")
     found, todo = None, members.select("region", "node")
     while True:
         todo = written(todo, "pivots-to-come")
@@ -226,8 +227,9 @@ def _links_of_large_regions(members: DataFrame, words: int, percent: int) -> Dat
         now = written(ranked.where(F.col("turn") <= _PIVOTS_PER_ROUND), "pivots")
         pivots = (members.join(now.select("region", "node"), ["region", "node"])
                   .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
-        links = (members.select("region", "part", "node", "text").groupBy("region", "part")
-                 .cogroup(pivots.select("region", "part", "node", "text").groupBy("region", "part"))
+        # Both sides come from one table; new aliases keep their columns apart.
+        pivots = pivots.select(*[F.col(c).alias(c) for c in columns])
+        links = (members.select(*columns).groupBy("region", "part").cogroup(pivots.groupBy("region", "part"))
                  .applyInPandas(_linked_to_pivots(words, percent), "a long, b long"))
         found = written(links if found is None else found.unionByName(links), "large-region-links")
         joined = (members.select("region", "node").join(components(found), "node", "left")
