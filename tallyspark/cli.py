@@ -24,12 +24,12 @@ MODULES = (text_jobs, visit_jobs, weather_jobs, text_stream, visit_stream, weath
 
 
 def find_job(name: str):
-    """The public job function ``name``: first parameters ``spark`` and ``tables_dir``."""
+    """The public job function ``name``: first parameters ``spark`` and its input folder."""
     for module in MODULES:
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_"):
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            if params[:2] in (["spark", "tables_dir"], ["spark", "folder"]):
                 return fn
     raise SystemExit(f"no job named {name!r}")
 
@@ -37,7 +37,7 @@ def find_job(name: str):
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one tallyspark job.")
     parser.add_argument("job")
-    parser.add_argument("tables_dir", help="folder holding <table>.parquet inputs")
+    parser.add_argument("tables_dir", help="folder holding <table>.parquet inputs, or text files for jobs over files")
     parser.add_argument("--output", help="where the job writes its output; a job without files of its own "
                                          "writes its result as Parquet")
     parser.add_argument("--mode", choices=("overwrite", "errorifexists"), help="write mode of text and Avro sinks")

@@ -141,7 +141,7 @@ def reading_status(record) -> Column:
 
 
 def signed_tenths(record) -> Column:
-    """Signed value of field 87-92 for a record whose status is 'valid'."""
+    """Signed value of field 87-92 for a record whose status is not 'malformed'."""
     return slice_field(_col(record), 87, 92).try_cast("int")
 
 

@@ -52,12 +52,16 @@ def argmax_by_key(df: DataFrame, key: str, value: str, arg: str,
                   largest: bool = True) -> DataFrame:
     """Per key, the largest (or smallest) ``value`` and the smallest ``arg`` holding it.
 
-    One aggregate over the struct ``(+-value, arg)``: struct ordering compares
-    field by field, so ties on the value go to the smaller ``arg`` in byte order.
+    The best value per (key, arg) comes first: a number fits a hash aggregate, so
+    tasks sort nothing before the shuffle. Only those few rows are then compared as
+    structs ``(+-value, arg)``, where ties on the value go to the smaller ``arg`` in
+    byte order.
     """
-    ordered = -F.col(value) if largest else F.col(value)
-    best = F.min(F.struct(ordered.alias("v"), F.col(arg).alias("a"))).alias("_best")
-    out = df.where(F.col(value).isNotNull() & F.col(arg).isNotNull()).groupBy(key).agg(best)
+    extreme = F.max(value) if largest else F.min(value)
+    per_arg = (df.where(F.col(value).isNotNull() & F.col(arg).isNotNull())
+                 .groupBy(key, F.col(arg).alias("_arg")).agg(extreme.alias("_value")))
+    ordered = -F.col("_value") if largest else F.col("_value")
+    out = per_arg.groupBy(key).agg(F.min(F.struct(ordered.alias("v"), F.col("_arg").alias("a"))).alias("_best"))
     picked = -F.col("_best.v") if largest else F.col("_best.v")
     return out.select(key, picked.alias(value_name), F.col("_best.a").alias(arg_name or arg))
 

@@ -10,7 +10,7 @@ stay exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.operators.materialize import written
@@ -63,30 +63,35 @@ def keep_first_per_key(df: DataFrame, key: str, order: list) -> DataFrame:
     """Each ``key`` once: the row that is smallest under the ``order`` columns.
 
     ``order`` lists column expressions compared left to right; the remaining
-    columns are taken from the same row.
+    columns are taken from the same row. Only rows of a repeated key are shuffled
+    and compared; the others pass straight through.
     """
     rest = [c for c in df.columns if c != key]
+    repeated = computed_once(df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+                               .where(F.col("_n") > 1).select("_key"))
+    same_key = F.col(key).eqNullSafe(F.col("_key"))
     ordered = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
                        *[F.col(c).alias(c) for c in rest])
-    return (df.groupBy(key).agg(F.min(ordered).alias("_best"))
+    kept = (df.join(repeated, same_key, "left_semi").groupBy(key).agg(F.min(ordered).alias("_best"))
               .select(key, *[F.col(f"_best.{c}").alias(c) for c in rest]))
+    return df.join(repeated, same_key, "left_anti").select(key, *rest).unionByName(kept)
 
 
-def count_distinct_text(df: DataFrame, group: str, text: str, name: str = "distinct") -> DataFrame:
-    """(group, name): exact number of distinct ``text`` values per group.
+def count_distinct_text(df: DataFrame, group: str, text: str, name: str = "distinct", *aggs: Column) -> DataFrame:
+    """(group, aggs..., name): exact number of distinct ``text`` values per group.
 
-    A (group, hash) pair seen once is one distinct text without looking at the
-    text; only pairs seen more than once have their texts compared exactly.
+    It is the group's rows less the surplus copies among them. Only (group, hash)
+    pairs seen more than once can hold copies; they alone are written, and only
+    their texts are compared exactly. ``aggs`` are further aggregates of the group.
     """
-    hashed = with_text_hash(df, text).select(group, text, TEXT_HASH)
-    per_hash = computed_once(hashed.groupBy(group, TEXT_HASH).agg(F.count(F.lit(1)).alias("_n")))
-    singles = (per_hash.where(F.col("_n") == 1).groupBy(group)
-                       .agg(F.count(F.lit(1)).alias("_singles")))
-    # Written on its own so the join sees the size of the repeats, not of every pair.
-    repeated = computed_once(per_hash.where(F.col("_n") > 1).select(group, TEXT_HASH))
-    exact = (hashed.join(repeated, [group, TEXT_HASH], "left_semi")
-                   .select(group, text).distinct()
-                   .groupBy(group).agg(F.count(F.lit(1)).alias("_repeated")))
-    both = singles.join(exact, group, "full_outer")
-    return both.select(group, (F.coalesce("_singles", F.lit(0)) + F.coalesce("_repeated", F.lit(0)))
-                       .cast("bigint").alias(name))
+    hashed = with_text_hash(df, text)
+    repeated = computed_once(hashed.groupBy(F.col(group).alias("_group"), F.col(TEXT_HASH).alias("_hash"))
+                                   .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
+    same = F.col(group).eqNullSafe(F.col("_group")) & (F.col(TEXT_HASH) == F.col("_hash"))
+    surplus = (hashed.join(repeated, same, "left_semi").groupBy(F.col(group).alias("_group"), text)
+                     .agg((F.count(F.lit(1)) - 1).alias("_more"))
+                     .groupBy("_group").agg(F.sum("_more").alias("_surplus")))
+    totals = df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"), *aggs)
+    counted = (F.col("_rows") - F.coalesce("_surplus", F.lit(0))).cast("bigint").alias(name)
+    return (totals.join(surplus, F.col(group).eqNullSafe(F.col("_group")), "left")
+                  .select(*[c for c in totals.columns if c != "_rows"], counted))

@@ -16,8 +16,10 @@ HLL_LG_K = 14
 KLL_K = 2000
 # Frequent-items sketch capacity: errors stay within about 3.5 / capacity of the total.
 TOP_K_CAPACITY = 8192
-# Item-hash groups whose sketches are merged in parallel before the final merge.
+# Groups whose sketches are merged in parallel before the final merge.
 TOP_K_GROUPS = 64
+# Tasks that share the merging of one key's sketches.
+MERGE_SALTS = 64
 
 
 def _sketch_input(col: str) -> Column:
@@ -37,10 +39,29 @@ def distinct_sketch(col: str, lg_k: int = HLL_LG_K) -> Column:
     return F.hll_sketch_agg(_sketch_input(col), lg_k)
 
 
-def approx_quantile(col: str, q: float, k: int = KLL_K) -> Column:
-    """A value whose rank is within the KLL error of ``q`` times the group size."""
-    return F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint(F.col(col).cast("bigint"), F.lit(k)),
-                                            F.lit(q))
+def _by_task(df: DataFrame) -> DataFrame:
+    """``df`` with ``_salt``, one value for all rows of an input task.
+
+    A task builds one sketch per key, and the sketches of a hot key are first merged
+    per salt by many tasks, not all by one.
+    """
+    return df.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(MERGE_SALTS)))
+
+
+def approx_distinct_by_key(df: DataFrame, key: str, col: str, name: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """(key, name): estimated number of distinct non-NULL ``col`` values per key."""
+    parts = _by_task(df).groupBy(key, "_salt").agg(distinct_sketch(col, lg_k).alias("_sketch"))
+    return parts.groupBy(key).agg(F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias(name))
+
+
+def approx_quantile_by_key(df: DataFrame, key: str, col: str, q: float, name: str, count: str,
+                           k: int = KLL_K) -> DataFrame:
+    """(key, name, count): a value whose rank is within the KLL error of ``q`` times the rows, and the rows."""
+    parts = _by_task(df).groupBy(key, "_salt").agg(
+        F.kll_sketch_agg_bigint(F.col(col).cast("bigint"), F.lit(k)).alias("_sketch"), F.count(F.lit(1)).alias("_n"))
+    merged = F.kll_merge_agg_bigint(F.col("_sketch"), F.lit(k))
+    return parts.groupBy(key).agg(F.kll_sketch_get_quantile_bigint(merged, F.lit(q)).alias(name),
+                                  F.sum("_n").alias(count))
 
 
 def approx_top_items(col: str, k: int, capacity: int = TOP_K_CAPACITY) -> Column:
@@ -56,16 +77,13 @@ def approx_top_items_table(df: DataFrame, col: str, k: int, item: str = "item",
                            capacity: int = TOP_K_CAPACITY, groups: int = TOP_K_GROUPS) -> DataFrame:
     """(item, est_cnt) for the ``k`` most frequent non-NULL values of ``col``.
 
-    Sketches are built per task and per item-hash group, merged per group in
-    parallel (each item's occurrences stay in one group), and the ``groups``
-    merged sketches are combined once, so no single task merges one sketch per
-    input split. Memory per sketch is bounded by ``capacity``.
+    Every input task builds one sketch; sketches are merged in three levels, so no
+    task merges one per input split. Memory per sketch is bounded by ``capacity``.
     """
-    c = F.col(col)
-    grouped = (df.where(c.isNotNull())
-                 .groupBy(F.pmod(F.xxhash64(c), F.lit(groups)).alias("_group"))
-                 .agg(F.expr(f"approx_top_k_accumulate(`{col}`, {int(capacity)})").alias("_sketch")))
-    merged = grouped.agg(F.expr(f"approx_top_k_combine(_sketch, {int(capacity)})").alias("_sketch"))
+    combined = F.expr(f"approx_top_k_combine(_sketch, {int(capacity)})").alias("_sketch")
+    salted = df.where(F.col(col).isNotNull()).withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(groups * groups)))
+    merged = (salted.groupBy("_salt").agg(F.expr(f"approx_top_k_accumulate(`{col}`, {int(capacity)})").alias("_sketch"))
+                    .groupBy(F.pmod("_salt", F.lit(groups)).alias("_salt")).agg(combined).agg(combined))
     # Over no rows there is no sketch to estimate from.
     merged = merged.where(F.col("_sketch").isNotNull())
     top = merged.select(F.explode(F.expr(f"approx_top_k_estimate(_sketch, {int(k)})")).alias("_t"))

@@ -105,8 +105,19 @@ def word_count(spark: SparkSession, tables_dir: str, output: str | None = None,
     Writes ``word<TAB>cnt`` lines in one total order by word; ``mode='overwrite'``
     replaces existing output, the default fails if ``output`` exists.
     """
+    return _write_word_counts(prose(spark, tables_dir), output, mode)
+
+
+def word_count_of_files(spark: SparkSession, folder: str, output: str | None = None,
+                        mode: str = "errorifexists") -> DataFrame:
+    """The word counts of every text file under a folder."""
+    return _write_word_counts(text.scan_text(spark, folder), output, mode)
+
+
+def _write_word_counts(lines: DataFrame, output: str | None, mode: str) -> DataFrame:
+    spark = lines.sparkSession
     out = output or scratch_path(spark, "word_count")
-    counts = written(word_counts(prose(spark, tables_dir)), "word-counts")
+    counts = written(word_counts(lines), "word-counts")
     text.sink_key_value(counts, "word", "cnt", out, mode)
     return counts
 

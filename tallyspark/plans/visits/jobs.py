@@ -23,7 +23,7 @@ from tallyspark.operators.dedupe import keep_first_per_key
 from tallyspark.operators.filters import filter_range
 from tallyspark.operators.join import join_inner
 from tallyspark.operators.materialize import written
-from tallyspark.operators.sketches import approx_distinct, approx_top_items_table
+from tallyspark.operators.sketches import approx_distinct_by_key, approx_top_items_table
 from tallyspark.operators.sort import top_k, top_k_per_group
 from tallyspark.session import scratch_path
 from tallyspark.sources import text
@@ -208,7 +208,7 @@ def visits_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_visitors_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(page, approx_visitors) from per-page HLL sketches."""
     logged = visits(spark, tables_dir).where(F.col("page").isNotNull())
-    return logged.groupBy("page").agg(approx_distinct("user_name").alias("approx_visitors"))
+    return approx_distinct_by_key(logged, "page", "user_name", "approx_visitors")
 
 
 def approx_top_pages(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:

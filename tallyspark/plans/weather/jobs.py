@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.weather import MONTH_PATTERN, parse_day, record_text, scale_tenths, slice_field
 from tallyspark.operators.aggregate import argmax_by_key, distinct_rows, mean_by_key, mean_truncated
-from tallyspark.operators.dedupe import (TEXT_HASH, computed_once, keep_first_per_text, repeated_groups,
-                                         with_text_hash)
+from tallyspark.operators.dedupe import count_distinct_text, keep_first_per_text, repeated_groups
 from tallyspark.operators.filters import readings_profile, with_observation_day
 from tallyspark.operators.sort import sort_by_schema, sort_secondary, top_k_per_group
-from tallyspark.operators.sketches import approx_quantile
+from tallyspark.operators.sketches import approx_quantile_by_key
 from tallyspark.session import scratch_path
 from tallyspark.operators.materialize import written
 from tallyspark.sources import avro, text
@@ -26,7 +25,7 @@ from tallyspark.sources.weather import PARSED_COLUMNS, READING_SCHEMA, scan_weat
 
 # Avro record schema of distinct readings: field order and per-field sort order.
 WEATHER_RECORD_SCHEMA = {
-    "type": "record", "name": "WeatherRecord", "doc": "A weather reading.",
+    "type": "record", "name": "WeatherRecord",
     "fields": [
         {"name": "stationId", "type": "string", "order": "ascending"},
         {"name": "temperature", "type": "int", "order": "descending"},
@@ -126,8 +125,19 @@ def yearly_mean_truncated(spark: SparkSession, tables_dir: str, output: str | No
 def yearly_mean(spark: SparkSession, tables_dir: str, output: str | None = None,
                 mode: str = "errorifexists") -> DataFrame:
     """Mean temperature per year over present readings, written sorted by year."""
+    return _write_yearly_means(readings(spark, tables_dir), output, mode)
+
+
+def yearly_mean_of_files(spark: SparkSession, folder: str, output: str | None = None,
+                         mode: str = "errorifexists") -> DataFrame:
+    """The yearly means of every fixed-width text file under a folder."""
+    return _write_yearly_means(scan_weather(text.scan_text(spark, folder)), output, mode)
+
+
+def _write_yearly_means(parsed: DataFrame, output: str | None, mode: str) -> DataFrame:
+    spark = parsed.sparkSession
     out = output or scratch_path(spark, "yearly_mean")
-    means = yearly_means(readings(spark, tables_dir)).orderBy("year")
+    means = yearly_means(parsed).orderBy("year")
     text.write_lines(means, text.render("year", "mean_temp", sep="\t"), out, mode)
     return _read_means(spark, out)
 
@@ -153,23 +163,32 @@ def yearly_mean_by_era(spark: SparkSession, tables_dir: str, bound: int = ERA_BO
 
 
 def distinct_readings_avro(spark: SparkSession, tables_dir: str, output: str | None = None,
-                           mode: str = "errorifexists") -> DataFrame:
-    """Distinct valid (station, whole degrees, year) as Avro in the schema's sort order."""
+                           mode: str = "errorifexists", schema: str | dict = WEATHER_RECORD_SCHEMA,
+                           keep_missing: bool = False) -> DataFrame:
+    """Distinct valid (station, whole degrees, year) as Avro in the schema's sort order.
+
+    ``schema`` is an Avro record schema (JSON text or a dict) over the fields stationId,
+    temperature and year, in any order and with any sort orders. ``keep_missing`` also
+    keeps readings of good quality whose temperature is the missing marker (as 999).
+    """
     out = output or scratch_path(spark, "distinct_readings_avro")
-    valid = readings_profile(readings(spark, tables_dir), "valid")
+    valid = readings_profile(readings(spark, tables_dir), "valid_or_missing" if keep_missing else "valid")
     rows = distinct_rows(valid.select(F.col("station_id").alias("stationId"),
                                       scale_tenths("tenths", "truncate").alias("temperature"),
                                       "year"))
-    avro.sink_avro_records(sort_by_schema(rows, WEATHER_RECORD_SCHEMA), WEATHER_RECORD_SCHEMA, out, mode)
+    avro.sink_avro_records(sort_by_schema(rows, schema), schema, out, mode)
     return avro.read_avro(spark, out)
 
 
 def yearly_max_station(spark: SparkSession, tables_dir: str, output: str | None = None,
-                       mode: str = "errorifexists") -> DataFrame:
-    """Each year's highest valid temperature and its station, as Avro sorted by year."""
+                       mode: str = "errorifexists", schema: str | dict = YEAR_MAX_TEMP_STATION_SCHEMA) -> DataFrame:
+    """Each year's highest valid temperature and its station, as Avro sorted by year.
+
+    ``schema`` is an Avro record schema over the fields year, maxTemp and stationId.
+    """
     out = output or scratch_path(spark, "yearly_max_station")
     best = yearly_extreme_station(readings(spark, tables_dir), largest=True).orderBy("year")
-    avro.sink_avro_records(best, YEAR_MAX_TEMP_STATION_SCHEMA, out, mode)
+    avro.sink_avro_records(best, schema, out, mode)
     return avro.read_avro(spark, out)
 
 
@@ -269,40 +288,23 @@ def yearly_temperature_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_yearly_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(year, median_tenths, n): median from a mergeable quantile sketch, exact count."""
     present = readings_profile(readings(spark, tables_dir), "present")
-    return present.groupBy("year").agg(approx_quantile("tenths", 0.5).cast("int").alias("median_tenths"),
-                                       F.count(F.lit(1)).alias("n"))
+    medians = approx_quantile_by_key(present, "year", "tenths", 0.5, "median_tenths", "n")
+    return medians.withColumn("median_tenths", F.col("median_tenths").cast("int"))
 
 
 def source_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source file: rows, distinct record texts, valid rows and arrival span.
 
-    One aggregate per (file, text hash), computed once, carries every figure: a
-    hash seen once in a file is one distinct text, and only hashes seen more
-    than once have their texts compared exactly, so record texts are shuffled
-    only for possible repeats.
+    Record texts are shuffled only for possible repeats within a file.
     """
-    parsed = with_text_hash(readings(spark, tables_dir, keep=("source_file", "received_at")), "record")
-    per_hash = computed_once(parsed.groupBy("source_file", TEXT_HASH).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.when(F.col("status") == "valid", 1).otherwise(0)).alias("_valid"),
-        F.min("received_at").alias("_first"),
-        F.max("received_at").alias("_last")))
-    stats = per_hash.groupBy("source_file").agg(
-        F.sum("_n").cast("bigint").alias("rows"),
-        F.sum(F.when(F.col("_n") == 1, 1).otherwise(0)).cast("bigint").alias("_singles"),
-        F.sum("_valid").cast("bigint").alias("valid"),
-        F.min("_first").alias("first_received_at"),
-        F.max("_last").alias("last_received_at"))
-    # Written on its own so the join sees the size of the repeats, not of every pair.
-    repeated = computed_once(per_hash.where(F.col("_n") > 1).select("source_file", TEXT_HASH))
-    repeated_texts = (parsed.join(repeated, ["source_file", TEXT_HASH], "left_semi")
-                            .select("source_file", "record").distinct()
-                            .groupBy("source_file").agg(F.count(F.lit(1)).alias("_repeated")))
-    profile = stats.join(repeated_texts, "source_file", "left")
-    return profile.select(
-        "source_file", "rows",
-        (F.col("_singles") + F.coalesce("_repeated", F.lit(0))).cast("bigint").alias("distinct_records"),
-        "valid", "first_received_at", "last_received_at")
+    parsed = readings(spark, tables_dir, keep=("source_file", "received_at"))
+    profile = count_distinct_text(
+        parsed, "source_file", "record", "distinct_records",
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("status") == "valid", 1)).alias("valid"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"))
+    return profile.select("source_file", "rows", "distinct_records", "valid", "first_received_at", "last_received_at")
 
 
 def station_daily_max(spark: SparkSession, tables_dir: str) -> DataFrame:

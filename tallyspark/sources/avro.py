@@ -42,6 +42,13 @@ def avro_format(spark: SparkSession) -> str:
     return _resolved[key]
 
 
+def _spark_type(avro_type: str | dict | list) -> str:
+    """Spark's name of a primitive Avro type; a nullable one is a union with "null"."""
+    if isinstance(avro_type, list):
+        (avro_type,) = [t for t in avro_type if t != "null"]
+    return _SPARK_TYPES[avro_type["type"] if isinstance(avro_type, dict) else avro_type]
+
+
 def conform_to_schema(df: DataFrame, avro_schema: str | dict) -> DataFrame:
     """Select the schema's fields in order, cast to their Avro types.
 
@@ -49,7 +56,7 @@ def conform_to_schema(df: DataFrame, avro_schema: str | dict) -> DataFrame:
     are cast here; rows with a NULL in a required field are an error upstream.
     """
     schema = json.loads(avro_schema) if isinstance(avro_schema, str) else avro_schema
-    return df.select(*[F.col(f["name"]).cast(_SPARK_TYPES[f["type"]]).alias(f["name"])
+    return df.select(*[F.col(f["name"]).cast(_spark_type(f["type"])).alias(f["name"])
                        for f in schema["fields"]])
 
 

@@ -15,7 +15,7 @@ READING_SCHEMA = "record_id long, station_id string, observed_at timestamp_ntz,
 
 
 def scan_weather(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse every record of ``records`` (columns ``record_id``, ``line``).
+    """Parse every record of ``records`` (columns ``line`` and, where the source has it, ``record_id``).
 
     Adds, per row: ``station_id`` (``USAF-WBAN``, NULL if shorter than 15),
     ``observed_at`` (TIMESTAMP_NTZ or NULL), ``year`` (NULL unless four digits),
@@ -28,10 +28,11 @@ def scan_weather(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     job does not use and pushes the job's filters under it.
     """
     rec = W.record_text(F.col("line"))
-    staged = records.select("record_id", *keep, rec.alias("record"))
+    keep = (*(c for c in ("record_id",) if c in records.columns), *keep)
+    staged = records.select(*keep, rec.alias("record"))
     r = F.col("record")
     return staged.select(
-        "record_id", *keep, "record",
+        *keep, "record",
         W.station_id(r).alias("station_id"),
         W.parse_timestamp(r).alias("observed_at"),
         W.parse_year(r).alias("year"),
