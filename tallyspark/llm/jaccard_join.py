@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import components
@@ -34,6 +34,7 @@ _RELATED_BITS = _BITS * 3 // 4
 # Shingles of the regions one task joins in memory; larger regions are compared in blocks.
 REGION_SHINGLES = 4_000_000
 _PIVOTS_PER_ROUND = 256
+_LEADERS_PER_ROUND = 1024
 _SMALL_CELL = 16
 
 
@@ -99,33 +100,41 @@ def _described(words: int):
     return rows
 
 
-def _related(left: str, right: str) -> Column:
-    differing = sum((F.bit_count(F.col(f"{left}.b{k}").bitwiseXOR(F.col(f"{right}.b{k}"))) for k in range(4)), F.lit(0))
+def _related(left: Column, right: Column) -> Column:
+    differing = sum((F.bit_count(left[f"b{k}"].bitwiseXOR(right[f"b{k}"])) for k in range(4)), F.lit(0))
     return differing <= _BITS - _RELATED_BITS
 
 
 def related_pairs(described: DataFrame) -> DataFrame:
-    """(a, b): pairs of related sets that join all sets related through a common band.
+    """(a, b): pairs of related sets that join the sets related through a common band.
 
-    In every band's cell the members are compared with one of them, not with each other.
-    Members unrelated to it choose the next one, until none is left over.
+    In every band's cell the members are compared with a leader, not with each other.
+    Members unrelated to it choose more leaders, until none is left over. Each round
+    takes four times as many, so cells of many unrelated sets are done in few rounds.
     """
     bits = F.struct("node", "b0", "b1", "b2", "b3")
     rows = described.select(F.explode("bands").alias("cell"), bits.alias("set"))
     shared = rows.groupBy("cell").agg(F.min("set.node").alias("low"), F.max("set.node").alias("high")).where("low < high")
     members = written(rows.join(shared.select("cell"), "cell").distinct().withColumn("met", F.lit(False)), "cells")
-    found = None
+    found, count = None, 1
     while True:
-        leaders = members.where("NOT met").groupBy("cell").agg(F.min("set").alias("leader"))
-        compared = written(members.join(leaders, "cell").where("set.node <> leader.node")
-                           .withColumn("related", _related("set", "leader")), "compared")
-        pairs = compared.where("related").select(F.col("set.node").alias("a"), F.col("leader.node").alias("b")).distinct()
+        turn = F.row_number().over(Window.partitionBy("cell").orderBy("set"))
+        leaders = (members.where("NOT met").select("cell", "set", turn.alias("turn")).where(F.col("turn") <= count)
+                   .groupBy("cell").agg(F.collect_list("set").alias("leaders")))
+        node = F.col("set.node")
+        compared = written(members.join(leaders, "cell").select(
+            "cell", "set", "met", F.exists("leaders", lambda one: one["node"] == node).alias("leads"),
+            F.transform(F.filter("leaders", lambda one: (one["node"] != node) & _related(F.col("set"), one)),
+                        lambda one: one["node"]).alias("related")), "compared")
+        pairs = compared.select(node.alias("a"), F.explode("related").alias("b")).distinct()
         found = pairs if found is None else found.unionByName(pairs)
-        left = compared.select("cell", "set", (F.col("met") | F.col("related")).alias("met"))
+        # Leaders are done: each has met every set of its cell.
+        left = compared.where("NOT leads").select("cell", "set", (F.col("met") | (F.size("related") > 0)).alias("met"))
         still = left.where("NOT met").select("cell").distinct()
         members = written(left.join(still, "cell"), "cells")
         if not members.head(1):
             return written(found.distinct(), "related-pairs")
+        count = min(4 * count, _LEADERS_PER_ROUND)
 
 
 class _Links:
