@@ -224,10 +224,11 @@ def _links_of_large_regions(members: DataFrame, words: int, percent: int) -> Dat
     """Links within regions too large for one task; ``members`` has region, node, text, part, parts.
 
     Pivots meet every other document of their region, which is spread over many tasks.
-    Documents already linked into the region's largest component need no turn as a pivot.
+    Documents linked into the region's largest component need no turn as a pivot as long as
+    it is the largest: in the end all that were no pivots are in one component.
     """
     columns = ("region", "part", "node", "text")
-    found, todo = None, members.select("region", "node")
+    found, done, todo = None, None, members.select("region", "node")
     while True:
         todo = written(todo, "pivots-to-come")
         if not todo.head(1):
@@ -246,8 +247,9 @@ def _links_of_large_regions(members: DataFrame, words: int, percent: int) -> Dat
         largest = (joined.groupBy("region", "component").agg(F.count(F.lit(1)).alias("n"))
                    .groupBy("region").agg(F.max_by("component", F.struct("n", "component")).alias("largest")))
         outside = joined.join(largest, "region").where("component <> largest").select("region", "node")
-        todo = (todo.join(outside, ["region", "node"], "left_semi")
-                .join(now.select("region", "node"), ["region", "node"], "left_anti"))
+        turned = now.select("region", "node")
+        done = written(turned if done is None else done.unionByName(turned), "past-pivots")
+        todo = outside.join(done, ["region", "node"], "left_anti")
 
 
 def link_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id",

@@ -80,6 +80,15 @@ def test_large_regions_give_the_same_groups(documents, monkeypatch):
     assert {tuple(r) for r in jaccard_join.link_near_duplicates(documents).collect()} == whole
 
 
+def test_a_chain_of_revisions_in_a_large_region_is_one_group(spark, monkeypatch):
+    """The largest component changes between rounds; links between former largest ones must be found."""
+    chain = [" ".join(f"word{k}" for k in range(2 * i, 2 * i + 60)) for i in range(20)]
+    monkeypatch.setattr(jaccard_join, "REGION_SHINGLES", 200)
+    monkeypatch.setattr(jaccard_join, "_PIVOTS_PER_ROUND", 2)
+    table = spark.createDataFrame(list(enumerate(chain)), "doc_id long, text string")
+    assert {r.component_id for r in jaccard_join.link_near_duplicates(table).collect()} == {0}
+
+
 def test_repeated_passages_equal_brute_force(documents, texts):
     first = {}
     for i, text in enumerate(texts):
