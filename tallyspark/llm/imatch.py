@@ -13,44 +13,47 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.llm.copies import sketched, terms, texts_in, weights
+
 SUBSETS = 64
 # A hash takes four hexadecimal digits of the fingerprint; a subset without terms gives "----".
 _EMPTY = "----"
 
 
-def terms(text: Column) -> Column:
-    """Hashes of the distinct terms of a text: runs of letters and digits, lower-cased."""
-    words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
-    return F.array_distinct(F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w)))
-
-
 def lexicon(documents: DataFrame, low_idf: float, high_idf: float, text: str = "text") -> list[int]:
-    """Hashes of the terms whose ln(documents / documents with the term) lies in the band.
+    """Hashes of the terms whose ln(texts / texts with the term) lies in the band.
 
-    A term in the band is in at least exp(-high_idf) of all documents, so there are at most
-    exp(high_idf) times as many of them as an average document has terms, whatever the
-    number of documents.
+    Copies and near copies count as one text, so a text keeps its characteristic terms
+    however often it was copied. Texts without terms do not count. A term in the band is in
+    at least exp(-high_idf) of all texts, so there are at most exp(high_idf) times as many of
+    them as an average text has terms, whatever the number of texts.
     """
-    total = documents.count()
+    rows = sketched(documents.select(terms(F.col(text)).alias("terms")).where(F.size("terms") > 0))
+    weighed = weights(rows)
+    total = weighed.agg(texts_in(F.col("n") * F.col("weight"))).first()[0]
     if not total:
         return []
-    counts = (documents.select(F.explode(terms(F.col(text))).alias("term"))
-              .groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    counts = (rows.join(weighed, ["low", "high"]).select(F.explode("terms").alias("term"), "weight")
+              .groupBy("term").agg(texts_in(F.col("weight")).alias("n"))
               .where(F.col("n").between(total * math.exp(-high_idf), total * math.exp(-low_idf))))
     return sorted(r["term"] for r in counts.select("term").collect())
 
 
 def signature(text: Column, known_terms: list[int]) -> Column:
-    """One short hash per lexicon subset, as an array of SUBSETS strings."""
+    """One short hash per lexicon subset, as an array of SUBSETS strings.
+
+    A text without a term of the lexicon is hashed by all its terms.
+    """
     known = F.lit(known_terms).cast("array<bigint>") if known_terms else F.array().cast("array<bigint>")
-    found = F.array_sort(F.array_intersect(terms(text), known))
 
     def subset_hash(chosen: Column) -> Column:
         digits = F.lpad(F.hex(F.pmod(F.xxhash64(chosen), F.lit(65536))), 4, "0")
         return F.when(F.size(chosen) == 0, _EMPTY).otherwise(F.lower(digits))
 
     # Lambda arguments are computed once; a plain column used inside a lambda is computed for every element.
-    subsets = F.transform(F.array(found), lambda own: F.transform(
+    used = F.flatten(F.transform(F.array(terms(text)), lambda own: F.transform(
+        F.array(F.array_intersect(own, known)), lambda found: F.sort_array(F.when(F.size(found) > 0, found).otherwise(own)))))
+    subsets = F.transform(used, lambda own: F.transform(
         F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda k: F.filter(own, lambda t: F.pmod(t, F.lit(SUBSETS)) == k)))
     return F.transform(subsets[0], subset_hash)
 
@@ -58,7 +61,7 @@ def signature(text: Column, known_terms: list[int]) -> Column:
 def likeness(left: Column, right: Column) -> Column:
     """Share of equal hashes, among the subsets in which either text has terms (0 to 1).
 
-    Two texts without any term of the lexicon are alike.
+    Two texts without any term are alike.
     """
     used = F.size(F.filter(F.zip_with(left, right, lambda a, b: (a != _EMPTY) | (b != _EMPTY)), lambda u: u))
     same = F.size(F.filter(F.zip_with(left, right, lambda a, b: (a != _EMPTY) & (a == b)), lambda e: e))

@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from tallyspark.llm import (bpe, imatch, jaccard_join, language, line_dedup, nearest, packing, sharding,
                             substring_dedup, url_filter)
@@ -158,6 +159,23 @@ def test_fingerprints_follow_the_edit(documents, texts):
     assert texts[copy] == texts[0] and rows[copy].fingerprint == rows[0].fingerprint
 
 
+def test_copied_texts_keep_their_characteristic_terms(spark):
+    """Made-up texts: half of the table are near copies of one text."""
+    own = [[f"t{i}x{k}" for k in range(60)] for i in range(20)]
+    copies = [[*own[0][:i], f"changed{i}", *own[0][i + 1:]] for i in range(20)]
+    table = spark.createDataFrame([(" ".join(words),) for words in own + copies], "text string")
+    known = imatch.lexicon(table, 1.5, 4.0)
+    shares = table.select(F.size(F.array_intersect(imatch.terms(F.col("text")), F.lit(known))).alias("n")).collect()
+    assert min(r.n for r in shares) >= 50
+
+
+def test_texts_without_lexicon_terms_are_told_apart(spark):
+    pairs = [("red fox", "blue owl", 0.0), ("red fox", "Fox, red!", 1.0), ("red fox", "", 0.0), ("", "!", 1.0)]
+    table = spark.createDataFrame(pairs, "a string, b string, expected double")
+    alike = imatch.likeness(imatch.signature(F.col("a"), [1]), imatch.signature(F.col("b"), [1]))
+    assert all(r.alike == r.expected for r in table.withColumn("alike", alike).collect())
+
+
 def test_nearest_vectors_reach_high_recall(spark):
     pick = np.random.default_rng(2)
     vectors = pick.normal(size=(600, 16)).astype("f4")
