@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.copies import sketched, terms, texts_in, weights
 from tallyspark.operators.materialize import written
 
 
@@ -16,46 +17,51 @@ def _visible(line: Column) -> Column:
     return F.trim(line) != ""
 
 
-def boilerplate_lines(pages: DataFrame, max_ratio: float, min_pages: int, host: str = "source",
+def boilerplate_lines(pages: DataFrame, max_ratio: float, min_pages: int, min_holders: int, host: str = "source",
                       text: str = "text") -> DataFrame:
     """(host, boilerplate array<string>): lines on more than ``max_ratio`` of a host's pages.
 
-    Pages of one host with the same text count as one page, so a page served many times
-    does not make its own lines look like boilerplate. Hosts with fewer than
-    ``min_pages`` different pages have no boilerplate. The array is short: a line needs
-    ``max_ratio`` of the pages, so a host has at most (lines per page / max_ratio) of them.
+    Such a line must also stand on at least ``min_holders`` pages, as two pages of a small
+    host can share a line by chance. Copies and near copies of a page count as one page, so
+    a page served many times does not make its own lines look like boilerplate. Hosts with
+    fewer than ``min_pages`` different pages have no boilerplate. The array is short: a line
+    needs ``max_ratio`` of the pages, so a host has at most (lines per page / max_ratio) of them.
     """
     known = pages.where(F.col(host).isNotNull() & F.col(text).isNotNull())
     page = F.xxhash64(text)
-    totals = (known.select(F.col(host).alias("host"), page.alias("page")).distinct()
-              .groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-              .where(F.col("pages") >= min_pages))
-    totals = written(totals, "host-pages")
+    different = sketched(known.select(F.col(host).alias("host"), page.alias("page"), terms(F.col(text)).alias("terms")))
+    different = written(different.select("host", "page", "low", "high").distinct(), "different-pages")
+    weighed = weights(different, ["host"])
+    totals = written(weighed.groupBy("host").agg(texts_in(F.col("n") * F.col("weight")).alias("pages"))
+                     .where(F.col("pages") >= min_pages), "host-pages")
+    page_weights = written(different.join(weighed, ["host", "low", "high"]).select("host", "page", "weight"), "page-weights")
+    is_frequent = (F.col("n") > F.col("pages") * max_ratio) & (F.col("n") >= min_holders)
 
     # Lines are counted by a 64-bit hash first; only the frequent ones are counted by their text.
     counted = (known.select(F.col(host).alias("host"), page.alias("page"),
                             F.explode(F.array_distinct(F.transform(_lines(text), lambda line: F.xxhash64(line)))).alias("line_hash"))
-               .distinct().groupBy("host", "line_hash").agg(F.count(F.lit(1)).alias("n")))
-    frequent = written(counted.join(totals, "host").where(F.col("n") > F.col("pages") * max_ratio)
+               .distinct().join(page_weights, ["host", "page"])
+               .groupBy("host", "line_hash").agg(texts_in(F.col("weight")).alias("n")))
+    frequent = written(counted.join(totals, "host").where(is_frequent)
                        .select("host", "line_hash", "pages"), "frequent-lines")
     lines = (known.select(F.col(host).alias("host"), page.alias("page"),
                           F.explode(F.array_distinct(_lines(text))).alias("line"))
              .where(_visible(F.col("line"))))
     return (lines.withColumn("line_hash", F.xxhash64("line")).join(frequent, ["host", "line_hash"])
-            .select("host", "pages", "page", "line").distinct()
-            .groupBy("host", "pages", "line").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > F.col("pages") * max_ratio)
+            .select("host", "pages", "page", "line").distinct().join(page_weights, ["host", "page"])
+            .groupBy("host", "pages", "line").agg(texts_in(F.col("weight")).alias("n"))
+            .where(is_frequent)
             .groupBy("host").agg(F.sort_array(F.collect_set("line")).alias("boilerplate")))
 
 
-def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.1, min_pages: int = 10,
+def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.1, min_pages: int = 10, min_holders: int = 5,
                      host: str = "source", text: str = "text") -> DataFrame:
     """Every page with its boilerplate lines removed from ``text``; other columns as they were.
 
     Lines are compared exactly. Blank lines always stay, and so does every line of a page
     without a host or text. A page made of boilerplate alone keeps an empty text.
     """
-    lists = written(boilerplate_lines(pages, max_ratio, min_pages, host, text), "boilerplate")
+    lists = written(boilerplate_lines(pages, max_ratio, min_pages, min_holders, host, text), "boilerplate")
     lists = lists.select(F.col("host").alias("_host"), F.col("boilerplate").alias("_boilerplate"))
     kept = F.array_join(F.filter(_lines(text), lambda line: ~F.array_contains("_boilerplate", line)), "\n")
     return (pages.join(lists, F.col(host) == F.col("_host"), "left")

@@ -137,6 +137,16 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert (kept[50], kept[51], kept[52]) == ("menu\nx", None, "menu") and len(kept) == len(rows)
 
 
+def test_lines_of_few_pages_or_of_near_copies_are_no_boilerplate(spark):
+    """Made-up pages: two on a small host share a line; a quarter of a larger host is near copies."""
+    own = [" ".join(f"p{i}x{k}" for k in range(60)) for i in range(31)]
+    rows = [(i, f"shared\n{own[i]}" if i < 2 else own[i], "small", None, None, None) for i in range(12)]
+    rows += [(100 + i, f"menu\n{own[i]}", "large", None, None, None) for i in range(30)]
+    rows += [(200 + i, f"menu\nkept line\n{own[30]} edit{i}", "large", None, None, None) for i in range(10)]
+    kept = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert kept == {i: text.removeprefix("menu\n") for i, text, *_ in rows}
+
+
 def test_distrust_spreads_against_links(spark):
     link = '<a href="https://{}/">x</a>'
     pages = spark.createDataFrame([
