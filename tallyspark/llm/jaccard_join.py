@@ -5,7 +5,7 @@ distances between all others. Unrelated documents are all at distance 1, where p
 nothing apart; so the corpus is first cut into regions of related documents by min-wise
 samples, and the metric join runs inside each region: pivots divide it into Voronoi cells,
 a document near a border also joins the cells it could have a partner in, and cells are
-joined recursively. Every link is decided by the exact similarity of the two sets.
+joined in the same way. Every link is decided by the exact similarity of the two sets.
 """
 
 from __future__ import annotations
@@ -31,9 +31,13 @@ _FACTORS = np.random.default_rng(77).integers(1, 2**63, BANDS * SAMPLES_PER_BAND
 _BITS = BANDS * SAMPLES_PER_BAND
 _RELATED_BITS = _BITS * 3 // 4
 
-# Shingles of the regions one task joins in memory; larger regions are compared in blocks.
+# Shingles and documents of the regions one task joins in memory; larger regions are compared in blocks.
 REGION_SHINGLES = 4_000_000
+REGION_DOCUMENTS = 5_000
+# Pivots of the first round; later rounds take more of them, as long as they are short.
 _PIVOTS_PER_ROUND = 256
+_PIVOT_GROWTH = 4
+_PIVOT_SHINGLES = 1_000_000
 _LEADERS_PER_ROUND = 1024
 _SMALL_CELL = 16
 
@@ -176,26 +180,27 @@ def join_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
             links.join(pivot, int(i))
         return 1 - common / union
 
-    def join(cell: np.ndarray) -> None:
+    def split(cell: np.ndarray) -> list[np.ndarray]:
+        """Join the pivots of a cell with all of it; returns the cells that are left to join."""
         if len({links.find(int(i)) for i in cell}) < 2:
-            return
+            return []
         count = int(len(cell) ** 0.5) if len(cell) > _SMALL_CELL else len(cell)
-        pivots, others = cell[:count], cell[count:]
-        distances = np.stack([compare(int(p), cell) for p in pivots])
+        others = cell[count:]
+        # The pivots are done: each meets every document of the cell.
+        distances = np.empty((count, len(others)), np.float32)
+        for row, pivot in enumerate(cell[:count]):
+            distances[row] = compare(int(pivot), cell)[count:]
         if not len(others):
-            return
-        # The pivots are done: each has met every document of the cell.
-        distances = distances[:, count:]
+            return []
         nearest, least = distances.argmin(axis=0), distances.min(axis=0)
-        borders = distances <= least + 2 * reach + 1e-9
+        borders = distances <= least + 2 * reach + 1e-6
         if borders.sum() > 2 * len(others):
-            join(others)  # the pivots do not tell these apart
-            return
-        for p in range(count):
-            if (nearest == p).any():
-                join(others[borders[p]])
+            return [others]  # the pivots do not tell these apart
+        return [others[borders[p]] for p in np.unique(nearest)]
 
-    join(np.arange(len(sets)))
+    cells = [np.arange(len(sets))]
+    while cells:
+        cells.extend(split(cells.pop()))
     return np.array([links.find(i) for i in range(len(sets))])
 
 
@@ -210,31 +215,41 @@ def _linked(words: int, percent: int):
 
 def _linked_to_pivots(words: int, percent: int):
     def links(members: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(members) and len(pivots):
-            sets, nodes = list(shingle_sets(members["text"].tolist(), words)), members["node"].to_numpy()
-            for node, pivot in zip(pivots["node"], shingle_sets(pivots["text"].tolist(), words)):
-                common, union = similarities(pivot, sets)
-                found += [(int(a), node) for a in nodes[100 * common >= percent * union]]
-        return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
+        if not len(members) or not len(pivots):
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        sets, nodes = list(shingle_sets(members["text"].tolist(), words)), members["node"].to_numpy()
+        # One link to the first of each group says as much as all links within it.
+        groups, n = _Links(len(members) + len(pivots)), len(members)
+        for k, pivot in enumerate(shingle_sets(pivots["text"].tolist(), words)):
+            common, union = similarities(pivot, sets)
+            for i in np.flatnonzero(100 * common >= percent * union):
+                groups.join(n + k, int(i))
+        nodes = np.concatenate([nodes, pivots["node"].to_numpy()])
+        first = np.array([groups.find(i) for i in range(len(nodes))])
+        linked = first != np.arange(len(nodes))
+        return pd.DataFrame({"a": nodes[linked], "b": nodes[first[linked]]})
     return links
 
 
 def _links_of_large_regions(members: DataFrame, words: int, percent: int) -> DataFrame | None:
-    """Links within regions too large for one task; ``members`` has region, node, text, part, parts.
+    """Links within regions too large for one task; ``members`` has region, node, n_shingles, text, part, parts.
 
     Pivots meet every other document of their region, which is spread over many tasks.
     Documents linked into the region's largest component need no turn as a pivot as long as
     it is the largest: in the end all that were no pivots are in one component.
     """
     columns = ("region", "part", "node", "text")
-    found, done, todo = None, None, members.select("region", "node")
+    found, done, todo, count = None, None, members.select("region", "node", "n_shingles"), _PIVOTS_PER_ROUND
     while True:
         todo = written(todo, "pivots-to-come")
         if not todo.head(1):
             return found
-        ranked = todo.withColumn("turn", F.expr("row_number() OVER (PARTITION BY region ORDER BY xxhash64(node))"))
-        now = written(ranked.where(F.col("turn") <= _PIVOTS_PER_ROUND), "pivots")
+        order = Window.partitionBy("region").orderBy(F.xxhash64("node")).rowsBetween(Window.unboundedPreceding, 0)
+        ranked = todo.select("region", "node", F.count(F.lit(1)).over(order).alias("turn"),
+                             F.sum("n_shingles").over(order).alias("shingles"))
+        short = (F.col("turn") <= _PIVOTS_PER_ROUND) | (F.col("shingles") <= _PIVOT_SHINGLES)
+        now = written(ranked.where((F.col("turn") <= count) & short), "pivots")
+        count *= _PIVOT_GROWTH
         pivots = (members.join(now.select("region", "node"), ["region", "node"])
                   .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
         # Both sides come from one table; new aliases keep their columns apart.
@@ -242,11 +257,11 @@ def _links_of_large_regions(members: DataFrame, words: int, percent: int) -> Dat
         links = (members.select(*columns).groupBy("region", "part").cogroup(pivots.groupBy("region", "part"))
                  .applyInPandas(_linked_to_pivots(words, percent), "a long, b long"))
         found = written(links if found is None else found.unionByName(links), "large-region-links")
-        joined = (members.select("region", "node").join(components(found), "node", "left")
+        joined = (members.select("region", "node", "n_shingles").join(components(found), "node", "left")
                   .withColumn("component", F.coalesce("component", "node")))
         largest = (joined.groupBy("region", "component").agg(F.count(F.lit(1)).alias("n"))
                    .groupBy("region").agg(F.max_by("component", F.struct("n", "component")).alias("largest")))
-        outside = joined.join(largest, "region").where("component <> largest").select("region", "node")
+        outside = joined.join(largest, "region").where("component <> largest").select("region", "node", "n_shingles")
         turned = now.select("region", "node")
         done = written(turned if done is None else done.unionByName(turned), "past-pivots")
         todo = outside.join(done, ["region", "node"], "left_anti")
@@ -272,12 +287,12 @@ def link_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
     chosen = (filled.join(regions, "node").groupBy("region", "node", "n_shingles")
               .agg(F.min(F.struct("id", "text_key")).alias("first")))
     chosen = written(chosen.select("region", "node", "n_shingles", "first.*"), "region-members")
-    sizes = chosen.groupBy("region").agg(F.sum("n_shingles").alias("total"))
-    parts = F.ceil(F.col("total") / REGION_SHINGLES).cast("long")
+    sizes = chosen.groupBy("region").agg(F.sum("n_shingles").alias("total"), F.count(F.lit(1)).alias("documents"))
+    parts = F.ceil(F.greatest(F.col("total") / REGION_SHINGLES, F.col("documents") / REGION_DOCUMENTS)).cast("long")
     chosen = chosen.join(sizes, "region").withColumn("parts", parts)
-    members = written(texts.join(chosen.select("region", "node", "id", "text_key", "parts"), ["id", "text_key"])
+    members = written(texts.join(chosen.select("region", "node", "id", "text_key", "n_shingles", "parts"), ["id", "text_key"])
                       .dropDuplicates(["region", "node"])
-                      .select("region", "node", "text", "parts",
+                      .select("region", "node", "n_shingles", "text", "parts",
                               F.pmod(F.xxhash64("node"), F.col("parts")).alias("part")), "region-texts")
     links = (members.where("parts = 1").select("region", "node", "text").groupBy("region")
              .applyInPandas(_linked(words, percent), "a long, b long"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import inspect
 import os
 import random
 import re
+import sys
 
 import numpy as np
 import pytest
@@ -75,17 +77,31 @@ def test_near_duplicates_equal_all_pairs(documents, texts):
     assert got == {i: (len(s), parent[i]) for i, s in enumerate(sets)}
 
 
-def test_large_regions_give_the_same_groups(documents, monkeypatch):
+@pytest.mark.parametrize("limit, most", [("REGION_SHINGLES", 200), ("REGION_DOCUMENTS", 2)])
+def test_large_regions_give_the_same_groups(documents, monkeypatch, limit, most):
     whole = {tuple(r) for r in jaccard_join.link_near_duplicates(documents).collect()}
-    monkeypatch.setattr(jaccard_join, "REGION_SHINGLES", 200)
+    monkeypatch.setattr(jaccard_join, limit, most)
     assert {tuple(r) for r in jaccard_join.link_near_duplicates(documents).collect()} == whole
 
 
+def test_many_related_documents_without_links_need_no_deep_stack():
+    sets = [np.array([*range(8), *range(100 + 5 * i, 105 + 5 * i)], np.uint64) for i in range(2000)]
+    sets.append(sets[-1])
+    usual = sys.getrecursionlimit()
+    sys.setrecursionlimit(len(inspect.stack()) + 50)
+    try:
+        first = jaccard_join.join_region(sets, 80)
+    finally:
+        sys.setrecursionlimit(usual)
+    assert first.tolist() == [*range(2000), 1999]
+
+
 def test_a_chain_of_revisions_in_a_large_region_is_one_group(spark, monkeypatch):
     """The largest component changes between rounds; links between former largest ones must be found."""
     chain = [" ".join(f"word{k}" for k in range(2 * i, 2 * i + 60)) for i in range(20)]
     monkeypatch.setattr(jaccard_join, "REGION_SHINGLES", 200)
     monkeypatch.setattr(jaccard_join, "_PIVOTS_PER_ROUND", 2)
+    monkeypatch.setattr(jaccard_join, "_PIVOT_GROWTH", 1)
     table = spark.createDataFrame(list(enumerate(chain)), "doc_id long, text string")
     assert {r.component_id for r in jaccard_join.link_near_duplicates(table).collect()} == {0}
 
