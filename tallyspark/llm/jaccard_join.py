@@ -30,6 +30,8 @@ _FACTORS = np.random.default_rng(77).integers(1, 2**63, BANDS * SAMPLES_PER_BAND
 # over one half), which those at 0.8 miss by ten standard deviations.
 _BITS = BANDS * SAMPLES_PER_BAND
 _RELATED_BITS = _BITS * 3 // 4
+# Close documents (similarity over three quarters) are so near that a partner at 0.8 of the one is related to the other.
+_CLOSE_BITS = _BITS * 7 // 8
 
 # Shingles and documents of the regions one task joins in memory; larger regions are compared in blocks.
 REGION_SHINGLES = 4_000_000
@@ -104,16 +106,16 @@ def _described(words: int):
     return rows
 
 
-def _related(left: Column, right: Column) -> Column:
+def _related(left: Column, right: Column, bits: int = _RELATED_BITS) -> Column:
     differing = sum((F.bit_count(left[f"b{k}"].bitwiseXOR(right[f"b{k}"])) for k in range(4)), F.lit(0))
-    return differing <= _BITS - _RELATED_BITS
+    return differing <= _BITS - bits
 
 
 def related_pairs(described: DataFrame) -> DataFrame:
     """(a, b): pairs of related sets that join the sets related through a common band.
 
     In every band's cell the members are compared with a leader, not with each other.
-    Members unrelated to it choose more leaders, until none is left over. Each round
+    Members not close to it choose more leaders, until none is left over. Each round
     takes four times as many, so cells of many unrelated sets are done in few rounds.
     """
     bits = F.struct("node", "b0", "b1", "b2", "b3")
@@ -128,12 +130,13 @@ def related_pairs(described: DataFrame) -> DataFrame:
         node = F.col("set.node")
         compared = written(members.join(leaders, "cell").select(
             "cell", "set", "met", F.exists("leaders", lambda one: one["node"] == node).alias("leads"),
+            F.exists("leaders", lambda one: _related(F.col("set"), one, _CLOSE_BITS)).alias("close"),
             F.transform(F.filter("leaders", lambda one: (one["node"] != node) & _related(F.col("set"), one)),
                         lambda one: one["node"]).alias("related")), "compared")
         pairs = compared.select(node.alias("a"), F.explode("related").alias("b")).distinct()
         found = pairs if found is None else found.unionByName(pairs)
         # Leaders are done: each has met every set of its cell.
-        left = compared.where("NOT leads").select("cell", "set", (F.col("met") | (F.size("related") > 0)).alias("met"))
+        left = compared.where("NOT leads").select("cell", "set", (F.col("met") | F.col("close")).alias("met"))
         still = left.where("NOT met").select("cell").distinct()
         members = written(left.join(still, "cell"), "cells")
         if not members.head(1):

@@ -84,6 +84,17 @@ def test_large_regions_give_the_same_groups(documents, monkeypatch, limit, most)
     assert {tuple(r) for r in jaccard_join.link_near_duplicates(documents).collect()} == whole
 
 
+def test_partners_related_to_different_leaders_are_paired(spark):
+    """Made-up samples: 9 and 10 are near each other, and each is loosely related to another leader."""
+    def ones(start, end):
+        return (1 << end) - (1 << start)
+    near = ones(0, 50), ones(0, 50) | ones(100, 120)
+    bits = {1: 0, 2: near[1] | ones(120, 160), 3: ones(0, 208), 4: ones(1, 208), 5: ones(2, 208), 9: near[0], 10: near[1]}
+    rows = [(node, [7], *np.frombuffer(b.to_bytes(32, "little"), "<i8").tolist()) for node, b in bits.items()]
+    described = spark.createDataFrame(rows, "node long, bands array<long>, b0 long, b1 long, b2 long, b3 long")
+    assert {(9, 10), (10, 9)} & {tuple(r) for r in jaccard_join.related_pairs(described).collect()}
+
+
 def test_many_related_documents_without_links_need_no_deep_stack():
     sets = [np.array([*range(8), *range(100 + 5 * i, 105 + 5 * i)], np.uint64) for i in range(2000)]
     sets.append(sets[-1])
