@@ -57,27 +57,30 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     return links.join(out, "source").select("source", "target", (F.col("n") / F.col("total")).alias("weight"))
 
 
-def spread(seeds: DataFrame, links: DataFrame, rounds: int, damping: float) -> DataFrame:
+def spread(seeds: DataFrame, links: DataFrame, tolerance: float, damping: float) -> DataFrame:
     """Personalised PageRank of ``seeds`` (kind, host, seed) over ``links`` (kind, source, target, weight).
 
-    Scores are in units of a seed: a host with seed 1 and no links to it scores 1.
+    Scores are in units of a seed: a host with seed 1 and no links to it scores 1. They
+    spread until no score changes by ``tolerance`` or more in a round.
     """
-    ranks = given = seeds.select("kind", "host", F.col("seed").alias("score"))
-    for _ in range(rounds):
-        passed = (ranks.withColumnRenamed("host", "source").join(links, ["kind", "source"])
-                  .select("kind", F.col("target").alias("host"),
-                          (F.col("score") * F.col("weight") * damping).alias("score")))
-        ranks = given.unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-    return ranks
+    ranks = passed = seeds.select("kind", "host", F.col("seed").alias("score"))
+    while True:
+        passed = written(passed.withColumnRenamed("host", "source").join(links, ["kind", "source"])
+                         .groupBy("kind", F.col("target").alias("host"))
+                         .agg(F.sum(F.col("score") * F.col("weight") * damping).alias("score")), "passed-scores")
+        ranks = ranks.unionByName(passed)
+        if (passed.agg(F.max("score")).first()[0] or 0.0) < tolerance:
+            return ranks.groupBy("kind", "host").agg(F.sum("score").alias("score"))
 
 
 def judge_urls(pages: DataFrame, block: Sequence[str], allow: Sequence[str], threshold: float = 0.5,
-               rounds: int = 8, damping: float = 0.85, url: str = "url", html: str = "html") -> DataFrame:
+               tolerance: float = 0.001, damping: float = 0.85, url: str = "url", html: str = "html") -> DataFrame:
     """Every page with host, path, rule, verdict (allow or block), trust and distrust of its host.
 
     A rule's verdict stands. A page without a rule is blocked when its host's distrust
     exceeds its trust by ``threshold`` or more. A host is a trusted (blocked) seed to the
-    degree that allow (block) rules cover its pages. A null URL, or one without ``://``,
+    degree that allow (block) rules cover its pages; scores spread until they change by less
+    than ``tolerance`` in a round. A null URL, or one without ``://``,
     has an empty host and path and is allowed. Columns of these names are replaced.
     """
     added = ("host", "path", "rule", "verdict", "trust", "distrust")
@@ -98,7 +101,7 @@ def judge_urls(pages: DataFrame, block: Sequence[str], allow: Sequence[str], thr
                        F.col("source").alias("target"), (F.col("weight") / F.col("total")).alias("weight")))
     both = written(links.select(F.lit("trust").alias("kind"), "source", "target", "weight")
                    .unionByName(reverse), "host-edges")
-    scores = written(spread(seeds.where("seed > 0"), both, rounds, damping)
+    scores = written(spread(seeds.where("seed > 0"), both, tolerance, damping)
                      .groupBy("host").agg(*[F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(k)
                                             for k in ("trust", "distrust")]), "host-scores")
     doubtful = F.coalesce(F.col("distrust") - F.col("trust"), F.lit(0.0)) >= threshold

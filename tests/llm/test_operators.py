@@ -185,6 +185,14 @@ def test_distrust_spreads_against_links(spark):
     assert (got[2].host, got[2].path, got[3].path, got[4].host) == ("fan.org", "/y", "", "")
 
 
+def test_trust_spreads_to_the_end_on_a_cycle(spark):
+    link = '<a href="https://{}/">x</a>'
+    pages = spark.createDataFrame([(1, "http://good.com/", link.format("friend.org")), (2, "http://friend.org/", link.format("good.com"))],
+                                  "page_id long, url string, html string")
+    got = {r.host: r.trust for r in url_filter.judge_urls(pages, ["net/"], ["good.com/"]).collect()}
+    assert got["good.com"] == pytest.approx(1 / (1 - 0.85**2), abs=0.01)
+
+
 def test_fingerprints_follow_the_edit(documents, texts):
     rows = {r.doc_id: r for r in imatch.compare_with_edits(documents, low_idf=0.0).collect()}
     for i, text in enumerate(texts):
