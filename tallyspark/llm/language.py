@@ -15,7 +15,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.words import text_slices
@@ -193,9 +193,9 @@ def is_held_out(key: Column) -> Column:
     return F.pmod(F.crc32(key.cast("string").cast("binary")), F.lit(4)) == 2
 
 
-def fit(documents: DataFrame, sample: int = 800, sample_chars: int = 600, key: str = "doc_id",
+def fit(documents: DataFrame, sample: int = 200, sample_chars: int = 600, key: str = "doc_id",
         text: str = "text", label: str = "lang") -> Model:
-    """Train on at most ``sample`` labelled documents that are not held out.
+    """Train on at most ``sample`` documents of each language that are not held out.
 
     The sample is random but fixed: documents of smallest key hash, and the first
     ``sample_chars`` characters of each. Prediction reads whole texts.
@@ -204,5 +204,6 @@ def fit(documents: DataFrame, sample: int = 800, sample_chars: int = 600, key: s
                             & ~is_held_out(F.col(key)))
             .select(F.xxhash64(key).alias("turn"), F.substring(text, 1, sample_chars).alias("text"),
                     F.col(label).alias("label"))
-            .orderBy("turn", "label", "text").limit(sample).collect())
+            .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("turn", "text")))
+            .where(F.col("place") <= sample).orderBy("turn", "label", "text").collect())
     return train([(r["text"], r["label"]) for r in rows])

@@ -246,6 +246,13 @@ def test_languages_of_words_and_texts(spark):
     assert got == {1: "aa", 2: "bb", 3: "und", 4: "und", 5: "und"}
 
 
+def test_rare_languages_are_trained_on(spark):
+    """Made-up texts: one in five thousand is in a rare language, and it is not held out."""
+    rows = [(i, "belda orla tanda " * 3, "rare" if i == 2584 else f"common{i % 2}") for i in range(5000)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.labels == ["common0", "common1", "rare"]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCUMENTS)
     vocabulary = ranks("byte_bpe_50k.tiktoken")
