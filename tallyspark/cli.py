@@ -13,14 +13,18 @@ import argparse
 import inspect
 
 from tallyspark.plans.text import jobs as text_jobs
+from tallyspark.plans.text import phrases
 from tallyspark.plans.visits import jobs as visit_jobs
+from tallyspark.plans.visits import journeys
+from tallyspark.plans.weather import climate, reports
 from tallyspark.plans.weather import jobs as weather_jobs
 from tallyspark.session import build_session
 from tallyspark.streaming import text as text_stream
 from tallyspark.streaming import visits as visit_stream
 from tallyspark.streaming import weather as weather_stream
 
-MODULES = (text_jobs, visit_jobs, weather_jobs, text_stream, visit_stream, weather_stream)
+MODULES = (text_jobs, phrases, visit_jobs, journeys, weather_jobs, climate, reports,
+           text_stream, visit_stream, weather_stream)
 
 
 def find_job(name: str):

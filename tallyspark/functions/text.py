@@ -44,6 +44,11 @@ def tokenize_words(line) -> Column:
     return F.regexp_extract_all(_col(line), F.lit(WORD_RUN), F.lit(0))
 
 
+def letter_runs(line) -> Column:
+    """Maximal runs of Unicode letters and combining marks."""
+    return F.regexp_extract_all(_col(line), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+
+
 def clean_whitespace(line) -> Column:
     """Delete every CR and turn every tab into a space."""
     # translate maps tab to space and deletes CR, which has no replacement.

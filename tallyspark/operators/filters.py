@@ -11,7 +11,8 @@ Weather jobs disagree on which records count, so a parsed reading table (see
   quality code) and a four-digit year.
 * ``valid_or_missing``: ``valid``, plus records of good quality that hold the
   missing marker 9999.
-* ``valid_any_year``: status 'valid' whatever the year field holds.
+* ``valid_any_year`` and ``valid_or_missing_any_year``: the same whatever the year
+  field holds.
 """
 
 from __future__ import annotations
@@ -83,11 +84,12 @@ def readings_profile(df: DataFrame, profile: str) -> DataFrame:
         # A field of more digits than an int holds fails the cast and is dropped, as before.
         kept = kept.where(F.col("tenths").isNotNull())
         return filter_missing(kept) if profile == "present" else kept
-    if profile in ("valid", "valid_or_missing", "valid_any_year"):
+    if profile in ("valid", "valid_or_missing", "valid_any_year", "valid_or_missing_any_year"):
         good_missing = (F.col("status") == "missing") & F.col("quality").isin(*GOOD_QUALITY)
-        kept = df.where((F.col("status") == "valid") | good_missing) if profile == "valid_or_missing" else filter_valid(df)
+        with_missing = profile.startswith("valid_or_missing")
+        kept = df.where((F.col("status") == "valid") | good_missing) if with_missing else filter_valid(df)
         kept = kept.withColumn("tenths", W.signed_tenths(record))
-        if profile != "valid_any_year":
+        if not profile.endswith("any_year"):
             kept = kept.where(W.digits(year_text, 4)).withColumn("year", year_text.try_cast("int"))
         return kept
     raise ValueError(f"unknown profile {profile!r}")

@@ -1,11 +1,19 @@
-"""Writing a small intermediate result before joining it."""
+"""Writing intermediate results as tables, and deleting them when they are no longer needed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.session import scratch_path
 
+# Deletes an action's shuffle files as soon as it has ended.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Paths written within each open ``temporary_tables`` block, innermost last.
+_blocks: list[list[str]] = []
+
 
 def written(df: DataFrame, name: str = "intermediate") -> DataFrame:
     """Compute ``df`` now as a table in the shared scratch folder and read it back.
@@ -15,9 +23,32 @@ def written(df: DataFrame, name: str = "intermediate") -> DataFrame:
     carries its real size, so Spark's own size check broadcasts it when it is small
     and shuffles both sides only when it is not. The table also cuts the lineage,
     so a lost executor does not recompute it, and it is computed once however many
-    joins read it.
+    joins read it. The shuffle files it needed are freed once it is written.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    if _blocks:
+        _blocks[-1].append(path)
+    usual = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, usual)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``written`` makes inside the block when it ends.
+
+    Whatever must outlive the block has to be computed before it ends. A table made in an
+    inner block belongs to that block alone.
+    """
+    _blocks.append([])
+    try:
+        yield
+    finally:
+        for path in _blocks.pop():
+            location = spark._jvm.org.apache.hadoop.fs.Path(path)
+            location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(location, True)

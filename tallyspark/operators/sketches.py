@@ -48,10 +48,18 @@ def _by_task(df: DataFrame) -> DataFrame:
     return df.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(MERGE_SALTS)))
 
 
+def distinct_sketch_by_key(df: DataFrame, keys: list[str], col: str, name: str, count: str,
+                           lg_k: int = HLL_LG_K) -> DataFrame:
+    """(keys, name, count): an HLL sketch of the distinct non-NULL ``col`` values per key, and the rows."""
+    parts = _by_task(df).groupBy(*keys, "_salt").agg(distinct_sketch(col, lg_k).alias("_sketch"),
+                                                     F.count(F.lit(1)).alias("_n"))
+    return parts.groupBy(*keys).agg(F.hll_union_agg("_sketch").alias(name), F.sum("_n").alias(count))
+
+
 def approx_distinct_by_key(df: DataFrame, key: str, col: str, name: str, lg_k: int = HLL_LG_K) -> DataFrame:
     """(key, name): estimated number of distinct non-NULL ``col`` values per key."""
-    parts = _by_task(df).groupBy(key, "_salt").agg(distinct_sketch(col, lg_k).alias("_sketch"))
-    return parts.groupBy(key).agg(F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias(name))
+    sketches = distinct_sketch_by_key(df, [key], col, "_merged", "_rows", lg_k)
+    return sketches.select(key, F.hll_sketch_estimate("_merged").cast("double").alias(name))
 
 
 def approx_quantile_by_key(df: DataFrame, key: str, col: str, q: float, name: str, count: str,

@@ -12,7 +12,7 @@ prune the visit scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,6 +115,7 @@ def validate_site_users(spark: SparkSession, tables_dir: str, output: str | None
     checked = named.unionByName(unnamed).select(
         "user_name", "age_text", "age", status.alias("status"),
         (F.coalesce(F.col("_n"), F.lit(0)) > 1).alias("listed_twice"))
+    checked = written(checked, "checked-users")
     checked.where(F.col("status") != "ok").write.mode("overwrite").parquet(f"{out}/quarantine")
     return checked
 
@@ -181,6 +182,46 @@ def distinct_page_visits(spark: SparkSession, tables_dir: str, output: str | Non
     return spark.read.parquet(out)
 
 
+def match_name(name: str) -> Column:
+    """A user name without outer spaces and in lower case, as names are matched despite typing."""
+    return F.lower(F.trim(name))
+
+
+def known_ages(site_users: DataFrame) -> DataFrame:
+    """(match_name, age, match_status): one row per listed name, whatever its spelling.
+
+    Listings that disagree on a readable age settle nothing: the name keeps no age.
+    """
+    listed = site_users.select(match_name("user_name").alias("match_name"), parse_age("age").alias("age"))
+    ages = (listed.where(F.col("match_name") != "").groupBy("match_name")
+                  .agg(F.min("age").alias("lowest"), F.max("age").alias("highest")))
+    status = (F.when(F.col("lowest") != F.col("highest"), "conflicting_age")
+               .when(F.col("lowest").isNull(), "no_age").otherwise("matched"))
+    return ages.select("match_name", F.when(F.col("lowest") == F.col("highest"), F.col("lowest")).alias("age"),
+                       status.alias("match_status"))
+
+
+def enrich_page_visits(spark: SparkSession, tables_dir: str, output: str | None = None,
+                       mode: str = "errorifexists") -> DataFrame:
+    """Write the clean visit table: each view once, with its user's age and how the user was matched.
+
+    ``match_status`` is no_name, unknown_user, conflicting_age, no_age or matched. Every view
+    stays, and as a name has one row in the lookup, none is multiplied. Views without a name
+    skip the join, so they do not gather in one task.
+    """
+    out = output or scratch_path(spark, "enrich_page_visits")
+    views = unique_visits(visits(spark, tables_dir)).withColumn("match_name", match_name("user_name"))
+    lookup = written(known_ages(users(spark, tables_dir)), "known-ages")
+    has_name = F.coalesce(F.col("match_name") != "", F.lit(False))
+    found = (views.where(has_name).join(lookup, "match_name", "left")
+                  .withColumn("match_status", F.coalesce("match_status", F.lit("unknown_user"))))
+    nameless = (views.where(~has_name).withColumn("age", F.lit(None).cast("int"))
+                     .withColumn("match_status", F.lit("no_name")))
+    columns = ["visit_id", "user_name", "page", "visited_at", "age", "match_status"]
+    found.select(*columns).unionByName(nameless.select(*columns)).write.mode(mode).parquet(out)
+    return spark.read.parquet(out)
+
+
 def daily_page_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(day, views, visitors, pages) per calendar day of visit time."""
     logged = visits(spark, tables_dir).withColumn("day", F.to_date("visited_at"))

@@ -18,10 +18,10 @@ from tallyspark.operators.filters import readings_profile, with_observation_day
 from tallyspark.operators.sort import sort_by_schema, sort_secondary, top_k_per_group
 from tallyspark.operators.sketches import approx_quantile_by_key
 from tallyspark.session import scratch_path
-from tallyspark.operators.materialize import written
+from tallyspark.operators.materialize import temporary_tables, written
 from tallyspark.sources import avro, text
 from tallyspark.sources.tables import read_table
-from tallyspark.sources.weather import PARSED_COLUMNS, READING_SCHEMA, scan_weather
+from tallyspark.sources.weather import PARSED_COLUMNS, READING_COLUMNS, READING_SCHEMA, scan_weather
 
 # Avro record schema of distinct readings: field order and per-field sort order.
 WEATHER_RECORD_SCHEMA = {
@@ -33,6 +33,16 @@ WEATHER_RECORD_SCHEMA = {
     ],
 }
 
+# Default Avro record schema of exported readings; a caller may pass another.
+STATION_READING_SCHEMA = {
+    "type": "record", "name": "StationReading",
+    "fields": [
+        {"name": "year", "type": ["null", "int"]},
+        {"name": "temperature", "type": "float", "order": "descending"},
+        {"name": "stationId", "type": "string"},
+    ],
+}
+
 # Avro record schema of each year's maximum and its station.
 YEAR_MAX_TEMP_STATION_SCHEMA = {
     "type": "record", "name": "YearMaxTempStation",
@@ -96,18 +106,18 @@ def load_weather_readings(spark: SparkSession, tables_dir: str, output: str | No
     Returns the reading table as written.
     """
     out = output or scratch_path(spark, "load_weather_readings")
-    parsed = readings(spark, tables_dir, keep=("line",))
-    valid = readings_profile(parsed, "valid_any_year").select(
-        "record_id", "station_id", "observed_at", "year", "tenths", "quality")
-    # Rebalancing on year lets adaptive execution cut the output into evenly sized
-    # files per year (splitting a hot year) instead of one file per year per task.
-    valid.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(f"{out}/readings")
-    rejected = parsed.where(F.col("status") != "valid").select(
-        "record_id", "line", F.col("status").alias("reason"))
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
-    written = spark.read.schema(READING_SCHEMA).parquet(f"{out}/readings")
-    return written.select("record_id", "station_id", "observed_at", F.col("year").cast("int"),
-                          "tenths", "quality")
+    # Both outputs come from one parsed table, so that each line is read and parsed once.
+    with temporary_tables(spark):
+        rejected_line = F.when(F.col("status") != "valid", F.col("line")).alias("line")
+        parsed = written(readings(spark, tables_dir, keep=("line",)).select(*READING_COLUMNS, "status", rejected_line),
+                         "parsed-records")
+        # Rebalancing on year lets adaptive execution cut the output into evenly sized
+        # files per year (splitting a hot year) instead of one file per year per task.
+        (parsed.where(F.col("status") == "valid").select(*READING_COLUMNS).hint("rebalance", "year")
+               .write.mode("overwrite").partitionBy("year").parquet(f"{out}/readings"))
+        (parsed.where(F.col("status") != "valid").select("record_id", "line", F.col("status").alias("reason"))
+               .write.mode("overwrite").parquet(f"{out}/quarantine"))
+    return spark.read.schema(READING_SCHEMA).parquet(f"{out}/readings").select(*READING_COLUMNS)
 
 
 def yearly_mean_truncated(spark: SparkSession, tables_dir: str, output: str | None = None,
@@ -180,6 +190,25 @@ def distinct_readings_avro(spark: SparkSession, tables_dir: str, output: str | N
     return avro.read_avro(spark, out)
 
 
+def export_readings_avro(spark: SparkSession, tables_dir: str, output: str | None = None,
+                         mode: str = "errorifexists", schema: str | dict = STATION_READING_SCHEMA,
+                         keep_missing: bool = True) -> DataFrame:
+    """Distinct station readings as Avro under the caller's ``schema``, in its sort order.
+
+    ``schema`` is an Avro record schema with any of the fields stationId, temperature and
+    year. Temperatures are degrees, truncated toward zero for an integer field. A record
+    lacking a value that the schema requires is left out. ``keep_missing`` also exports
+    records of good quality that hold the missing marker (as 999.9).
+    """
+    out = output or scratch_path(spark, "export_readings_avro")
+    profile = "valid_or_missing_any_year" if keep_missing else "valid_any_year"
+    kept = readings_profile(readings(spark, tables_dir), profile).select(
+        F.col("station_id").alias("stationId"), scale_tenths("tenths", "double").alias("temperature"), "year")
+    rows = distinct_rows(avro.conform_to_schema(kept, schema).dropna(subset=avro.required_fields(schema)))
+    avro.sink_avro_records(sort_by_schema(rows, schema), schema, out, mode)
+    return avro.read_avro(spark, out)
+
+
 def yearly_max_station(spark: SparkSession, tables_dir: str, output: str | None = None,
                        mode: str = "errorifexists", schema: str | dict = YEAR_MAX_TEMP_STATION_SCHEMA) -> DataFrame:
     """Each year's highest valid temperature and its station, as Avro sorted by year.

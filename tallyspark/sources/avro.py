@@ -49,15 +49,22 @@ def _spark_type(avro_type: str | dict | list) -> str:
     return _SPARK_TYPES[avro_type["type"] if isinstance(avro_type, dict) else avro_type]
 
 
+def _fields(avro_schema: str | dict) -> list[dict]:
+    return (json.loads(avro_schema) if isinstance(avro_schema, str) else avro_schema)["fields"]
+
+
+def required_fields(avro_schema: str | dict) -> list[str]:
+    """Names of the fields that may not hold NULL."""
+    return [f["name"] for f in _fields(avro_schema) if not (isinstance(f["type"], list) and "null" in f["type"])]
+
+
 def conform_to_schema(df: DataFrame, avro_schema: str | dict) -> DataFrame:
     """Select the schema's fields in order, cast to their Avro types.
 
     Avro rejects a float in an ``int`` field and NULL in a required field, so rows
     are cast here; rows with a NULL in a required field are an error upstream.
     """
-    schema = json.loads(avro_schema) if isinstance(avro_schema, str) else avro_schema
-    return df.select(*[F.col(f["name"]).cast(_spark_type(f["type"])).alias(f["name"])
-                       for f in schema["fields"]])
+    return df.select(*[F.col(f["name"]).cast(_spark_type(f["type"])).alias(f["name"]) for f in _fields(avro_schema)])
 
 
 def sink_avro_records(df: DataFrame, avro_schema: str | dict, path: str,

@@ -10,14 +10,13 @@ from tallyspark.functions.weather import scale_tenths
 from tallyspark.operators.filters import readings_profile, with_observation_day
 from tallyspark.session import scratch_path
 from tallyspark.sources.tables import read_table_stream
-from tallyspark.sources.weather import READING_SCHEMA, scan_weather
+from tallyspark.sources.weather import READING_COLUMNS, READING_SCHEMA, scan_weather
 from tallyspark.streaming import changelog, runner
 
 SUMS_SCHEMA = "year INT, total BIGINT, n BIGINT"
 BEST_SCHEMA = "year INT, neg_tenths INT, station_id STRING"
 STATUS_SCHEMA = "status STRING, n BIGINT"
 DAILY_PARTS_SCHEMA = "station_id STRING, day DATE, max_tenths INT, n BIGINT, latest TIMESTAMP_NTZ"
-READING_COLUMNS = ("record_id", "station_id", "observed_at", "year", "tenths", "quality")
 
 
 def _readings(spark: SparkSession, tables_dir: str, max_files: int | None, keep=()) -> DataFrame:
@@ -89,46 +88,54 @@ def weather_stream_quality_counts(spark: SparkSession, tables_dir: str, output:
     return changelog.latest_rows(spark, f"{out}/counts", ["status"], STATUS_SCHEMA)
 
 
-def start_load_streams(spark, tables_dir, output, available_now=True, max_files_per_trigger=None):
-    """Two appending queries: valid readings (partitioned by year) and the quarantine.
+def _load_batch(output: str):
+    """Write a batch's valid readings and its quarantine, parsing each line once."""
+    def write(parsed: DataFrame, batch_id: int) -> None:
+        parsed.persist()
+        valid = parsed.where(F.col("status") == "valid").select(*READING_COLUMNS)
+        rejected = parsed.where(F.col("status") != "valid").select("record_id", "line", F.col("status").alias("reason"))
+        valid.write.mode("overwrite").partitionBy("year").parquet(changelog.batch_folder(f"{output}/readings", batch_id))
+        changelog.write_batch(rejected, f"{output}/quarantine", batch_id)
+        parsed.unpersist()
+    return write
 
-    File sinks commit each batch's files through their own log, so a replayed
-    batch is never listed twice.
+
+def start_load_stream(spark, tables_dir, output, available_now=True, max_files_per_trigger=None):
+    """Append arriving valid readings (partitioned by year) to one table, the rest to a quarantine.
+
+    Every batch has a folder of its own in both tables, replaced when the batch is replayed,
+    so a restart neither loses nor repeats a row.
     """
     parsed = _readings(spark, tables_dir, max_files_per_trigger, keep=("line",))
-    valid = parsed.where(F.col("status") == "valid").select(*READING_COLUMNS)
-    rejected = parsed.where(F.col("status") != "valid").select("record_id", "line", F.col("status").alias("reason"))
-    return (runner.start(valid, f"{output}/checkpoint/readings", "append", path=f"{output}/readings",
-                         partition_by=["year"], available_now=available_now),
-            runner.start(rejected, f"{output}/checkpoint/quarantine", "append", path=f"{output}/quarantine",
-                         available_now=available_now))
+    return runner.start(parsed.select(*READING_COLUMNS, "status", "line"), f"{output}/checkpoint", "append",
+                        foreach_batch=_load_batch(output), available_now=available_now)
 
 
 def weather_stream_load(spark: SparkSession, tables_dir: str, output: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest arriving lines into the reading table and the quarantine; return the readings."""
     out = output or scratch_path(spark, "weather_stream_load")
-    _run(out, *start_load_streams(spark, tables_dir, out, True, max_files_per_trigger))
-    written = spark.read.schema(READING_SCHEMA).parquet(f"{out}/readings")
-    return written.select("record_id", "station_id", "observed_at", F.col("year").cast("int"), "tenths", "quality")
+    _run(out, start_load_stream(spark, tables_dir, out, True, max_files_per_trigger))
+    return spark.read.schema(READING_SCHEMA).parquet(f"{out}/readings").select(*READING_COLUMNS)
 
 
 def _daily_parts(df: DataFrame) -> DataFrame:
     """Per station and day of one batch: highest reading, readings, and the latest time seen.
 
     A time after the line's arrival cannot be right and moves nothing: it counts as the arrival.
+    A reading whose time of day cannot be read counts as taken at the start of its day.
     """
+    seen = F.coalesce(F.col("observed_at"), F.col("day").cast("timestamp_ntz"))
     return df.groupBy("station_id", "day").agg(
         F.max("tenths").alias("max_tenths"), F.count(F.lit(1)).alias("n"),
-        F.max(F.least("observed_at", "received_at")).alias("latest"))
+        F.max(F.least(seen, F.col("received_at"))).alias("latest"))
 
 
 def start_daily_max_stream(spark, tables_dir, output, available_now=True, max_files_per_trigger=None):
     """Write each batch's part of every station-day it touches; no reading is ever too late."""
     valid = readings_profile(_readings(spark, tables_dir, max_files_per_trigger, keep=("received_at",)),
                              "valid_any_year")
-    timed = with_observation_day(valid).where(F.col("observed_at").isNotNull())
-    return runner.start(timed.select("station_id", "day", "tenths", "observed_at", "received_at"),
+    return runner.start(with_observation_day(valid).select("station_id", "day", "tenths", "observed_at", "received_at"),
                         f"{output}/checkpoint", "append",
                         foreach_batch=changelog.batch_writer(f"{output}/days", _daily_parts),
                         available_now=available_now)

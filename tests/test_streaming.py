@@ -100,7 +100,7 @@ def test_quality_count_stream_restart(spark, scratch):
 
 
 def test_load_stream_restart(spark, scratch):
-    tables, out = _run_twice(spark, scratch, "weather_records", weather_stream.start_load_streams)
+    tables, out = _run_twice(spark, scratch, "weather_records", weather_stream.start_load_stream)
     readings = spark.read.parquet(f"{out}/readings")
     quarantine = spark.read.parquet(f"{out}/quarantine")
     total = read_table(spark, tables, "weather_records").count()
