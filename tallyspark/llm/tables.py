@@ -9,6 +9,7 @@ from tallyspark.sources.tables import table_path
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "pages": "page_id long, url string, html string",
+    "conversations": "conv_id long, turn long, role string, text string",
     "embeddings": "vec_id long, embedding array<float>, label int",
 }
 
