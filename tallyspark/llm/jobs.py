@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bpe, imatch, jaccard_join, language, line_dedup, nearest, packing, sharding
+from tallyspark.llm import bpe, hidden_markov, imatch, jaccard_join, language, line_dedup, nearest, packing, sharding
 from tallyspark.llm import substring_dedup, url_filter
 from tallyspark.llm.tables import read_corpus
 
@@ -75,3 +75,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = read_corpus(spark, folder, "embeddings")
     return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document's text is; a seventh of the documents is never learned from."""
+    documents = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    scored = hidden_markov.score_texts(documents.withColumn("held_out", held_out), ~held_out)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -64,8 +64,11 @@ def text_slices(texts: Sequence[str | None] | pa.Array) -> Iterator[list[str | N
             start, size = end, 0
 
 
-def word_hashes(texts: Sequence[str | None], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word, words per text); ``lower`` folds A-Z first. A null text has no words."""
+def word_spans(texts: Sequence[str | None], lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(bytes of all texts, start and end of every word in them, words per text).
+
+    ``lower`` folds A-Z first. A null text has no words.
+    """
     encoded = [(text or "").encode() for text in texts]
     joined = b"\n".join(encoded) + b"\n"
     data = np.frombuffer(joined.lower() if lower else joined, np.uint8)
@@ -75,8 +78,18 @@ def word_hashes(texts: Sequence[str | None], lower: bool = False) -> tuple[np.nd
         edges = np.concatenate([[0], edges])
     starts, ends = edges[::2], edges[1::2]
     text_ends = np.cumsum([len(e) + 1 for e in encoded])
-    counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
-    return _run_hashes(_BYTE_VALUES[data], starts, ends), counts
+    return data, starts, ends, np.diff(np.searchsorted(starts, text_ends), prepend=0)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run of bytes."""
+    return _run_hashes(_BYTE_VALUES[data], starts, ends)
+
+
+def word_hashes(texts: Sequence[str | None], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of every word, words per text); ``lower`` folds A-Z first. A null text has no words."""
+    data, starts, ends, counts = word_spans(texts, lower)
+    return span_hashes(data, starts, ends), counts
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
