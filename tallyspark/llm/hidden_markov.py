@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyspark.llm.words import span_hashes, text_slices, word_spans
 from tallyspark.operators.materialize import written
@@ -29,6 +30,7 @@ FREQUENT_WORDS, ENDINGS = 1 << 16, 4093
 # The hash that stands for the end of a text, and the tokens worked on at a time.
 _END = np.int64(-1)
 _SLICE_TOKENS = 1_000_000
+_CARRIED = ("row", "others", "n_tokens", "logs", "shares")
 
 
 @dataclass
@@ -106,9 +108,9 @@ def _encoded(known: Vocabulary) -> Callable:
                          for n, values in ((counts, symbols.astype(np.int32)), (n_rare, words[~frequent]))]
                 kept = batch.slice(start, len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [kept.column("row"), kept.column("training"), pa.array(counts), pa.array(np.add.reduceat(logs, starts)),
-                     pa.array(np.add.reduceat(known.shares[symbols], starts)), *lists],
-                    names=["row", "training", "n_tokens", "logs", "shares", "symbols", "rare"])
+                    [kept.column("row"), kept.column("others"), pa.array(counts), pa.array(np.add.reduceat(logs, starts)),
+                     pa.array(np.add.reduceat(known.shares[symbols], starts)), kept.column("training"), *lists],
+                    names=[*_CARRIED, "training", "symbols", "rare"])
                 start += len(texts)
     return rows
 
@@ -203,7 +205,7 @@ def train(texts: DataFrame, symbol_counts: np.ndarray, states: int = STATES, rou
     for _ in range(rounds):
         shared = context.broadcast(model)
         counted = texts.select("symbols").mapInArrow(_counts_of_task(shared), ", ".join(["part long", *(f"{n} double" for n in names)]))
-        sums = counted.groupBy("part").agg(*[F.sum(n).alias(n) for n in names]).toArrow()
+        sums = written(counted.groupBy("part").agg(*[F.sum(n).alias(n) for n in names]), "expected-counts").toArrow()
         shared.unpersist()
         if not len(sums):
             return model
@@ -224,45 +226,47 @@ def _likelihoods(shared) -> Callable:
             for order, active, symbols, texts in _in_step(batch.column("symbols")):
                 _, scales = forward(model, active, model.symbols[symbols])
                 found[order] = np.bincount(texts, np.log10(scales), len(order))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("row", "n_tokens", "logs", "shares")), pa.array(found)],
-                                             names=["row", "n_tokens", "logs", "shares", "likelihood"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in _CARRIED), pa.array(found)],
+                                             names=[*_CARRIED, "likelihood"])
     return rows
 
 
 def score_texts(documents: DataFrame, training: Column, text: str = "text") -> DataFrame:
     """Every document with its log10 probability, by a model of those where ``training`` is true.
 
-    Adds n_tokens, n_known, train_tokens, base_score and score; other columns stay, and
-    columns of these names are replaced. Words are runs of characters other than ASCII white
-    space, with A-Z folded; each text ends with one more token. ``n_known`` tokens occur in
-    training texts, which have ``train_tokens`` in all. ``base_score`` takes every token by
-    itself, with one added to each count; ``score`` is the model's. A null text is empty.
+    Instead of ``text``, the result has n_tokens, n_known, train_tokens, base_score and score;
+    other columns stay, and columns of these names are replaced. Words are runs of characters
+    other than ASCII white space, with A-Z folded; each text ends with one more token.
+    ``n_known`` tokens occur in training texts, which have ``train_tokens`` in all.
+    ``base_score`` takes every token by itself, with one added to each count; ``score`` is the
+    model's. A null text is empty.
     """
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    kept = [F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(documents.columns) if c not in added]
-    rows = written(documents.select(*kept, F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-                   .withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
+    others = [c for c in documents.columns if c not in (*added, text)]
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.coalesce(training, F.lit(False)).alias("training"),
+                            F.struct(F.lit(0), *[F.col(f"`{c}`") for c in others]).alias("others"), F.col(text).alias("text"))
     counts = written(word_counts(rows.where("training")), "token-counts")
     total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).head()
     known = vocabulary(counts)
+
+    carried = T.StructType([T.StructField("row", T.LongType()), rows.schema["others"], T.StructField("n_tokens", T.LongType()),
+                            T.StructField("logs", T.DoubleType()), T.StructField("shares", T.DoubleType())])
+    symbols = T.StructType([*carried, T.StructField("training", T.BooleanType()), T.StructField("symbols", T.ArrayType(T.IntegerType())),
+                            T.StructField("rare", T.ArrayType(T.LongType()))])
     # Texts of like length lie together, so that they are read in step.
-    encoded = written(rows.select("row", "training", "text").mapInArrow(
-        _encoded(known), "row long, training boolean, n_tokens long, logs double, shares double, symbols array<int>, rare array<long>")
-        .sortWithinPartitions("n_tokens"), "encoded-texts")
-    context = documents.sparkSession.sparkContext
-    shared = context.broadcast(train(encoded.where("training"), known.symbol_counts))
+    encoded = written(rows.mapInArrow(_encoded(known), symbols).sortWithinPartitions("n_tokens"), "encoded-texts")
+    shared = documents.sparkSession.sparkContext.broadcast(train(encoded.where("training"), known.symbol_counts))
 
     # A word outside the frequent ones has a small share of all tokens, so no word is a hot key here.
     rare = encoded.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
-    rare = (rare.join(counts.select("word", "n"), "word", "left").groupBy("row").agg(
+    rare = written(rare.join(counts.select("word", "n"), "word", "left").groupBy("row").agg(
         F.sum(F.when(F.col("n").isNull(), F.col("times"))).alias("unknown"),
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_logs")))
-    scored = (encoded.select("row", "n_tokens", "logs", "shares", "symbols")
-              .mapInArrow(_likelihoods(shared), "row long, n_tokens long, logs double, shares double, likelihood double")
+        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_logs")), "rare-words")
+    scored = (encoded.select(*_CARRIED, "symbols")
+              .mapInArrow(_likelihoods(shared), T.StructType([*carried, T.StructField("likelihood", T.DoubleType())]))
               .join(rare, "row", "left").na.fill(0, ["unknown", "rare_logs"]))
-    names = [c for c in documents.columns if c not in added]
-    return rows.drop("text", "training").join(scored, "row").select(
-        *[F.col(f"_{documents.columns.index(c)}").alias(c) for c in names], "n_tokens",
+    return scored.select(
+        *[F.col(f"others.`{c}`").alias(c) for c in others], "n_tokens",
         (F.col("n_tokens") - F.col("unknown")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + F.col("rare_logs") - F.col("n_tokens") * F.log10(F.lit(float(total + different + 1)))).alias("base_score"),
         (F.col("likelihood") + F.col("rare_logs") - F.col("shares")).alias("score"))

@@ -17,10 +17,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyspark.llm.components import components
 from tallyspark.llm.words import mixed, text_slices, window_hashes, word_hashes
-from tallyspark.operators.materialize import written
+from tallyspark.operators.materialize import temporary_tables, written
 
 # Two documents meet when they agree on all samples of one band. At similarity 0.8 they fail
 # to meet in any of the bands with probability (1 - 0.8**4)**52, about 1e-12.
@@ -111,36 +112,62 @@ def _related(left: Column, right: Column, bits: int = _RELATED_BITS) -> Column:
     return differing <= _BITS - bits
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _leader_groups(cells: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """For the leaders of each cell: the smallest leader each is related to, directly or through others."""
+    for leaders in cells:
+        flat, ends, found = leaders.flatten(), leaders.offsets.to_numpy() - leaders.offsets[0].as_py(), []
+        nodes = flat.field("node").to_numpy()
+        bits = np.column_stack([flat.field(f"b{k}").to_numpy().view(np.uint64) for k in range(4)])
+        for start, end in zip(ends, ends[1:]):
+            own, some = nodes[start:end], bits[start:end]
+            differing = sum(np.bitwise_count(some[:, None, k] ^ some[None, :, k]).astype(np.int16) for k in range(4))
+            related, past = differing <= _BITS - _RELATED_BITS, None
+            while past is None or (past != own).any():
+                past, own = own, np.where(related, own[None], np.iinfo(np.int64).max).min(axis=1)
+            found.append(own)
+        yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([nodes[:0], *found])))
+
+
 def related_pairs(described: DataFrame) -> DataFrame:
     """(a, b): pairs of related sets that join the sets related through a common band.
 
     In every band's cell the members are compared with a leader, not with each other.
-    Members not close to it choose more leaders, until none is left over. Each round
-    takes four times as many, so cells of many unrelated sets are done in few rounds.
+    Members not close to it choose more leaders, until none is left over; each round takes
+    four times as many. Leaders related to each other are one group, and a member is paired
+    once with each group, so pairs grow with the members. A cell is done early when all of
+    its members are related to the same group.
     """
-    bits = F.struct("node", "b0", "b1", "b2", "b3")
-    rows = described.select(F.explode("bands").alias("cell"), bits.alias("set"))
-    shared = rows.groupBy("cell").agg(F.min("set.node").alias("low"), F.max("set.node").alias("high")).where("low < high")
-    members = written(rows.join(shared.select("cell"), "cell").distinct().withColumn("met", F.lit(False)), "cells")
+    sets = described.groupBy("node").agg(*[F.any_value(c).alias(c) for c in ("bands", "b0", "b1", "b2", "b3")])
+    rows = sets.select("node", F.explode("bands").alias("cell"))
+    shared = written(rows.groupBy("cell").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                     .where("low < high").select("cell"), "shared-cells")
+    members = written(rows.join(shared, "cell").distinct()
+                      .join(sets.select("node", F.struct("node", "b0", "b1", "b2", "b3").alias("set")), "node")
+                      .select("cell", "set", F.lit(False).alias("met")), "cells")
     found, count = None, 1
     while True:
         turn = F.row_number().over(Window.partitionBy("cell").orderBy("set"))
         leaders = (members.where("NOT met").select("cell", "set", turn.alias("turn")).where(F.col("turn") <= count)
                    .groupBy("cell").agg(F.collect_list("set").alias("leaders")))
-        node = F.col("set.node")
+        leaders = leaders.select("cell", F.arrays_zip(F.col("leaders").alias("leader"), _leader_groups("leaders").alias("group")).alias("leaders"))
         compared = written(members.join(leaders, "cell").select(
-            "cell", "set", "met", F.exists("leaders", lambda one: one["node"] == node).alias("leads"),
-            F.exists("leaders", lambda one: _related(F.col("set"), one, _CLOSE_BITS)).alias("close"),
-            F.transform(F.filter("leaders", lambda one: (one["node"] != node) & _related(F.col("set"), one)),
-                        lambda one: one["node"]).alias("related")), "compared")
-        pairs = compared.select(node.alias("a"), F.explode("related").alias("b")).distinct()
+            "cell", "set", "met", F.exists("leaders", lambda one: one["leader"]["node"] == F.col("set.node")).alias("leads"),
+            F.exists("leaders", lambda one: _related(F.col("set"), one["leader"], _CLOSE_BITS)).alias("close"),
+            F.array_distinct(F.transform(F.filter("leaders", lambda one: _related(F.col("set"), one["leader"])),
+                                         lambda one: one["group"])).alias("groups")), "compared")
+        pairs = compared.select(F.col("set.node").alias("a"), F.explode("groups").alias("b")).where("a <> b").distinct()
         found = pairs if found is None else found.unionByName(pairs)
+        sizes = compared.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
+        joined = (compared.select("cell", F.explode("groups").alias("group")).groupBy("cell", "group").agg(F.count(F.lit(1)).alias("n"))
+                  .join(sizes, ["cell", "n"]).select("cell"))
         # Leaders are done: each has met every set of its cell.
-        left = compared.where("NOT leads").select("cell", "set", (F.col("met") | F.col("close")).alias("met"))
+        left = (compared.where("NOT leads").join(joined, "cell", "left_anti")
+                .select("cell", "set", (F.col("met") | F.col("close")).alias("met")))
         still = left.where("NOT met").select("cell").distinct()
         members = written(left.join(still, "cell"), "cells")
         if not members.head(1):
-            return written(found.distinct(), "related-pairs")
+            return found.distinct()
         count = min(4 * count, _LEADERS_PER_ROUND)
 
 
@@ -279,12 +306,18 @@ def link_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
     text, or one without words, has no runs and links with nothing; neither does a document
     without a key. Sets are compared by 64-bit hashes of their runs.
     """
+    with temporary_tables(documents.sparkSession):
+        return written(_near_duplicates(documents, words, percent, key, text), "near-duplicates", outlives=True)
+
+
+def _near_duplicates(documents: DataFrame, words: int, percent: int, key: str, text: str) -> DataFrame:
     texts = documents.select(F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("text_key"),
                              F.col(text).alias("text"))
     described = written(texts.mapInArrow(_described(words), "id long, text_key long, n_shingles long, node long, "
                                          "bands array<long>, b0 long, b1 long, b2 long, b3 long"), "shingle-sets")
     filled = described.where("n_shingles > 0 AND id IS NOT NULL")
-    regions = components(related_pairs(filled)).withColumnRenamed("component", "region")
+    with temporary_tables(documents.sparkSession):
+        regions = written(components(related_pairs(filled)), "regions", outlives=True).withColumnRenamed("component", "region")
 
     # One document stands for all with the same set.
     chosen = (filled.join(regions, "node").groupBy("region", "node", "n_shingles")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.words import mixed, sliding_min, text_slices, window_hashes, word_hashes
-from tallyspark.operators.materialize import written
+from tallyspark.operators.materialize import temporary_tables, written
 
 # Words in the runs whose hashes compete to be a window's minimiser.
 MINIMISER_WORDS = 8
@@ -176,8 +176,9 @@ def remove_repeated(documents: DataFrame, window: int = 50, key: str = "doc_id",
     without a key keeps all of its words. The other columns stay; columns named like the
     new ones are replaced.
     """
-    spans = (written(repeated_spans(documents, window, key, text), "repeated-spans")
-             .toDF("_id", "_span_text_key", "_spans"))
+    with temporary_tables(documents.sparkSession):
+        spans = written(repeated_spans(documents, window, key, text), "repeated-spans", outlives=True)
+    spans = spans.toDF("_id", "_span_text_key", "_spans")
     added = ("n_words", "n_removed", "kept")
     carried = [c for c in documents.columns if c not in added]
     rows = (documents.withColumn("_text_key", F.xxhash64(text))
