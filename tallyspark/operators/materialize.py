@@ -15,7 +15,7 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _blocks: list[list[str]] = []
 
 
-def written(df: DataFrame, name: str = "intermediate") -> DataFrame:
+def written(df: DataFrame, name: str = "intermediate", outlives: bool = False) -> DataFrame:
     """Compute ``df`` now as a table in the shared scratch folder and read it back.
 
     Before a join, the planner knows an aggregate's size only as an estimate, often
@@ -23,12 +23,13 @@ def written(df: DataFrame, name: str = "intermediate") -> DataFrame:
     carries its real size, so Spark's own size check broadcasts it when it is small
     and shuffles both sides only when it is not. The table also cuts the lineage,
     so a lost executor does not recompute it, and it is computed once however many
-    joins read it. The shuffle files it needed are freed once it is written.
+    joins read it. The shuffle files it needed are freed once it is written. The
+    result of a ``temporary_tables`` block is written with ``outlives``.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    if _blocks:
-        _blocks[-1].append(path)
+    for block in _blocks[:-1][-1:] if outlives else _blocks[-1:]:
+        block.append(path)
     usual = spark.conf.get(_FREE_SHUFFLES, "false")
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
@@ -42,8 +43,8 @@ def written(df: DataFrame, name: str = "intermediate") -> DataFrame:
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Delete the tables that ``written`` makes inside the block when it ends.
 
-    Whatever must outlive the block has to be computed before it ends. A table made in an
-    inner block belongs to that block alone.
+    Whatever must outlive the block has to be computed before it ends, as a table written
+    with ``outlives``: that belongs to the block around this one, if there is any.
     """
     _blocks.append([])
     try:
