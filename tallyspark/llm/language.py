@@ -22,8 +22,8 @@ from tallyspark.llm.words import text_slices
 
 UNDETERMINED = "und"
 _FEATURES = 1 << 16
-# Longest chain of words; a longer line is labelled in pieces.
-_CHAIN = 256
+# Words of a chain that are worked on one after the other.
+_PIECE = 256
 _REMEMBERED_WORDS = 250_000
 
 
@@ -56,18 +56,57 @@ class Model:
         return scores
 
 
+def _messages(local: np.ndarray, starts: np.ndarray, lengths: np.ndarray, first: np.ndarray,
+              moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each piece of a long chain hears from the pieces before and after it.
+
+    One matrix says how a whole piece turns the probabilities before it into those at its end.
+    The matrices of all pieces are worked out side by side, then the pieces are gone through
+    forwards and backwards.
+    """
+    through = np.where(first[:, None, None], np.eye(len(moves)), moves)
+    for t in range(lengths.max()):
+        on = np.flatnonzero(lengths > t)
+        now = (through[on] if not t else through[on] @ moves) * local[starts[on] + t][:, None]
+        through[on] = now / now.sum(axis=(1, 2), keepdims=True)
+    before, after = np.ones((2, len(starts), len(moves)))
+    for i in range(1, len(starts)):
+        if not first[i]:
+            before[i] = before[i - 1] @ through[i - 1]
+            before[i] /= before[i].sum()
+    for i in range(len(starts) - 1, 0, -1):
+        if not first[i]:
+            after[i - 1] = through[i] @ after[i]
+            after[i - 1] /= after[i - 1].sum()
+    return before, after
+
+
 def forward_backward(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
                      transitions: np.ndarray) -> np.ndarray:
-    """Label probabilities of every word; chain i holds ``lengths[i]`` words from ``starts[i]`` on."""
-    order = np.argsort(-lengths, kind="stable")
-    starts, lengths = starts[order], lengths[order]
+    """Label probabilities of every word; chain i holds ``lengths[i]`` words from ``starts[i]`` on.
+
+    Long chains are worked on as pieces side by side; messages between the pieces make the
+    result that of the whole chain.
+    """
     moves = np.exp(transitions)
     local = np.exp(scores - scores.max(axis=1, keepdims=True))
+    count = -(-lengths // _PIECE)
+    place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    starts = np.repeat(starts, count) + place * _PIECE
+    lengths = np.minimum(_PIECE, np.repeat(lengths, count) - place * _PIECE)
+    first, long = place == 0, np.repeat(count, count) > 1
+    before, after = np.ones((2, len(starts), len(moves)))
+    if long.any():
+        before[long], after[long] = _messages(local, starts[long], lengths[long], first[long], moves)
+
+    order = np.argsort(-lengths, kind="stable")
+    starts, lengths, first, before = starts[order], lengths[order], first[order], before[order]
     ahead, behind = np.empty_like(local), np.ones_like(local)
+    behind[starts + lengths - 1] = after[order]
     active = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left") if len(lengths) else []
     for t, n in enumerate(active):
         at = starts[:n] + t
-        now = local[at] if not t else (ahead[at - 1] @ moves) * local[at]
+        now = (ahead[at - 1] @ moves if t else np.where(first[:, None], 1, before @ moves)) * local[at]
         ahead[at] = now / now.sum(axis=1, keepdims=True)
     for t in range(len(active) - 1, 0, -1):
         at = starts[:active[t]] + t
@@ -149,9 +188,7 @@ class _Labeller:
             self.lettered = np.concatenate([self.lettered, np.array([bool(f) for f in features])])
         at = np.fromiter(map(self.row.__getitem__, words), np.int64, len(words))
         sizes = np.array([len(line) for _, line in lines])
-        lengths = np.concatenate([np.r_[np.full(n // _CHAIN, _CHAIN), n % _CHAIN] for n in sizes]) \
-            if sizes.max() > _CHAIN else sizes
-        lengths = lengths[lengths > 0]
+        lengths = sizes[sizes > 0]
         starts = np.cumsum(lengths) - lengths
         found = forward_backward(self.scores[at], starts, lengths, self.model.transitions) * self.lettered[at][:, None]
         owner = np.repeat([i for i, _ in lines], sizes)
@@ -193,17 +230,27 @@ def is_held_out(key: Column) -> Column:
     return F.pmod(F.crc32(key.cast("string").cast("binary")), F.lit(4)) == 2
 
 
-def fit(documents: DataFrame, sample: int = 200, sample_chars: int = 600, key: str = "doc_id",
+def _excerpts(text: Column, pieces: int, length: int) -> Column:
+    """``pieces`` runs of ``length`` words, spread evenly over the whole text; a short text stays whole."""
+    words = F.split(text, r"\s+")
+    spread = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)),
+                         lambda i: F.slice(words, (i * (F.size(words) - length) / max(1, pieces - 1)).cast("int") + 1, F.lit(length)))
+    return F.array_join(F.when(F.size(words) > pieces * length, F.flatten(spread)).otherwise(words), " ")
+
+
+def fit(documents: DataFrame, sample: int = 200, pieces: int = 12, piece_words: int = 8, key: str = "doc_id",
         text: str = "text", label: str = "lang") -> Model:
     """Train on at most ``sample`` documents of each language that are not held out.
 
-    The sample is random but fixed: documents of smallest key hash, and the first
-    ``sample_chars`` characters of each. Prediction reads whole texts.
+    The sample is random but fixed: the documents of smallest key hash. From each, ``pieces``
+    runs of ``piece_words`` words are drawn, from its beginning to its end. Prediction reads
+    whole texts.
     """
     rows = (documents.where(F.col(text).isNotNull() & F.col(label).isNotNull() & F.col(key).isNotNull()
                             & ~is_held_out(F.col(key)))
-            .select(F.xxhash64(key).alias("turn"), F.substring(text, 1, sample_chars).alias("text"),
-                    F.col(label).alias("label"))
+            .select(F.xxhash64(key).alias("turn"), F.col(text).alias("text"), F.col(label).alias("label"))
             .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("turn", "text")))
-            .where(F.col("place") <= sample).orderBy("turn", "label", "text").collect())
+            .where(F.col("place") <= sample)
+            .select("turn", "label", _excerpts(F.col("text"), pieces, piece_words).alias("text"))
+            .orderBy("turn", "label", "text").collect())
     return train([(r["text"], r["label"]) for r in rows])

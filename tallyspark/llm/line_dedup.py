@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.copies import sketched, terms, texts_in, weights
-from tallyspark.operators.materialize import written
+from tallyspark.operators.materialize import temporary_tables, written
 
 
 def _lines(text: str) -> Column:
@@ -17,40 +17,60 @@ def _visible(line: Column) -> Column:
     return F.trim(line) != ""
 
 
+def _halves(line: Column) -> Column:
+    """Hashes of the first and of the last half of a line's words: one of them outlives an edit."""
+    words = F.split(F.trim(line), r"\s+")
+    half = F.floor(F.size(words) / 2).cast("int")
+    both = F.array(F.xxhash64(F.lit("first"), F.slice(words, F.lit(1), half)), F.xxhash64(F.lit("last"), F.slice(F.reverse(words), F.lit(1), half)))
+    return F.when(half > 0, both).otherwise(F.array().cast("array<bigint>"))
+
+
+def _frequent_lines(known: DataFrame, max_ratio: float, min_pages: int, min_holders: int) -> DataFrame:
+    """(host, frequent, halves): lines on more than ``max_ratio`` of a host's different pages, and their halves."""
+    totals = written(known.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+                     .where(F.col("pages") >= min_pages), "host-pages")
+    # Lines are counted by a 64-bit hash first; only the frequent ones are then read as text.
+    hashes = F.array_distinct(F.transform(_lines("text"), lambda line: F.xxhash64(line)))
+    counted = (known.select("host", "page", F.explode(hashes).alias("line_hash")).distinct()
+               .groupBy("host", "line_hash").agg(F.count(F.lit(1)).alias("n")))
+    frequent = written(counted.join(totals, "host").where((F.col("n") > F.col("pages") * max_ratio) & (F.col("n") >= min_holders))
+                       .select("host", "line_hash"), "frequent-lines")
+    lines = known.select("host", F.explode(F.array_distinct(_lines("text"))).alias("line")).where(_visible(F.col("line")))
+    return (lines.withColumn("line_hash", F.xxhash64("line")).join(frequent, ["host", "line_hash"])
+            .groupBy("host").agg(F.collect_set("line").alias("frequent"))
+            .withColumn("halves", F.array_distinct(F.flatten(F.transform("frequent", _halves)))))
+
+
 def boilerplate_lines(pages: DataFrame, max_ratio: float, min_pages: int, min_holders: int, host: str = "source",
                       text: str = "text") -> DataFrame:
     """(host, boilerplate array<string>): lines on more than ``max_ratio`` of a host's pages.
 
     Such a line must also stand on at least ``min_holders`` pages, as two pages of a small
     host can share a line by chance. Copies and near copies of a page count as one page, so
-    a page served many times does not make its own lines look like boilerplate. Hosts with
-    fewer than ``min_pages`` different pages have no boilerplate. The array is short: a line
-    needs ``max_ratio`` of the pages, so a host has at most (lines per page / max_ratio) of them.
+    a page served many times does not make its own lines look like boilerplate. Pages are
+    compared by the lines that only they have; a line that shares its first or last half
+    with a frequent one is that line edited. A page without lines of its own is compared as
+    a whole. Hosts with fewer than ``min_pages`` different pages have no boilerplate. The
+    array is short: a line needs ``max_ratio`` of the pages, so a host has at most (lines per
+    page / max_ratio) of them.
     """
-    known = pages.where(F.col(host).isNotNull() & F.col(text).isNotNull())
-    page = F.xxhash64(text)
-    different = sketched(known.select(F.col(host).alias("host"), page.alias("page"), terms(F.col(text)).alias("terms")))
+    known = (pages.where(F.col(host).isNotNull() & F.col(text).isNotNull())
+             .select(F.col(host).alias("host"), F.xxhash64(text).alias("page"), F.col(text).alias("text")))
+    lists = written(_frequent_lines(known, max_ratio, min_pages, min_holders), "frequent-line-lists")
+
+    # Copies can only lower a count, so no other line can be boilerplate.
+    held = known.join(lists, "host")
+    own = F.array_join(F.filter(F.array_except(_lines("text"), "frequent"), lambda line: ~F.arrays_overlap(_halves(line), F.col("halves"))), "\n")
+    different = sketched(held.select("host", "page", F.when(_visible(own), own).otherwise(F.col("text")).alias("own"))
+                         .select("host", "page", terms(F.col("own")).alias("terms")))
     different = written(different.select("host", "page", "low", "high").distinct(), "different-pages")
     weighed = weights(different, ["host"])
-    totals = written(weighed.groupBy("host").agg(texts_in(F.col("n") * F.col("weight")).alias("pages"))
-                     .where(F.col("pages") >= min_pages), "host-pages")
+    totals = (weighed.groupBy("host").agg(texts_in(F.col("n") * F.col("weight")).alias("pages"))
+              .where(F.col("pages") >= min_pages))
     page_weights = written(different.join(weighed, ["host", "low", "high"]).select("host", "page", "weight"), "page-weights")
-    is_frequent = (F.col("n") > F.col("pages") * max_ratio) & (F.col("n") >= min_holders)
-
-    # Lines are counted by a 64-bit hash first; only the frequent ones are counted by their text.
-    counted = (known.select(F.col(host).alias("host"), page.alias("page"),
-                            F.explode(F.array_distinct(F.transform(_lines(text), lambda line: F.xxhash64(line)))).alias("line_hash"))
-               .distinct().join(page_weights, ["host", "page"])
-               .groupBy("host", "line_hash").agg(texts_in(F.col("weight")).alias("n")))
-    frequent = written(counted.join(totals, "host").where(is_frequent)
-                       .select("host", "line_hash", "pages"), "frequent-lines")
-    lines = (known.select(F.col(host).alias("host"), page.alias("page"),
-                          F.explode(F.array_distinct(_lines(text))).alias("line"))
-             .where(_visible(F.col("line"))))
-    return (lines.withColumn("line_hash", F.xxhash64("line")).join(frequent, ["host", "line_hash"])
-            .select("host", "pages", "page", "line").distinct().join(page_weights, ["host", "page"])
-            .groupBy("host", "pages", "line").agg(texts_in(F.col("weight")).alias("n"))
-            .where(is_frequent)
+    counted = (held.select("host", "page", F.explode(F.array_intersect(_lines("text"), "frequent")).alias("line")).distinct()
+               .join(page_weights, ["host", "page"]).groupBy("host", "line").agg(texts_in(F.col("weight")).alias("n")))
+    return (counted.join(totals, "host").where((F.col("n") > F.col("pages") * max_ratio) & (F.col("n") >= min_holders))
             .groupBy("host").agg(F.sort_array(F.collect_set("line")).alias("boilerplate")))
 
 
@@ -61,7 +81,8 @@ def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.1, min_pages: int =
     Lines are compared exactly. Blank lines always stay, and so does every line of a page
     without a host or text. A page made of boilerplate alone keeps an empty text.
     """
-    lists = written(boilerplate_lines(pages, max_ratio, min_pages, min_holders, host, text), "boilerplate")
+    with temporary_tables(pages.sparkSession):
+        lists = written(boilerplate_lines(pages, max_ratio, min_pages, min_holders, host, text), "boilerplate", outlives=True)
     lists = lists.select(F.col("host").alias("_host"), F.col("boilerplate").alias("_boilerplate"))
     kept = F.array_join(F.filter(_lines(text), lambda line: ~F.array_contains("_boilerplate", line)), "\n")
     return (pages.join(lists, F.col(host) == F.col("_host"), "left")

@@ -174,6 +174,18 @@ def test_lines_of_few_pages_or_of_near_copies_are_no_boilerplate(spark):
     assert kept == {i: text.removeprefix("menu\n") for i, text, *_ in rows}
 
 
+def test_menus_go_from_pages_made_mostly_of_template(spark):
+    """Made-up pages: forty share a long menu and have five words of their own; twelve are one page with one word changed."""
+    menu = "\n".join(" ".join(f"m{i}x{k}" for k in range(6)) for i in range(20))
+    rows = [(i, menu + "\n" + " ".join(f"o{i}x{k}" for k in range(5)), "shop", None, None, None) for i in range(40)]
+    lines = [[f"l{i}x{k}" for k in range(8)] for i in range(12)]
+    rows += [(100 + i, "\n".join(" ".join(["changed", *w[1:]] if j == i else w) for j, w in enumerate(lines)), "news", None, None, None)
+             for i in range(12)]
+    rows += [(200 + i, " ".join(f"n{i}x{k}" for k in range(60)), "news", None, None, None) for i in range(20)]
+    kept = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert kept == {i: text.removeprefix(menu + "\n") for i, text, *_ in rows}
+
+
 def test_distrust_spreads_against_links(spark):
     link = '<a href="https://{}/">x</a>'
     pages = spark.createDataFrame([
