@@ -27,7 +27,7 @@ def search_blocks(stored: DataFrame, queries: DataFrame, build: Callable[[pa.Str
     time; only queries are copied to the blocks. Vectors meet queries of their own length.
     """
     rows = stored.count()
-    blocks = max(1, -(-rows // int(min(_MOST_ROWS, 16 * rows**0.5 + 1))))
+    blocks = max(1, -(-rows // int(min(_MOST_ROWS, 64 * rows**0.5 + 1))))
     length, block = F.size("vector").alias("length"), F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block")
     kept = stored.select(length, block, F.struct(*stored.columns).alias("stored"))
@@ -50,5 +50,6 @@ def search_blocks(stored: DataFrame, queries: DataFrame, build: Callable[[pa.Str
                     index = index or build(pa.concat_arrays(parts))
                     yield search(index, batch.column("asked").slice(start, end - start))
 
-    return (kept.unionByName(asked, allowMissingColumns=True).repartition(blocks, "length", "block")
+    # With more partitions than blocks, few tasks get two of them.
+    return (kept.unionByName(asked, allowMissingColumns=True).repartition(4 * blocks, "length", "block")
             .sortWithinPartitions("length", "block", F.col("asked").isNotNull()).mapInArrow(task, schema))

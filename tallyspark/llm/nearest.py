@@ -8,10 +8,12 @@ rehashing); a vector that falls into enough windows is verified by its exact inn
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.llm.blocks import matrix, search_blocks
+
 PROJECTIONS = 24
 # Windows a vector must fall into before it is verified, the growth of a window's radius, and
 # the distance of the k-th best vector, in radii, at which a search ends. Measured recall of
@@ -19,7 +21,6 @@ PROJECTIONS = 24
 _COLLISIONS = 13
 _GROWTH = 1.2
 _END_RADII = 1.1
-_BLOCK_VECTORS, _BLOCK_QUERIES = 65_536, 512
 
 
 class CollisionIndex:
@@ -67,23 +68,20 @@ class CollisionIndex:
             radius *= _GROWTH
 
 
-def _matrix(rows: pd.Series) -> np.ndarray:
-    return np.stack(rows.to_numpy()).astype(np.float64)
+def _build(rows: pa.StructArray) -> tuple[CollisionIndex, np.ndarray]:
+    return CollisionIndex(matrix(rows.field("vector"))), rows.field("id").to_numpy()
 
 
-def _search_block(k: int):
-    def search(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(vectors) and len(queries):
-            index, ids = CollisionIndex(_matrix(vectors["vector"])), vectors["id"].to_numpy()
-            for query_id, query in zip(queries["id"].to_numpy(), _matrix(queries["vector"])):
-                at, scores = index.search(query, k + 1)
-                other = ids[at] != query_id
-                at, scores = at[other], scores[other]
-                best = np.lexsort((ids[at], -scores))[:k]
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[at[best]], "score": scores[best]}))
-        empty = pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return pd.concat(found or [empty]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
+def _search(k: int):
+    def search(block: tuple[CollisionIndex, np.ndarray], queries: pa.StructArray) -> pa.RecordBatch:
+        (index, ids), found = block, []
+        for query_id, query in zip(queries.field("query_id").to_numpy(), matrix(queries.field("vector"))):
+            at, scores = index.search(query, k + 1)
+            other = ids[at] != query_id
+            at, scores = at[other], scores[other]
+            best = np.lexsort((ids[at], -scores))[:k]
+            found.append((np.full(len(best), query_id), ids[at[best]], scores[best]))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["query_id", "vec_id", "score"])
     return search
 
 
@@ -93,24 +91,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
 
     ``score`` is the inner product in double precision; ties go to the smaller id. A row is
     never its own neighbour. Vectors that are null, zero, or hold null or non-finite
-    components take no part, on either side. Both tables are cut into blocks of bounded
-    size, and every pair of blocks is one task's work.
+    components take no part, on either side, and a query meets only vectors of its own
+    length. Vectors are cut into blocks, each indexed once; queries are copied to the blocks.
     """
-    def usable(table: DataFrame) -> DataFrame:
-        rows = table.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
+    def usable(table: DataFrame, name: str) -> DataFrame:
+        rows = table.select(F.col(key).cast("long").alias(name), F.col(vector).alias("vector"))
         finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-        return rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-
-    n_vectors, n_queries = vectors.count(), queries.count()
-    rows, asked = max(1, -(-n_vectors // _BLOCK_VECTORS)), max(1, -(-n_queries // _BLOCK_QUERIES))
-    block = F.pmod(F.xxhash64("id"), F.lit(rows)).alias("block")
-    part = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(asked)).alias("part")
-    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(asked - 1).cast("long")))
-    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(rows - 1).cast("long")))
-    left = usable(vectors).select("id", "vector", block, every_part.alias("part"))
-    right = usable(queries).select("id", "vector", part, every_block.alias("block"))
-    found = (left.groupBy("block", "part").cogroup(right.groupBy("block", "part"))
-             .applyInPandas(_search_block(k), "query_id long, vec_id long, score double"))
+        return rows.where(F.col(name).isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+
+    found = search_blocks(usable(vectors, "id"), usable(queries, "query_id"), _build, _search(k),
+                          "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
