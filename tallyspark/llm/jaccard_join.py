@@ -42,6 +42,7 @@ _PIVOTS_PER_ROUND = 256
 _PIVOT_GROWTH = 4
 _PIVOT_SHINGLES = 1_000_000
 _LEADERS_PER_ROUND = 1024
+_FIRST_BANDS = 6
 _SMALL_CELL = 16
 
 
@@ -129,9 +130,27 @@ def _leader_groups(cells: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([nodes[:0], *found])))
 
 
-def related_pairs(described: DataFrame) -> DataFrame:
+def regions(described: DataFrame) -> DataFrame:
+    """(node, region): sets that a common band and enough common samples join, directly or through others.
+
+    A few of the bands find most of them. Of the other bands, only cells that hold sets
+    of different regions are looked at, so a large group of near copies is met a few times,
+    not once in every band.
+    """
+    known = None
+    for first, count in ((1, _FIRST_BANDS), (_FIRST_BANDS + 1, BANDS)):
+        with temporary_tables(described.sparkSession):
+            pairs = related_pairs(described.withColumn("bands", F.slice("bands", first, count)), known)
+            joined = pairs if known is None else pairs.unionByName(known.select(F.col("node").alias("a"), F.col("region").alias("b")))
+            known = written(components(joined), "regions", outlives=True).withColumnRenamed("component", "region")
+    return known
+
+
+def related_pairs(described: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """(a, b): pairs of related sets that join the sets related through a common band.
 
+    Sets of one region of ``known`` (node, region) need no joining.
+
     In every band's cell the members are compared with a leader, not with each other.
     Members not close to it choose more leaders, until none is left over; each round takes
     four times as many. Leaders related to each other are one group, and a member is paired
@@ -140,11 +159,19 @@ def related_pairs(described: DataFrame) -> DataFrame:
     """
     sets = described.groupBy("node").agg(*[F.any_value(c).alias(c) for c in ("bands", "b0", "b1", "b2", "b3")])
     rows = sets.select("node", F.explode("bands").alias("cell"))
-    shared = written(rows.groupBy("cell").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    if known is None:
+        placed = rows.withColumn("region", F.col("node"))
+    else:
+        placed = rows.join(known, "node", "left").withColumn("region", F.coalesce("region", "node"))
+    shared = written(placed.groupBy("cell").agg(F.min("region").alias("low"), F.max("region").alias("high"))
                      .where("low < high").select("cell"), "shared-cells")
-    members = written(rows.join(shared, "cell").distinct()
+    # Of two sets to be joined, one lies outside the cell's largest region: only such sets must lead.
+    placed = written(placed.join(shared, "cell").distinct(), "placed-sets")
+    largest = (placed.groupBy("cell", "region").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("cell").agg(F.max_by("region", F.struct("n", "region")).alias("largest")))
+    members = written(placed.join(largest, "cell")
                       .join(sets.select("node", F.struct("node", "b0", "b1", "b2", "b3").alias("set")), "node")
-                      .select("cell", "set", F.lit(False).alias("met")), "cells")
+                      .select("cell", "set", (F.col("region") == F.col("largest")).alias("met")), "cells")
     found, count = None, 1
     while True:
         turn = F.row_number().over(Window.partitionBy("cell").orderBy("set"))
@@ -316,16 +343,16 @@ def _near_duplicates(documents: DataFrame, words: int, percent: int, key: str, t
     described = written(texts.mapInArrow(_described(words), "id long, text_key long, n_shingles long, node long, "
                                          "bands array<long>, b0 long, b1 long, b2 long, b3 long"), "shingle-sets")
     filled = described.where("n_shingles > 0 AND id IS NOT NULL")
-    with temporary_tables(documents.sparkSession):
-        regions = written(components(related_pairs(filled)), "regions", outlives=True).withColumnRenamed("component", "region")
+    in_region = regions(filled)
 
     # One document stands for all with the same set.
-    chosen = (filled.join(regions, "node").groupBy("region", "node", "n_shingles")
+    chosen = (filled.join(in_region, "node").groupBy("region", "node", "n_shingles")
               .agg(F.min(F.struct("id", "text_key")).alias("first")))
     chosen = written(chosen.select("region", "node", "n_shingles", "first.*"), "region-members")
     sizes = chosen.groupBy("region").agg(F.sum("n_shingles").alias("total"), F.count(F.lit(1)).alias("documents"))
     parts = F.ceil(F.greatest(F.col("total") / REGION_SHINGLES, F.col("documents") / REGION_DOCUMENTS)).cast("long")
-    chosen = chosen.join(sizes, "region").withColumn("parts", parts)
+    # Written with its real size, the list of members is not taken for one that needs all texts shuffled.
+    chosen = written(chosen.join(sizes, "region").withColumn("parts", parts), "region-parts")
     members = written(texts.join(chosen.select("region", "node", "id", "text_key", "n_shingles", "parts"), ["id", "text_key"])
                       .dropDuplicates(["region", "node"])
                       .select("region", "node", "n_shingles", "text", "parts",
