@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyspark.llm.copies import sketched, terms, texts_in, weights
 from tallyspark.operators.materialize import temporary_tables, written
 
+_END_CHARS = 16
+
 
 def _lines(text: str) -> Column:
     return F.split(F.col(text), "\n")
@@ -17,16 +19,13 @@ def _visible(line: Column) -> Column:
     return F.trim(line) != ""
 
 
-def _halves(line: Column) -> Column:
-    """Hashes of the first and of the last half of a line's words: one of them outlives an edit."""
-    words = F.split(F.trim(line), r"\s+")
-    half = F.floor(F.size(words) / 2).cast("int")
-    both = F.array(F.xxhash64(F.lit("first"), F.slice(words, F.lit(1), half)), F.xxhash64(F.lit("last"), F.slice(F.reverse(words), F.lit(1), half)))
-    return F.when(half > 0, both).otherwise(F.array().cast("array<bigint>"))
+def _ends(line: Column) -> Column:
+    """The first and the last characters of a line: one of them outlives an edit."""
+    return F.array(F.left(line, F.lit(_END_CHARS)), F.right(line, F.lit(_END_CHARS)))
 
 
 def _frequent_lines(known: DataFrame, max_ratio: float, min_pages: int, min_holders: int) -> DataFrame:
-    """(host, frequent, halves): lines on more than ``max_ratio`` of a host's different pages, and their halves."""
+    """(host, frequent, ends): lines on more than ``max_ratio`` of a host's different pages, and their ends."""
     totals = written(known.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
                      .where(F.col("pages") >= min_pages), "host-pages")
     # Lines are counted by a 64-bit hash first; only the frequent ones are then read as text.
@@ -38,7 +37,7 @@ def _frequent_lines(known: DataFrame, max_ratio: float, min_pages: int, min_hold
     lines = known.select("host", F.explode(F.array_distinct(_lines("text"))).alias("line")).where(_visible(F.col("line")))
     return (lines.withColumn("line_hash", F.xxhash64("line")).join(frequent, ["host", "line_hash"])
             .groupBy("host").agg(F.collect_set("line").alias("frequent"))
-            .withColumn("halves", F.array_distinct(F.flatten(F.transform("frequent", _halves)))))
+            .withColumn("ends", F.array_distinct(F.flatten(F.transform("frequent", _ends)))))
 
 
 def boilerplate_lines(pages: DataFrame, max_ratio: float, min_pages: int, min_holders: int, host: str = "source",
@@ -48,8 +47,8 @@ def boilerplate_lines(pages: DataFrame, max_ratio: float, min_pages: int, min_ho
     Such a line must also stand on at least ``min_holders`` pages, as two pages of a small
     host can share a line by chance. Copies and near copies of a page count as one page, so
     a page served many times does not make its own lines look like boilerplate. Pages are
-    compared by the lines that only they have; a line that shares its first or last half
-    with a frequent one is that line edited. A page without lines of its own is compared as
+    compared by the lines that only they have; a line that shares its first or last 16
+    characters with a frequent one is that line edited. A page without lines of its own is compared as
     a whole. Hosts with fewer than ``min_pages`` different pages have no boilerplate. The
     array is short: a line needs ``max_ratio`` of the pages, so a host has at most (lines per
     page / max_ratio) of them.
@@ -60,9 +59,10 @@ def boilerplate_lines(pages: DataFrame, max_ratio: float, min_pages: int, min_ho
 
     # Copies can only lower a count, so no other line can be boilerplate.
     held = known.join(lists, "host")
-    own = F.array_join(F.filter(F.array_except(_lines("text"), "frequent"), lambda line: ~F.arrays_overlap(_halves(line), F.col("halves"))), "\n")
-    different = sketched(held.select("host", "page", F.when(_visible(own), own).otherwise(F.col("text")).alias("own"))
-                         .select("host", "page", terms(F.col("own")).alias("terms")))
+    own = F.array_join(F.filter(F.array_except(_lines("text"), "frequent"), lambda line: ~F.arrays_overlap(_ends(line), F.col("ends"))), "\n")
+    # Inside an array of one, the lines are worked out once, though they are used twice.
+    compared = F.transform(F.array(own), lambda lines: F.when(_visible(lines), lines).otherwise(F.col("text")))[0]
+    different = sketched(held.select("host", "page", terms(compared).alias("terms")))
     different = written(different.select("host", "page", "low", "high").distinct(), "different-pages")
     weighed = weights(different, ["host"])
     totals = (weighed.groupBy("host").agg(texts_in(F.col("n") * F.col("weight")).alias("pages"))
