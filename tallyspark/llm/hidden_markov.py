@@ -54,7 +54,9 @@ def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     """(hash and ending of every token, tokens per text); each text ends with an end token."""
     data, starts, ends, counts = word_spans(texts, lower=True)
     after = np.cumsum(counts)
-    endings = (data[ends - 1].astype(np.int64) * 256 + data[ends - 2]) % ENDINGS
+    # A word of one byte ends in that byte alone, whatever stands before it.
+    before_last = np.where(ends - starts > 1, data[ends - 2], 0)
+    endings = (data[ends - 1].astype(np.int64) * 256 + before_last) % ENDINGS
     return (np.insert(span_hashes(data, starts, ends).view(np.int64), after, _END),
             np.insert(endings, after, 0), counts + 1)
 

@@ -96,6 +96,19 @@ def test_likelihoods_count_every_token(spark, monkeypatch):
     assert hidden_markov.score_texts(documents.where("doc_id < 0"), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("frequent", [1, 100])
+def test_likelihoods_take_a_one_letter_word_as_one_word_after_any_white_space(spark, monkeypatch, frequent):
+    monkeypatch.setattr(hidden_markov, "FREQUENT_WORDS", frequent)
+    texts = ["a b\ta\nb\x0ba\x0cb\ra", "b\ta a", "\tA\n", "c\ta"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = Counter(w for t in texts[:3] for w in tokens(t))
+    total, different = sum(counts.values()), len(counts)
+    for row in hidden_markov.score_texts(documents, F.col("doc_id") != 3).collect():
+        words = tokens(texts[row.doc_id])
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(w in counts for w in words), total)
+        assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + different + 1)) for w in words))
+
+
 def paths(states, length):
     return itertools.product(range(states), repeat=length)
 
