@@ -15,13 +15,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyspark.llm.components import components
 from tallyspark.llm.words import mixed, text_slices, window_hashes, word_hashes
-from tallyspark.operators.materialize import temporary_tables, written
+from tallyspark.operators.materialize import filtered_joins, temporary_tables, written
 
 # Two documents meet when they agree on all samples of one band. At similarity 0.8 they fail
 # to meet in any of the bands with probability (1 - 0.8**4)**52, about 1e-12.
@@ -41,8 +40,8 @@ REGION_DOCUMENTS = 5_000
 _PIVOTS_PER_ROUND = 256
 _PIVOT_GROWTH = 4
 _PIVOT_SHINGLES = 1_000_000
-_LEADERS_PER_ROUND = 1024
-_FIRST_BANDS = 6
+# Sets of neighbouring cells that a task looks at together.
+_ROWS_AT_ONCE = 1 << 17
 _SMALL_CELL = 16
 
 
@@ -108,94 +107,72 @@ def _described(words: int):
     return rows
 
 
-def _related(left: Column, right: Column, bits: int = _RELATED_BITS) -> Column:
-    differing = sum((F.bit_count(left[f"b{k}"].bitwiseXOR(right[f"b{k}"])) for k in range(4)), F.lit(0))
-    return differing <= _BITS - bits
+def groups_in_cells(cells: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(last set of each set's group, sets that led) by position; ``cells`` is sorted.
 
-
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def _leader_groups(cells: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """For the leaders of each cell: the smallest leader each is related to, directly or through others."""
-    for leaders in cells:
-        flat, ends, found = leaders.flatten(), leaders.offsets.to_numpy() - leaders.offsets[0].as_py(), []
-        nodes = flat.field("node").to_numpy()
-        bits = np.column_stack([flat.field(f"b{k}").to_numpy().view(np.uint64) for k in range(4)])
-        for start, end in zip(ends, ends[1:]):
-            own, some = nodes[start:end], bits[start:end]
-            differing = sum(np.bitwise_count(some[:, None, k] ^ some[None, :, k]).astype(np.int16) for k in range(4))
-            related, past = differing <= _BITS - _RELATED_BITS, None
-            while past is None or (past != own).any():
-                past, own = own, np.where(related, own[None], np.iinfo(np.int64).max).min(axis=1)
-            found.append(own)
-        yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([nodes[:0], *found])))
-
-
-def regions(described: DataFrame) -> DataFrame:
-    """(node, region): sets that a common band and enough common samples join, directly or through others.
-
-    A few of the bands find most of them. Of the other bands, only cells that hold sets
-    of different regions are looked at, so a large group of near copies is met a few times,
-    not once in every band.
+    All cells take turns side by side. The first set of a cell that isn't close to an earlier
+    leader leads: it joins the groups of all sets of the cell that it is related to. A cell is
+    done when it is one group, or when no set is left to lead.
     """
-    known = None
-    for first, count in ((1, _FIRST_BANDS), (_FIRST_BANDS + 1, BANDS)):
-        with temporary_tables(described.sparkSession):
-            pairs = related_pairs(described.withColumn("bands", F.slice("bands", first, count)), known)
-            joined = pairs if known is None else pairs.unionByName(known.select(F.col("node").alias("a"), F.col("region").alias("b")))
-            known = written(components(joined), "regions", outlives=True).withColumnRenamed("component", "region")
-    return known
-
-
-def related_pairs(described: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """(a, b): pairs of related sets that join the sets related through a common band.
+    group, met, led = np.arange(len(cells)), np.zeros(len(cells), bool), np.zeros(len(cells), bool)
+    rows = group.copy()
+    while len(rows):
+        starts = np.flatnonzero(np.diff(cells[rows], prepend=~cells[rows[:1]]))
+        turn = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(rows)))
+        least, most = np.minimum.reduceat(group[rows], starts), np.maximum.reduceat(group[rows], starts)
+        waiting = (least < most) & ~np.logical_and.reduceat(met[rows], starts)
+        if not waiting.all():
+            rows = rows[waiting[turn]]
+            continue
+        leaders = np.minimum.reduceat(np.where(met[rows], len(cells), rows), starts)
+        led[leaders] = True
+        differing = np.bitwise_count(bits[rows] ^ bits[leaders[turn]]).sum(axis=1, dtype=np.int64)
+        related = differing <= _BITS - _RELATED_BITS
+        joined = np.maximum.reduceat(np.where(related, group[rows], -1), starts)
+        renamed = np.arange(len(cells))
+        renamed[group[rows[related]]] = joined[turn[related]]
+        group[rows] = renamed[group[rows]]
+        met[rows[differing <= _BITS - _CLOSE_BITS]] = True
+    return group, led
+
+
+def _pairs_in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of each set with the last one of its group, for rows sorted by cell."""
+    def pairs(rows: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+        last, led = groups_in_cells(rows[:, 0], rows[:, 2:].view(np.uint64))
+        some = np.flatnonzero(last != np.arange(len(rows)))
+        nodes = np.unique(np.column_stack([rows[some, 1], rows[last[some], 1]]), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(nodes[:, 0]), pa.array(nodes[:, 1])], names=["a", "b"]), rows[led]
+
+    held = [np.empty((0, 6), np.int64)]
+    for batch in batches:
+        held.append(np.column_stack([column.to_numpy() for column in batch.columns]))
+        if sum(map(len, held)) < _ROWS_AT_ONCE:
+            continue
+        rows = np.concatenate(held)
+        # The last cell may go on. Of one that is too long to hold, the leaders do.
+        cut = int(np.searchsorted(rows[:, 0], rows[-1, 0]))
+        found, leaders = pairs(rows[:cut] if cut else rows)
+        held = [rows[cut:] if cut else leaders]
+        yield found
+    yield pairs(np.concatenate(held))[0]
+
+
+def related_pairs(described: DataFrame) -> DataFrame:
+    """(a, b): pairs of sets that join the sets related through a common band.
+
+    A task reads the cells of a band sorted, so each set gives at most one pair in a cell,
+    however many sets of the cell it is related to.
+    """
+    bits = ("b0", "b1", "b2", "b3")
+    sets = described.groupBy("node").agg(*[F.any_value(c).alias(c) for c in ("bands", *bits)])
+    return (sets.select(F.explode("bands").alias("cell"), "node", *bits).repartition("cell").sortWithinPartitions("cell", "node")
+            .mapInArrow(_pairs_in_cells, "a long, b long").distinct())
 
-    Sets of one region of ``known`` (node, region) need no joining.
 
-    In every band's cell the members are compared with a leader, not with each other.
-    Members not close to it choose more leaders, until none is left over; each round takes
-    four times as many. Leaders related to each other are one group, and a member is paired
-    once with each group, so pairs grow with the members. A cell is done early when all of
-    its members are related to the same group.
-    """
-    sets = described.groupBy("node").agg(*[F.any_value(c).alias(c) for c in ("bands", "b0", "b1", "b2", "b3")])
-    rows = sets.select("node", F.explode("bands").alias("cell"))
-    if known is None:
-        placed = rows.withColumn("region", F.col("node"))
-    else:
-        placed = rows.join(known, "node", "left").withColumn("region", F.coalesce("region", "node"))
-    shared = written(placed.groupBy("cell").agg(F.min("region").alias("low"), F.max("region").alias("high"))
-                     .where("low < high").select("cell"), "shared-cells")
-    # Of two sets to be joined, one lies outside the cell's largest region: only such sets must lead.
-    placed = written(placed.join(shared, "cell").distinct(), "placed-sets")
-    largest = (placed.groupBy("cell", "region").agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("cell").agg(F.max_by("region", F.struct("n", "region")).alias("largest")))
-    members = written(placed.join(largest, "cell")
-                      .join(sets.select("node", F.struct("node", "b0", "b1", "b2", "b3").alias("set")), "node")
-                      .select("cell", "set", (F.col("region") == F.col("largest")).alias("met")), "cells")
-    found, count = None, 1
-    while True:
-        turn = F.row_number().over(Window.partitionBy("cell").orderBy("set"))
-        leaders = (members.where("NOT met").select("cell", "set", turn.alias("turn")).where(F.col("turn") <= count)
-                   .groupBy("cell").agg(F.collect_list("set").alias("leaders")))
-        leaders = leaders.select("cell", F.arrays_zip(F.col("leaders").alias("leader"), _leader_groups("leaders").alias("group")).alias("leaders"))
-        compared = written(members.join(leaders, "cell").select(
-            "cell", "set", "met", F.exists("leaders", lambda one: one["leader"]["node"] == F.col("set.node")).alias("leads"),
-            F.exists("leaders", lambda one: _related(F.col("set"), one["leader"], _CLOSE_BITS)).alias("close"),
-            F.array_distinct(F.transform(F.filter("leaders", lambda one: _related(F.col("set"), one["leader"])),
-                                         lambda one: one["group"])).alias("groups")), "compared")
-        pairs = compared.select(F.col("set.node").alias("a"), F.explode("groups").alias("b")).where("a <> b").distinct()
-        found = pairs if found is None else found.unionByName(pairs)
-        sizes = compared.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
-        joined = (compared.select("cell", F.explode("groups").alias("group")).groupBy("cell", "group").agg(F.count(F.lit(1)).alias("n"))
-                  .join(sizes, ["cell", "n"]).select("cell"))
-        # Leaders are done: each has met every set of its cell.
-        left = (compared.where("NOT leads").join(joined, "cell", "left_anti")
-                .select("cell", "set", (F.col("met") | F.col("close")).alias("met")))
-        still = left.where("NOT met").select("cell").distinct()
-        members = written(left.join(still, "cell"), "cells")
-        if not members.head(1):
-            return found.distinct()
-        count = min(4 * count, _LEADERS_PER_ROUND)
+def regions(described: DataFrame) -> DataFrame:
+    """(node, region): sets that a common band and enough common samples join, directly or through others."""
+    return components(related_pairs(described)).withColumnRenamed("component", "region")
 
 
 class _Links:
@@ -351,12 +328,13 @@ def _near_duplicates(documents: DataFrame, words: int, percent: int, key: str, t
     chosen = written(chosen.select("region", "node", "n_shingles", "first.*"), "region-members")
     sizes = chosen.groupBy("region").agg(F.sum("n_shingles").alias("total"), F.count(F.lit(1)).alias("documents"))
     parts = F.ceil(F.greatest(F.col("total") / REGION_SHINGLES, F.col("documents") / REGION_DOCUMENTS)).cast("long")
-    # Written with its real size, the list of members is not taken for one that needs all texts shuffled.
     chosen = written(chosen.join(sizes, "region").withColumn("parts", parts), "region-parts")
-    members = written(texts.join(chosen.select("region", "node", "id", "text_key", "n_shingles", "parts"), ["id", "text_key"])
-                      .dropDuplicates(["region", "node"])
-                      .select("region", "node", "n_shingles", "text", "parts",
-                              F.pmod(F.xxhash64("node"), F.col("parts")).alias("part")), "region-texts")
+    with filtered_joins(documents.sparkSession):
+        # Only texts of sets in a region are shuffled; every region has more than one set.
+        members = written(texts.join(chosen.where("documents > 1").select("region", "node", "id", "text_key", "n_shingles", "parts"), ["id", "text_key"])
+                          .dropDuplicates(["region", "node"])
+                          .select("region", "node", "n_shingles", "text", "parts",
+                                  F.pmod(F.xxhash64("node"), F.col("parts")).alias("part")), "region-texts")
     links = (members.where("parts = 1").select("region", "node", "text").groupBy("region")
              .applyInPandas(_linked(words, percent), "a long, b long"))
     large = _links_of_large_regions(members.where("parts > 1"), words, percent)

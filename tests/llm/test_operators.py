@@ -10,6 +10,7 @@ import re
 import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -95,6 +96,38 @@ def test_partners_related_to_different_leaders_are_paired(spark):
     assert {(9, 10), (10, 9)} & {tuple(r) for r in jaccard_join.related_pairs(described).collect()}
 
 
+def test_sets_related_to_several_leaders_give_one_pair_each(spark):
+    """Made-up samples: all others are loosely related to both 1 and 2, which aren't related to each other."""
+    def ones(start, end):
+        return (1 << end) - (1 << start)
+    bits = [0, ones(0, 60), *(ones(0, 30) ^ ones(100 + i, 101 + i) for i in range(20))]
+    rows = [(node, [7], *np.frombuffer(b.to_bytes(32, "little"), "<i8").tolist()) for node, b in enumerate(bits, 1)]
+    described = spark.createDataFrame(rows, "node long, bands array<long>, b0 long, b1 long, b2 long, b3 long")
+    pairs = {tuple(r) for r in jaccard_join.related_pairs(described).collect()}
+    assert len(pairs) == len(bits) - 1 and {node for pair in pairs for node in pair} == set(range(1, len(bits) + 1))
+
+
+def test_cells_read_in_parts_join_the_same_sets(monkeypatch):
+    pick = np.random.default_rng(5)
+    bases = pick.integers(0, 2**63, (6, 4))
+    rows = np.array([(cell, 100 * cell + i, *(bases[cell % 6] ^ (1 << pick.integers(0, 48, 4)))) for cell in range(-20, 20) for i in range(cell % 9 + 1)])
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in rows[i:i + 7].T], names=["cell", "node", "b0", "b1", "b2", "b3"])
+               for i in range(0, len(rows), 7)]
+
+    def joined():
+        graph = {}
+        for found in jaccard_join._pairs_in_cells(iter(batches)):
+            for a, b in zip(found["a"].to_pylist(), found["b"].to_pylist()):
+                whole = graph.get(a, {a}) | graph.get(b, {b})
+                graph.update(dict.fromkeys(whole, whole))
+        return {frozenset(g) for g in graph.values()}
+    whole = joined()
+    assert whole == {frozenset(100 * c + i for i in range(c % 9 + 1)) for c in range(-20, 20) if c % 9}
+    for limit in (1, 10, 25):
+        monkeypatch.setattr(jaccard_join, "_ROWS_AT_ONCE", limit)
+        assert joined() == whole
+
+
 def test_many_related_documents_without_links_need_no_deep_stack():
     sets = [np.array([*range(8), *range(100 + 5 * i, 105 + 5 * i)], np.uint64) for i in range(2000)]
     sets.append(sets[-1])
