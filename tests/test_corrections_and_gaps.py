@@ -51,6 +51,19 @@ def test_corrections_replace_readings_and_loading_again_changes_nothing(spark, s
     assert state()[1:] == (kept, summary)
 
 
+def test_a_load_adds_only_the_readings_that_it_changes(spark, scratch):
+    def load(record_id, hour, tenths):
+        row = ("010000-99999", dt.datetime(1901, 1, 1, hour), T0 + dt.timedelta(minutes=record_id), record_id, tenths, "1")
+        corrections.load_delivery(spark, spark.createDataFrame([row], "station_id string, observed_at timestamp_ntz, received_at timestamp_ntz, "
+                                                               "record_id long, tenths int, quality string"), scratch)
+        return {r.file for r in spark.read.parquet(f"{scratch}/readings").selectExpr("input_file_name() file").collect()}
+    first = load(1, 6, 100)
+    second = load(2, 12, 50)
+    assert first < second and load(2, 12, 50) == second
+    load(3, 6, 20)
+    assert [(r.readings, r.mean_temp, r.max_tenths) for r in corrections.yearly_summary(spark, scratch).collect()] == [(2, 3.5, 50)]
+
+
 def test_no_valid_reading_gives_an_empty_table(spark, scratch):
     tables = write_tables(spark, scratch, weather_records=weather_rows(["short", weather_line("+9999")]))
     assert corrections.apply_weather_corrections(spark, tables).count() == 0
