@@ -162,12 +162,17 @@ def related_pairs(described: DataFrame) -> DataFrame:
     """(a, b): pairs of sets that join the sets related through a common band.
 
     A task reads the cells of a band sorted, so each set gives at most one pair in a cell,
-    however many sets of the cell it is related to.
+    however many sets of the cell it is related to. The sets that one set meets in different
+    cells are then paired with each other instead: they are few, so near copies of a text
+    give about one pair each, not one for each band.
     """
     bits = ("b0", "b1", "b2", "b3")
     sets = described.groupBy("node").agg(*[F.any_value(c).alias(c) for c in ("bands", *bits)])
-    return (sets.select(F.explode("bands").alias("cell"), "node", *bits).repartition("cell").sortWithinPartitions("cell", "node")
-            .mapInArrow(_pairs_in_cells, "a long, b long").distinct())
+    pairs = (sets.select(F.explode("bands").alias("cell"), "node", *bits).repartition("cell").sortWithinPartitions("cell", "node")
+             .mapInArrow(_pairs_in_cells, "a long, b long"))
+    met = pairs.groupBy("a").agg(F.collect_set("b").alias("met")).withColumn("b", F.array_max("met"))
+    joined = F.array_append(F.array_remove("met", F.col("b")), F.col("a"))
+    return met.select(F.explode(joined).alias("a"), "b").distinct()
 
 
 def regions(described: DataFrame) -> DataFrame:

@@ -107,6 +107,17 @@ def test_sets_related_to_several_leaders_give_one_pair_each(spark):
     assert len(pairs) == len(bits) - 1 and {node for pair in pairs for node in pair} == set(range(1, len(bits) + 1))
 
 
+def test_sets_with_many_partners_need_few_pairs(spark):
+    """Made-up samples: forty near copies meet in thirty bands, each time without some of the others."""
+    rows = [(node, [band if (node * 7 + band * 11) % 5 else 1000 * node + band for band in range(30)], 0, 0, 0, 0) for node in range(40)]
+    described = spark.createDataFrame(rows, "node long, bands array<long>, b0 long, b1 long, b2 long, b3 long")
+    pairs = {tuple(r) for r in jaccard_join.related_pairs(described).collect()}
+    joined = {39}
+    for _ in rows:
+        joined |= {node for pair in pairs if joined & {*pair} for node in pair}
+    assert joined == set(range(40)) and len(pairs) < 50
+
+
 def test_cells_read_in_parts_join_the_same_sets(monkeypatch):
     pick = np.random.default_rng(5)
     bases = pick.integers(0, 2**63, (6, 4))
