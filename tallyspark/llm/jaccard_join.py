@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.components import components
 from tallyspark.llm.words import mixed, text_slices, window_hashes, word_hashes
-from tallyspark.operators.materialize import filtered_joins, temporary_tables, written
+from tallyspark.operators.materialize import filtered_joins, short_batches, temporary_tables, written
 
 # Two documents meet when they agree on all samples of one band. At similarity 0.8 they fail
 # to meet in any of the bands with probability (1 - 0.8**4)**52, about 1e-12.
@@ -322,8 +322,9 @@ def link_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
 def _near_duplicates(documents: DataFrame, words: int, percent: int, key: str, text: str) -> DataFrame:
     texts = documents.select(F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("text_key"),
                              F.col(text).alias("text"))
-    described = written(texts.mapInArrow(_described(words), "id long, text_key long, n_shingles long, node long, "
-                                         "bands array<long>, b0 long, b1 long, b2 long, b3 long"), "shingle-sets")
+    with short_batches(documents.sparkSession):
+        described = written(texts.mapInArrow(_described(words), "id long, text_key long, n_shingles long, node long, "
+                                             "bands array<long>, b0 long, b1 long, b2 long, b3 long"), "shingle-sets")
     filled = described.where("n_shingles > 0 AND id IS NOT NULL")
     in_region = regions(filled)
 

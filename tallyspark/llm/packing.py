@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.bpe import SPLIT_PATTERN, Encoder
 from tallyspark.llm.numbering import numbered
-from tallyspark.operators.materialize import written
+from tallyspark.operators.materialize import short_batches, written
 
 
 def _encoder(ranks: dict[bytes, int]) -> Encoder:
@@ -142,9 +142,10 @@ def pack_documents(documents: DataFrame, ranks: dict[bytes, int], window: int =
     spark = documents.sparkSession
     rows = documents.select(key, text)
     key_type = rows.schema[key].dataType.simpleString()
-    tokenised = written(rows.mapInArrow(
-        _tokenised(spark.sparkContext.broadcast(ranks), window, end_id, with_ids),
-        f"key {key_type}, doc_tokens long, crcs array<long>, pieces array<binary>"), "tokenised")
+    with short_batches(spark):
+        tokenised = written(rows.mapInArrow(
+            _tokenised(spark.sparkContext.broadcast(ranks), window, end_id, with_ids),
+            f"key {key_type}, doc_tokens long, crcs array<long>, pieces array<binary>"), "tokenised")
 
     pieces = (tokenised.select("key", "doc_tokens", F.posexplode("crcs").alias("i", "ids_crc32"),
                                *(["pieces"] if with_ids else []))

@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.words import mixed, sliding_min, text_slices, window_hashes, word_hashes
-from tallyspark.operators.materialize import temporary_tables, written
+from tallyspark.operators.materialize import short_batches, temporary_tables, written
 
 # Words in the runs whose hashes compete to be a window's minimiser.
 MINIMISER_WORDS = 8
 _STRETCHES_PER_BUCKET = 20_000
+# Texts that are rewritten before they are passed on.
+_TEXTS_AT_ONCE = 1000
+_NONE = np.empty(0, np.uint64)
 
 
 def _stretches(texts: pa.Array, window: int) -> Iterator[tuple]:
@@ -38,7 +41,8 @@ def _stretches(texts: pa.Array, window: int) -> Iterator[tuple]:
             hashes, own = windows[at:at + max(0, n - window + 1)], smallest[at:at + max(0, n - window + 1)]
             at += n
             if not len(hashes):
-                yield i, hashes[:0], hashes[:0], hashes[:0], hashes[:0], hashes
+                # An empty part of the hashes would keep all of them in memory.
+                yield i, _NONE, _NONE, _NONE, _NONE, _NONE
                 continue
             starts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
             # A minimiser recurring in a long text may join two stretches; cut them at window length,
@@ -112,7 +116,7 @@ def _later_windows(bucket: pd.DataFrame) -> pd.DataFrame:
 
 
 def _without_spans(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole.slice(at, _TEXTS_AT_ONCE) for whole in batches for at in range(0, len(whole), _TEXTS_AT_ONCE)):
         totals, removed, kept = [], [], []
         for text, spans in zip(batch.column("text"), batch.column("spans")):
             words = (text.as_py() or "").encode().split()
@@ -176,7 +180,7 @@ def remove_repeated(documents: DataFrame, window: int = 50, key: str = "doc_id",
     without a key keeps all of its words. The other columns stay; columns named like the
     new ones are replaced.
     """
-    with temporary_tables(documents.sparkSession):
+    with temporary_tables(documents.sparkSession), short_batches(documents.sparkSession):
         spans = written(repeated_spans(documents, window, key, text), "repeated-spans", outlives=True)
     spans = spans.toDF("_id", "_span_text_key", "_spans")
     added = ("n_words", "n_removed", "kept")

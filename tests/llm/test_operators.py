@@ -173,6 +173,17 @@ def test_repeated_passages_equal_brute_force(documents, texts):
         assert (row.n_words, row.n_removed, row.id) == (len(words), len(gone), "clash")
 
 
+def test_short_texts_keep_no_hashes_of_others_in_memory():
+    found = [f[:5] for f in substring_dedup._stretches(pa.array(["word " * 40_000, "too short"]), 50)]
+    assert all(part.base is None or part.base.nbytes < 10_000 for part in found[1][1:])
+
+
+def test_texts_are_rewritten_a_part_of_a_batch_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"text": ["a  b"] * 2500, "spans": pa.nulls(2500, pa.list_(pa.int32()))})
+    parts = list(substring_dedup._without_spans(iter([batch]), 50))
+    assert max(map(len, parts)) <= 1000 and [k for p in parts for k in p["kept"].to_pylist()] == ["a b"] * 2500
+
+
 def test_packing_keeps_every_id_once(documents, texts):
     vocabulary = ranks("byte_bpe_50k.tiktoken")
     reference = tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
