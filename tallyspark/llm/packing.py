@@ -17,16 +17,11 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.bpe import SPLIT_PATTERN, Encoder
+from tallyspark.llm.bpe import SPLIT_PATTERN
 from tallyspark.llm.numbering import numbered
 from tallyspark.operators.materialize import short_batches, written
 
 
-def _encoder(ranks: dict[bytes, int]) -> Encoder:
-    tokens = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return Encoder(lambda text: np.array(tokens.encode_ordinary(text), "<u4").tobytes())
-
-
 def fills(window: int, coarse: int = 16) -> np.ndarray:
     """Combinations of two or three lengths that sum to ``window`` (a pair's third length is 0).
 
@@ -114,12 +109,12 @@ def _tokenised(shared, window: int, end_id: int, with_ids: bool):
     end = np.array([end_id], "<u4").tobytes()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One encoder a task: what it remembers is freed with the task.
-        encoder = _encoder(shared.value)
+        tokens = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
         for batch in batches:
             totals, digests, pieces = [], [], []
             for text in batch.column(1):
-                ids = encoder.packed(text.as_py()) + end
+                # Remembering the ids of words is no faster here, and takes memory.
+                ids = np.array(tokens.encode_ordinary(text.as_py() or ""), "<u4").tobytes() + end
                 cut = [ids[i:i + 4 * window] for i in range(0, len(ids), 4 * window)]
                 totals.append(len(ids) // 4)
                 digests.append([zlib.crc32(piece) for piece in cut])
@@ -127,6 +122,8 @@ def _tokenised(shared, window: int, end_id: int, with_ids: bool):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(totals, pa.int64()), pa.array(digests, pa.list_(pa.int64())),
                  pa.array(pieces, pa.list_(pa.binary()))], names=["key", "doc_tokens", "crcs", "pieces"])
+        # The worker waits for its next task while others sort and write the pieces.
+        pa.default_memory_pool().release_unused()
     return rows
 
 
@@ -147,26 +144,31 @@ def pack_documents(documents: DataFrame, ranks: dict[bytes, int], window: int =
             _tokenised(spark.sparkContext.broadcast(ranks), window, end_id, with_ids),
             f"key {key_type}, doc_tokens long, crcs array<long>, pieces array<binary>"), "tokenised")
 
-    pieces = (tokenised.select("key", "doc_tokens", F.posexplode("crcs").alias("i", "ids_crc32"),
-                               *(["pieces"] if with_ids else []))
-              .withColumn("start", F.col("i").cast("long") * window)
-              .withColumn("length", F.least(F.lit(window), F.col("doc_tokens") - F.col("start")).cast("long")))
-    if with_ids:
-        pieces = pieces.withColumn("ids", F.get("pieces", F.col("i"))).drop("pieces")
     columns = ["key", "start", "length", "ids_crc32", "doc_tokens", *(["ids"] if with_ids else [])]
-    tails = pieces.where(F.col("length") < window).select(*columns)
+    tail = F.col("doc_tokens") % window
+    tails = (tokenised.where(tail > 0).withColumn("length", tail).withColumn("start", F.col("doc_tokens") - tail)
+             .withColumn("ids_crc32", F.element_at("crcs", -1)).withColumn("ids", F.element_at("pieces", -1))
+             .select(*columns))
+    # A piece's row takes its own ids only, not those of the whole document.
+    pieces = F.arrays_zip("crcs", "pieces") if with_ids else F.arrays_zip("crcs")
+    full = (tokenised.where(F.col("doc_tokens") >= window).select("key", "doc_tokens", F.posexplode(pieces).alias("i", "piece"))
+            .withColumn("start", F.col("i").cast("long") * window).where(F.col("start") + window <= F.col("doc_tokens"))
+            .withColumn("length", F.lit(window).cast("long")).withColumn("ids_crc32", F.col("piece.crcs")))
+    if with_ids:
+        full = full.withColumn("ids", F.col("piece.pieces"))
 
     counts = {r["length"]: r["n"] for r in tails.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     histogram = np.array([counts.get(n, 0) for n in range(window + 1)])
     places, n_sequences = _places(plan(histogram))
     # The table of places depends on the window's length, not on the number of documents.
-    table = spark.createDataFrame(places or [(0, 0, 0, 0, 0)],
-                                  "_length long, _from long, _to long, _sequence long, offset long")
+    # As an Arrow table it needs no Python workers.
+    table = spark.createDataFrame(pa.table(dict(zip(("_length", "_from", "_to", "_sequence", "offset"),
+                                                    np.array(places or [(0, 0, 0, 0, 0)], np.int64).T.copy()))))
     placed = (numbered(tails, "length", "key", "_number", int(histogram.sum()), least_parts=16)
               .join(F.broadcast(table), (F.col("length") == F.col("_length")) & (F.col("_number") >= F.col("_from"))
                     & (F.col("_number") < F.col("_to")))
               .withColumn("sequence_id", F.col("_sequence") + F.col("_number") - F.col("_from")))
-    full = (pieces.where(F.col("length") == window).select(*columns)
+    full = (full.select(*columns)
             .withColumn("sequence_id", F.monotonically_increasing_id() + n_sequences)
             .withColumn("offset", F.lit(0).cast("long")))
     order = [F.col("key").alias(key), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset",

@@ -8,6 +8,9 @@ import os
 import random
 import re
 import sys
+import tracemalloc
+import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -199,6 +202,29 @@ def test_packing_keeps_every_id_once(documents, texts):
     assert max(ends.values()) <= 128
 
 
+def test_packing_keeps_no_words_in_memory():
+    # Made-up words, each of them new.
+    batches = (pa.RecordBatch.from_pydict({"key": [i], "text": [" ".join(f"w{i}x{j}" for j in range(2000))]}) for i in range(20))
+    rows = packing._tokenised(SimpleNamespace(value=ranks("byte_bpe_50k.tiktoken")), 1024, 0, True)(batches)
+    next(rows)
+    tracemalloc.start()
+    try:
+        assert sum(map(len, rows)) == 19
+        assert tracemalloc.get_traced_memory()[1] < 2_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_packed_long_documents_keep_their_pieces_in_order(spark):
+    # Made-up texts: one fills windows exactly with its end id, one has many pieces, one is null.
+    rows = spark.createDataFrame([(1, "a" + " a" * 14), (2, " b" * 100), (3, None)], "doc_id long, text string")
+    pieces = packing.pack_documents(rows, ranks("byte_bpe_50k.tiktoken"), window=8, with_ids=True).collect()
+    for i, n in ((1, 16), (2, 101), (3, 1)):
+        own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
+        assert [(p.start, p.length) for p in own] == [(k, min(8, n - k)) for k in range(0, n, 8)]
+        assert all((len(p.ids), zlib.crc32(p.ids), p.doc_tokens) == (4 * p.length, p.ids_crc32, n) for p in own)
+
+
 def test_shards_are_even_and_keep_equal_texts_together(documents, texts):
     rows = sharding.shard_documents(documents, 3).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
