@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import components
-from tallyspark.llm.words import mixed, text_slices, window_hashes, word_hashes
+from tallyspark.llm.words import HASHED_BYTES, mixed, text_slices, window_hashes, word_hashes
 from tallyspark.operators.materialize import filtered_joins, short_batches, temporary_tables, written
 
 # Two documents meet when they agree on all samples of one band. At similarity 0.8 they fail
@@ -50,7 +50,7 @@ def shingle_sets(texts: list | pa.Array, words: int) -> Iterator[np.ndarray]:
 
     A text with fewer words is one run of its own; without words its set is empty.
     """
-    for part in text_slices(texts):
+    for part in text_slices(texts, HASHED_BYTES):
         hashes, counts = word_hashes(part, lower=True)
         runs, at = window_hashes(hashes, words), 0
         for n in counts.tolist():
@@ -61,7 +61,7 @@ def shingle_sets(texts: list | pa.Array, words: int) -> Iterator[np.ndarray]:
             at += n
 
 
-def _gathered(sets: Iterator[np.ndarray], limit: int = 500_000) -> Iterator[list[np.ndarray]]:
+def _gathered(sets: Iterator[np.ndarray], limit: int = 100_000) -> Iterator[list[np.ndarray]]:
     """The sets in lists of about ``limit`` shingles (one empty list for no sets)."""
     some, size = [], 0
     for one in sets:

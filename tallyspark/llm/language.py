@@ -25,6 +25,7 @@ _FEATURES = 1 << 16
 # Words of a chain that are worked on one after the other.
 _PIECE = 256
 _REMEMBERED_WORDS = 250_000
+_WORDS_AT_ONCE = 5_000
 
 
 @dataclass
@@ -182,10 +183,14 @@ class _Labeller:
         if not words:
             return totals
         if fresh := list({w for w in words if w not in self.row}):
+            scores, lettered = [self.scores], [self.lettered]
             self.row.update(zip(fresh, range(len(self.row), len(self.row) + len(fresh))))
-            features = [self.model.features(w) for w in fresh]
-            self.scores = np.concatenate([self.scores, self.model.emissions(features)])
-            self.lettered = np.concatenate([self.lettered, np.array([bool(f) for f in features])])
+            # A word's features take many times the memory of its scores.
+            for i in range(0, len(fresh), _WORDS_AT_ONCE):
+                features = [self.model.features(w) for w in fresh[i:i + _WORDS_AT_ONCE]]
+                scores.append(self.model.emissions(features))
+                lettered.append(np.array([bool(f) for f in features]))
+            self.scores, self.lettered = np.concatenate(scores), np.concatenate(lettered)
         at = np.fromiter(map(self.row.__getitem__, words), np.int64, len(words))
         sizes = np.array([len(line) for _, line in lines])
         lengths = sizes[sizes > 0]

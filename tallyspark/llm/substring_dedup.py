@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.words import mixed, sliding_min, text_slices, window_hashes, word_hashes
+from tallyspark.llm.words import HASHED_BYTES, mixed, sliding_min, text_slices, window_hashes, word_hashes
 from tallyspark.operators.materialize import short_batches, temporary_tables, written
 
 # Words in the runs whose hashes compete to be a window's minimiser.
@@ -32,7 +32,7 @@ def _stretches(texts: pa.Array, window: int) -> Iterator[tuple]:
     """(text number, first windows, window counts, minimisers, contents, window hashes) per text."""
     competing = min(MINIMISER_WORDS, window)
     done = 0
-    for part in text_slices(texts):
+    for part in text_slices(texts, HASHED_BYTES):
         words, counts = word_hashes(part)
         windows = window_hashes(words, window)
         smallest = sliding_min(window_hashes(words, competing), window - competing + 1)
@@ -187,8 +187,14 @@ def remove_repeated(documents: DataFrame, window: int = 50, key: str = "doc_id",
     carried = [c for c in documents.columns if c not in added]
     rows = (documents.withColumn("_text_key", F.xxhash64(text))
             .join(spans, (F.col(key) == F.col("_id")) & (F.col("_text_key") == F.col("_span_text_key")), "left")
-            .select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"), F.col(f"`{text}`").alias("text"),
-                    F.col("_spans").alias("spans")))
+            .select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), F.col("_spans").alias("spans")))
+    own_text = (set(documents.columns) - set(documents.drop(text).columns)).pop()
+
+    def with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+        # Texts travel once, as a part of their row.
+        return pa.RecordBatch.from_arrays([batch.column("row"), batch.column("row").field(own_text), batch.column("spans")],
+                                          names=["row", "text", "spans"])
+
     schema = f"row {rows.schema['row'].dataType.simpleString()}, n_words long, n_removed long, kept string"
-    return (rows.mapInArrow(lambda batches: _without_spans(batches, window), schema)
-            .select("row.*", *added))
+    return (rows.mapInArrow(lambda batches: _without_spans(map(with_text, batches), window), schema)
+            .select(*[F.col(f"row.`{c}`") for c in carried], *added))

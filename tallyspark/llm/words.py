@@ -12,8 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Text bytes hashed at a time; a longer text is hashed by itself.
+# Text bytes worked on at a time; a longer text is worked on by itself.
 SLICE_BYTES = 1_000_000
+# The same where every byte is hashed, which takes arrays of many times their size.
+HASHED_BYTES = 250_000
 
 _BYTE_VALUES = np.random.default_rng(20_240_501).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _IS_SPACE = np.zeros(256, bool)
@@ -33,10 +35,11 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def _power(base: int, n: int) -> np.ndarray:
     known = _powers.get(base)
     if known is None or len(known) < n:
-        steps = np.full(max(n, SLICE_BYTES), base, np.uint64)
+        is_kept = n <= 2 * SLICE_BYTES
+        steps = np.full(1 << n.bit_length() if is_kept else n, base, np.uint64)
         steps[0] = 1
         known = np.multiply.accumulate(steps)
-        if n <= 2 * SLICE_BYTES:
+        if is_kept:
             _powers[base] = known
     return known[:n]
 
@@ -48,8 +51,8 @@ def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mixed((total[ends] - total[starts]) * _power(_INVERSE, len(values) + 1)[starts])
 
 
-def text_slices(texts: Sequence[str | None] | pa.Array) -> Iterator[list[str | None]]:
-    """The texts in lists of about SLICE_BYTES, at least one text each.
+def text_slices(texts: Sequence[str | None] | pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[list[str | None]]:
+    """The texts in lists of about ``slice_bytes``, at least one text each.
 
     Of an Arrow column, only one list at a time exists as Python strings.
     """
@@ -58,7 +61,7 @@ def text_slices(texts: Sequence[str | None] | pa.Array) -> Iterator[list[str | N
     start = size = 0
     for end, more in enumerate(sizes, 1):
         size += more
-        if size >= SLICE_BYTES or end == len(sizes):
+        if size >= slice_bytes or end == len(sizes):
             part = texts[start:end]
             yield part.to_pylist() if is_column else list(part)
             start, size = end, 0

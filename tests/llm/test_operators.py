@@ -181,6 +181,29 @@ def test_short_texts_keep_no_hashes_of_others_in_memory():
     assert all(part.base is None or part.base.nbytes < 10_000 for part in found[1][1:])
 
 
+def _peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_many_texts_are_hashed_in_little_memory():
+    column = pa.array(["some words of a text " * 100] * 1000)
+    assert _peak_bytes(lambda: [None for _ in jaccard_join.shingle_sets(column, 5)]) < 16_000_000
+    assert _peak_bytes(lambda: [None for _ in substring_dedup._stretches(column, 50)]) < 16_000_000
+
+
+def test_features_of_new_words_are_not_all_held_at_once():
+    model = language.train([("one two three four five six seven eight " * 4, "en"), ("un deux trois quatre cinq six sept huit " * 4, "fr")], rounds=1)
+    labeller = language._Labeller(model)
+    # Made-up words, all different.
+    text = "\n".join(" ".join(f"word{'abcdefghij'[i % 10]}x{i}" for i in range(n, n + 100)) for n in range(0, 40_000, 100))
+    assert _peak_bytes(lambda: labeller.shares([text])) < 25_000_000
+
+
 def test_texts_are_rewritten_a_part_of_a_batch_at_a_time():
     batch = pa.RecordBatch.from_pydict({"text": ["a  b"] * 2500, "spans": pa.nulls(2500, pa.list_(pa.int32()))})
     parts = list(substring_dedup._without_spans(iter([batch]), 50))
