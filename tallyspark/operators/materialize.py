apply_weather_corrections: read each day's deliveries once

Symptom: The job read its input far more often than it has rows, and more so with every day of deliveries.
Evidence: Over 16,000 records, the first 20 loads read 1,147,013 rows. Each load went through all arrived readings three times, as days shared files, and through all stored changes to list the complete loads; sorting by arrival parsed the raw records twice.
Fix: Arrived readings are written to a folder for each day, with large days split over tasks, so a load opens only its own day and raw records are parsed once. Complete loads are listed by their folders.
Effect: at 1 GB of input CPU 2669 -> 1923 s, shuffle 2.37 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 49.12 -> 10.63 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7606 -> 5159 s, shuffle 12.96 -> 12.85 GB, spill 0.00 -> 0.00 GB, read 298.95 -> 59.07 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2730 -> 1814 s, shuffle 2.37 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 49.12 -> 10.62 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -18,7 +18,7 @@ _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _blocks: list[list[str]] = []
 
 
-def written(df: DataFrame, name: str = "intermediate", outlives: bool = False) -> DataFrame:
+def written(df: DataFrame, name: str = "intermediate", outlives: bool = False, by: str | None = None) -> DataFrame:
     """Compute ``df`` now as a table in the shared scratch folder and read it back.
 
     Before a join, the planner knows an aggregate's size only as an estimate, often
@@ -27,7 +27,8 @@ def written(df: DataFrame, name: str = "intermediate", outlives: bool = False) -
     and shuffles both sides only when it is not. The table also cuts the lineage,
     so a lost executor does not recompute it, and it is computed once however many
     joins read it. The shuffle files it needed are freed once it is written. The
-    result of a ``temporary_tables`` block is written with ``outlives``.
+    result of a ``temporary_tables`` block is written with ``outlives``. With ``by``,
+    each value of that column has a folder, and a filter on the column reads no other.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
@@ -36,10 +37,11 @@ def written(df: DataFrame, name: str = "intermediate", outlives: bool = False) -
     usual = spark.conf.get(_FREE_SHUFFLES, "false")
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        (df.write.partitionBy(by) if by else df.write).parquet(path)
     finally:
         spark.conf.set(_FREE_SHUFFLES, usual)
-    return spark.read.parquet(path)
+    # Without rows there are no folders, and so no file that could tell the columns.
+    return (spark.read.schema(df.schema) if by else spark.read).parquet(path)
 
 
 @contextmanager

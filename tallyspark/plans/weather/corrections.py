@@ -39,7 +39,9 @@ def _stored(spark: SparkSession, path: str, schema: str, by: str) -> DataFrame:
 
 def _loaded(spark: SparkSession, store: str) -> DataFrame:
     """The readings of all complete loads: a reading's rows together say what is known of it."""
-    loads = [row.load for row in _stored(spark, f"{store}/changes", CHANGES_SCHEMA, "load").select("load").distinct().collect()]
+    # The names of the folders tell which loads are complete; no row is read for that.
+    files = _stored(spark, f"{store}/changes", CHANGES_SCHEMA, "load").inputFiles()
+    loads = sorted({file.split("/")[-2].removeprefix("load=") for file in files})
     return _stored(spark, f"{store}/readings", STORE_SCHEMA, "load").where(F.col("load").isin(loads))
 
 
@@ -75,7 +77,7 @@ def load_delivery(spark: SparkSession, delivery: DataFrame, store: str) -> None:
     (spark.read.schema(STORE_SCHEMA).parquet(f"{store}/readings/{load}").select("year", one).where("one.tenths IS NOT NULL")
      .groupBy("year", "one.tenths").agg(F.sum("one.added").alias("added")).coalesce(1).write.parquet(f"{store}/changes/{load}"))
 
-    counts = (_stored(spark, f"{store}/changes", CHANGES_SCHEMA, "load").where(F.col("year").isin(years))
+    counts = (spark.read.schema(CHANGES_SCHEMA).parquet(f"{store}/changes").where(F.col("year").isin(years))
               .groupBy("year", "tenths").agg(F.sum("added").alias("n")).where("n > 0"))
     summary = counts.groupBy("year").agg(F.sum("n").alias("readings"), (F.sum(F.col("n") * F.col("tenths")) / F.sum("n") / 10).alias("mean_temp"),
                                          F.max("tenths").alias("max_tenths"))
@@ -109,11 +111,8 @@ def apply_weather_corrections(spark: SparkSession, tables_dir: str, output: str
     timed = (valid.where(F.col("observed_at").isNotNull() & F.col("received_at").isNotNull())
              .select("station_id", "observed_at", "received_at", "record_id", "tenths", "quality"))
     with temporary_tables(spark):
-        # In order of arrival, a day's readings lie together and the others are skipped by their statistics.
-        arrived = written(timed.repartitionByRange("received_at", "record_id").sortWithinPartitions("received_at"), "arrived-readings")
-        days = arrived.select(F.to_date("received_at").alias("day")).distinct().orderBy("day").collect()
-        for (day,) in days:
-            start = F.lit(day).cast("timestamp_ntz")
-            within = (F.col("received_at") >= start) & (F.col("received_at") < start + F.expr("INTERVAL 1 DAY"))
-            load_delivery(spark, arrived.where(within), store)
+        # Each day has files of its own, so a load reads no other day. A day of many readings is split over several tasks.
+        arrived = written(timed.withColumn("day", F.to_date("received_at")).hint("rebalance", "day"), "arrived-readings", by="day")
+        for (day,) in sorted(arrived.select("day").distinct().collect()):
+            load_delivery(spark, arrived.where(F.col("day") == day), store)
     return current_readings(spark, store)

@@ -64,6 +64,21 @@ def test_a_load_adds_only_the_readings_that_it_changes(spark, scratch):
     assert [(r.readings, r.mean_temp, r.max_tenths) for r in corrections.yearly_summary(spark, scratch).collect()] == [(2, 3.5, 50)]
 
 
+def test_a_load_reads_only_the_files_of_its_day(spark, scratch, monkeypatch):
+    read, load = [], corrections.load_delivery
+
+    def noted(session, delivery, store):
+        read.append({row.file for row in delivery.selectExpr("input_file_name() file").collect()})
+        load(session, delivery, store)
+    monkeypatch.setattr(corrections, "load_delivery", noted)
+    first, second = [(1, weather_line("+0100"))], [(2, weather_line("+0200")), (3, weather_line("+0050", stamp="196001011200"))]
+    # One record comes twice and one has no time of arrival.
+    rows = arriving(first, second, second[:1]) + arriving(first) + [(4, FILE, weather_line("+0300", stamp="197001011200"), None)]
+    kept = corrections.apply_weather_corrections(spark, write_tables(spark, scratch, weather_records=rows)).orderBy("observed_at").collect()
+    assert [(r.record_id, r.tenths, r.versions) for r in kept] == [(2, 200, 2), (3, 50, 1)]
+    assert len(read) == 3 and all(read) and len(set.union(*read)) == sum(map(len, read))
+
+
 def test_no_valid_reading_gives_an_empty_table(spark, scratch):
     tables = write_tables(spark, scratch, weather_records=weather_rows(["short", weather_line("+9999")]))
     assert corrections.apply_weather_corrections(spark, tables).count() == 0
