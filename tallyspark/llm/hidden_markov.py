@@ -30,6 +30,8 @@ FREQUENT_WORDS, ENDINGS = 1 << 16, 4093
 # The hash that stands for the end of a text, and the tokens worked on at a time.
 _END = np.int64(-1)
 _SLICE_TOKENS = 1_000_000
+# Training tokens of a task: its expected counts, up to 4 MB, are then little against what it reads.
+_TASK_TOKENS = 1 << 25
 _CARRIED = ("row", "others", "n_tokens", "logs", "shares")
 
 
@@ -196,7 +198,8 @@ def _counts_of_task(shared) -> Callable:
 def train(texts: DataFrame, symbol_counts: np.ndarray, states: int = STATES, rounds: int = ROUNDS, seed: int = 11) -> Model:
     """A model of the arrays ``symbols`` of all ``texts``.
 
-    Every round reads all of them. States start as random variations of the overall word
+    Every round reads all of them. Each task sends counts of nearly all symbols, however few texts
+    it has, so small parts of ``texts`` are read by one task as long as all cores have work. States start as random variations of the overall word
     frequencies that are seldom left, and never lose all of their likeness to those.
     """
     context = texts.sparkSession.sparkContext
@@ -204,6 +207,7 @@ def train(texts: DataFrame, symbol_counts: np.ndarray, states: int = STATES, rou
     varied = overall[:, None] * np.exp(np.random.default_rng(seed).normal(size=(len(overall), states)))
     model = Model(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), varied / varied.sum(axis=0))
     names = [f"s{k}" for k in range(states)]
+    texts = texts.coalesce(max(context.defaultParallelism, int(symbol_counts.sum()) // _TASK_TOKENS))
     for _ in range(rounds):
         shared = context.broadcast(model)
         counted = texts.select("symbols").mapInArrow(_counts_of_task(shared), ", ".join(["part long", *(f"{n} double" for n in names)]))

@@ -109,6 +109,29 @@ def test_likelihoods_take_a_one_letter_word_as_one_word_after_any_white_space(sp
         assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + different + 1)) for w in words))
 
 
+def test_small_parts_of_the_training_texts_share_tasks(spark, monkeypatch):
+    tasks, counts_of_task = spark.sparkContext.accumulator(0), hidden_markov._counts_of_task
+
+    def counted(shared):
+        def rows(batches):
+            tasks.add(1)
+            yield from counts_of_task(shared)(batches)
+        return rows
+    monkeypatch.setattr(hidden_markov, "_counts_of_task", counted)
+    texts = spark.range(60).selectExpr("array(int(id % 3), 2) symbols").repartition(30)
+    symbols = np.array([20, 20, 80])
+    whole = hidden_markov.train(texts.repartition(1), symbols, states=2, rounds=1)
+    assert tasks.value == 1
+    parts = hidden_markov.train(texts, symbols, states=2, rounds=1)
+    assert tasks.value <= 1 + spark.sparkContext.defaultParallelism
+    assert np.allclose(whole.symbols, parts.symbols) and np.allclose(whole.moves, parts.moves)
+    # Parts with many tokens keep tasks of their own.
+    monkeypatch.setattr(hidden_markov, "_TASK_TOKENS", 4)
+    before = tasks.value
+    hidden_markov.train(texts, symbols, states=2, rounds=1)
+    assert tasks.value == before + 30
+
+
 def paths(states, length):
     return itertools.product(range(states), repeat=length)
 
