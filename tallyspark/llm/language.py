@@ -8,6 +8,7 @@ one with the largest share of its words.
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,10 +25,15 @@ UNDETERMINED = "und"
 _FEATURES = 1 << 16
 # Words of a chain that are worked on one after the other.
 _PIECE = 256
-_REMEMBERED_WORDS = 250_000
+_REMEMBERED_WORDS = 150_000
 _WORDS_AT_ONCE = 5_000
 
 
+def _letters(word: str) -> str:
+    """A word as the field sees it: without digits and punctuation, in lower case."""
+    return (word if word.isalpha() else "".join(filter(str.isalpha, word))).lower()
+
+
 @dataclass
 class Model:
     """Weights of a trained field; ``lists`` holds each label's common words."""
@@ -36,16 +42,15 @@ class Model:
     transitions: np.ndarray
     lists: list[frozenset]
 
-    def features(self, word: str) -> list[int]:
-        """Feature numbers of a word, none for one without letters."""
-        word = "".join(filter(str.isalpha, word)).lower()
-        if not word:
+    def features(self, letters: str) -> list[int]:
+        """Feature numbers of a word given by its letters, none for one without any."""
+        if not letters:
             return []
-        framed = f"<{word}>".encode()
-        grams = {framed, *(framed[:n] for n in (2, 3, 4)), *(framed[-n:] for n in (2, 3, 4)),
-                 *(framed[i:i + 3] for i in range(len(framed) - 2))}
+        framed = f"<{letters}>".encode()
+        # The first and last three bytes are among the runs of three.
+        grams = {framed, framed[:2], framed[:4], framed[-2:], framed[-4:], *[framed[i:i + 3] for i in range(len(framed) - 2)]}
         return [crc32(g) % _FEATURES for g in grams] + [_FEATURES + k for k, known in enumerate(self.lists)
-                                                       if word in known]
+                                                       if letters in known]
 
     def emissions(self, features: list[list[int]]) -> np.ndarray:
         """Scores of each word for each label."""
@@ -53,7 +58,7 @@ class Model:
         filled = [i for i, f in enumerate(features) if f]
         if filled:
             starts = np.cumsum([0, *(len(features[i]) for i in filled)])[:-1]
-            scores[filled] = np.add.reduceat(self.weights[np.concatenate([features[i] for i in filled])], starts)
+            scores[filled] = np.add.reduceat(self.weights[np.fromiter(itertools.chain.from_iterable(features), np.int64)], starts)
         return scores
 
 
@@ -129,7 +134,7 @@ def train(texts: list[tuple[str, str]], rounds: int = 25, chain: int = 16, seed:
     pieces = []
     for text, language in texts:
         words = [w for w in text.split() if any(map(str.isalpha, w))]
-        counts[number[language]].update({"".join(filter(str.isalpha, w)).lower() for w in words})
+        counts[number[language]].update(set(map(_letters, words)))
         pieces += [(words[i:i + chain // 2], number[language]) for i in range(0, len(words) - chain // 2 + 1, chain // 2)]
     lists = [frozenset(w for w, _ in c.most_common(200)) for c in counts]
     model = Model(labels, np.zeros((_FEATURES + len(labels), len(labels))), np.zeros((len(labels),) * 2), lists)
@@ -139,7 +144,7 @@ def train(texts: list[tuple[str, str]], rounds: int = 25, chain: int = 16, seed:
     order = random.permutation(len(pieces))[:len(pieces) // 2 * 2]
     words = [w for i in order for w in pieces[i][0]]
     truth = np.repeat([pieces[i][1] for i in order], chain // 2)
-    features = [model.features(w) for w in words]
+    features = [model.features(_letters(w)) for w in words]
     rows, flat = np.repeat(np.arange(len(words)), [len(f) for f in features]), np.concatenate(features)
     starts = np.arange(0, len(words), chain)
     lengths = np.full(len(starts), chain)
@@ -182,7 +187,10 @@ class _Labeller:
         totals = np.zeros((len(texts), len(self.model.labels)))
         if not words:
             return totals
-        if fresh := list({w for w in words if w not in self.row}):
+        # Forms of a word that differ in case or punctuation only have the same letters, and so the same scores.
+        place = {w: i for i, w in enumerate(set(words))}
+        letters = [_letters(w) for w in place]
+        if fresh := list({w for w in letters if w not in self.row}):
             scores, lettered = [self.scores], [self.lettered]
             self.row.update(zip(fresh, range(len(self.row), len(self.row) + len(fresh))))
             # A word's features take many times the memory of its scores.
@@ -191,7 +199,8 @@ class _Labeller:
                 scores.append(self.model.emissions(features))
                 lettered.append(np.array([bool(f) for f in features]))
             self.scores, self.lettered = np.concatenate(scores), np.concatenate(lettered)
-        at = np.fromiter(map(self.row.__getitem__, words), np.int64, len(words))
+        rows = np.fromiter(map(self.row.__getitem__, letters), np.int64, len(letters))
+        at = rows[np.fromiter(map(place.__getitem__, words), np.int64, len(words))]
         sizes = np.array([len(line) for _, line in lines])
         lengths = sizes[sizes > 0]
         starts = np.cumsum(lengths) - lengths

@@ -204,6 +204,16 @@ def test_features_of_new_words_are_not_all_held_at_once():
     assert _peak_bytes(lambda: labeller.shares([text])) < 25_000_000
 
 
+def test_forms_of_a_word_with_the_same_letters_are_scored_once(monkeypatch):
+    model = language.train([("one two three four five six seven eight " * 4, "en"), ("un deux trois quatre cinq six sept huit " * 4, "fr")], rounds=1)
+    labeller, features, scored = language._Labeller(model), language.Model.features, []
+    monkeypatch.setattr(language.Model, "features", lambda self, word: scored.append(word) or features(self, word))
+    # Lower case turns the capital I with a dot into two characters; the second is no letter by itself.
+    found = labeller.shares(["Three", "three,", "(THREE) 3three", None, "", "12 --", "\u0130st", "\u0130st".lower()])
+    assert sorted(scored) == sorted({"", "three", "\u0130st".lower(), "ist"})
+    assert np.allclose(found.sum(axis=1), [1, 1, 2, 0, 0, 0, 1, 1]) and np.allclose(found[0], found[1])
+
+
 def test_texts_are_rewritten_a_part_of_a_batch_at_a_time():
     batch = pa.RecordBatch.from_pydict({"text": ["a  b"] * 2500, "spans": pa.nulls(2500, pa.list_(pa.int32()))})
     parts = list(substring_dedup._without_spans(iter([batch]), 50))
